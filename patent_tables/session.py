@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     # Captured pages run to hundreds of KB; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
