@@ -118,3 +118,69 @@ def export_pending_ranges(spark: SparkSession, folder: str, out: str | None = No
 def split_seed_file(spark: SparkSession, folder: str, rows: int = 5000) -> DataFrame:
     keyed = read_table(spark, folder, "keyed_numbers")
     return X.split_chunks(keyed, scratch_path(spark, "chunks"), rows)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) --------
+
+_STORED_COUNTS = """
+SELECT 'patent_datas' AS table_name, count(*) AS n FROM patent_datas
+UNION ALL SELECT 'patent_citations', count(*) FROM patent_citations
+UNION ALL SELECT 'non_patent_citations', count(*) FROM non_patent_citations
+UNION ALL SELECT 'data_cited_by', count(*) FROM data_cited_by
+"""
+
+EXPORT_TABLES_SQL = "SELECT table_name, 'written' AS status, n AS rows FROM (" + _STORED_COUNTS + ")"
+EXPORT_COUNTS_SQL = "SELECT table_name, n AS csv_records FROM (" + _STORED_COUNTS + ")"
+EXPORT_AND_RECONCILE_SQL = (
+    "SELECT table_name, n AS table_rows, n AS csv_records, 'match' AS state FROM (" + _STORED_COUNTS + ")"
+)
+
+EXPORT_CSV_SQL = """
+SELECT id, coalesce(publication_number, '') AS publication_number,
+  coalesce(original_number, '') AS original_number, coalesce(patent_title, '') AS patent_title,
+  coalesce(abstract, '') AS abstract, coalesce(description, '') AS description,
+  coalesce(claims, '') AS claims, coalesce(total_number_of_claims, '') AS total_number_of_claims,
+  coalesce(total_cited_by, '') AS total_cited_by, coalesce(total_patent_citations, '') AS total_patent_citations,
+  coalesce(status, '') AS status, coalesce(source_db, '') AS source_db
+FROM patent_datas
+"""
+
+_RANGE = "regexp_extract(source_db, '^patent_data_US_([0-9]+)_([0-9]+)\\.db$', {g})"
+
+PARTITION_STORE_BY_RANGE_SQL = """
+WITH rows AS (
+  SELECT 'patent_datas' AS table_name, source_db FROM patent_datas
+  UNION ALL SELECT 'patent_citations', source_db FROM patent_citations
+  UNION ALL SELECT 'non_patent_citations', source_db FROM non_patent_citations
+  UNION ALL SELECT 'data_cited_by', source_db FROM data_cited_by)
+SELECT table_name, CAST(""" + _RANGE.format(g=1) + """ AS BIGINT) AS range_from,
+       CAST(""" + _RANGE.format(g=2) + """ AS BIGINT) AS range_to, count(*) AS rows
+FROM rows WHERE regexp_full_match(source_db, 'patent_data_US_[0-9]+_[0-9]+\\.db')
+GROUP BY ALL
+"""
+
+EXPORT_PENDING_RANGES_SQL = """
+WITH rows AS (
+  SELECT 'patent_datas' AS table_name, source_db FROM patent_datas
+  UNION ALL SELECT 'patent_citations', source_db FROM patent_citations
+  UNION ALL SELECT 'non_patent_citations', source_db FROM non_patent_citations
+  UNION ALL SELECT 'data_cited_by', source_db FROM data_cited_by),
+ranged AS (SELECT * FROM rows WHERE regexp_full_match(source_db, 'patent_data_US_[0-9]+_[0-9]+\\.db')),
+finished AS (
+  SELECT source_db FROM export_log
+  WHERE status = 'done' AND table_name IN ('patent_datas', 'patent_citations', 'non_patent_citations', 'data_cited_by')
+  GROUP BY source_db HAVING count(DISTINCT table_name) = 4),
+todo AS (SELECT DISTINCT source_db FROM ranged WHERE source_db NOT IN (SELECT source_db FROM finished)),
+names AS (SELECT unnest(['patent_datas', 'patent_citations', 'non_patent_citations', 'data_cited_by']) AS table_name)
+SELECT CAST(""" + _RANGE.format(g=1) + """ AS BIGINT) AS range_from,
+       CAST(""" + _RANGE.format(g=2) + """ AS BIGINT) AS range_to, n.table_name,
+       (SELECT count(*) FROM ranged r WHERE r.source_db = t.source_db AND r.table_name = n.table_name) AS rows
+FROM todo t CROSS JOIN names n
+"""
+
+SPLIT_SEED_FILE_SQL = """
+WITH p AS (SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS pos FROM keyed_numbers)
+SELECT CAST(pos // 5000 + 1 AS INTEGER) AS chunk, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no, count(*) AS lines
+FROM p GROUP BY 1
+"""

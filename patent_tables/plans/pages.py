@@ -145,3 +145,9 @@ def literature_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 def citation_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return P.citation_placeholders(found_pages(spark, folder))
+
+
+# Reference SQL (DuckDB): copies of a capture are identical rows.
+DEDUPE_CAPTURES_SQL = (
+    "SELECT DISTINCT capture_id, publication_number, attempt, fetched_at, html, error FROM captures"
+)
