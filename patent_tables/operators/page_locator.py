@@ -35,7 +35,7 @@ VOID_ELEMENTS = frozenset(
 PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
 # Elements whose strings do not count as element text.
 HIDDEN_TEXT = frozenset({"script", "style", "template"})
-_ASCII_SPACES = {9: None, 10: None, 12: None, 13: None, 32: None}
+_ASCII_SPACES = " \t\n\r\x0c"
 
 ABSTRACT_CLASS = "abstract style-scope patent-text"
 STATUS_CLASS = "legal-status style-scope application-timeline"
@@ -75,7 +75,7 @@ class _PageTree(HTMLParser):
             return
         s = "".join(self.data)
         self.data = []
-        if not s.translate(_ASCII_SPACES) and not self.preserve:
+        if not s.strip(_ASCII_SPACES) and not self.preserve:
             s = "\n" if "\n" in s else " "
         if self.stack:
             self.stack[-1].direct.append(s)

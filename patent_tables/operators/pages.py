@@ -46,8 +46,14 @@ def dedupe_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def locate_pages(captures: DataFrame) -> DataFrame:
-    """Raw located fields of every capture row (copies included), html dropped."""
+def locate_pages(captures: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Raw located fields of every capture row (copies included), html dropped.
+
+    The parse runs where the captures are read. Only when the input has
+    fewer splits than ``min_partitions`` (default: the cluster's default
+    parallelism), as a small table stored in one row group does, are the
+    rows spread out first; a large input is never reshuffled for it.
+    """
     src = captures.select(
         "capture_id",
         "publication_number",
@@ -57,6 +63,10 @@ def locate_pages(captures: DataFrame) -> DataFrame:
         F.col("html").isNull().alias("html_missing"),
         "html",
     )
+    spark = captures.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < want:
+        src = src.repartition(want)
     body = functools.partial(page_locator.locate_batches, passthrough=_PASSTHROUGH)
     return src.mapInArrow(body, f"{_PASSTHROUGH_DDL}, {page_locator.RAW_DDL}")
 
