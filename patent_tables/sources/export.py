@@ -211,22 +211,36 @@ def write_range_exports(
         )
 
 
+def chunk_manifest(df: DataFrame, rows: int = 5000, order: str = "line_no") -> DataFrame:
+    """``ceil(n / rows)`` consecutive chunks in ``order``: first and last
+    value and size of each, without writing anything."""
+    positioned = with_chunks(with_position(df.select(order), [order], "_pos"), rows, "_pos", "chunk")
+    return _manifest(positioned, order)
+
+
+def _manifest(positioned: DataFrame, order: str) -> DataFrame:
+    return positioned.groupBy("chunk").agg(
+        F.min(order).alias("first_line_no"),
+        F.max(order).alias("last_line_no"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def split_chunks(df: DataFrame, out: str, rows: int = 5000, order: str = "line_no") -> DataFrame:
     """Split ``df`` in ``order`` into consecutive CSV files of ``rows`` lines,
-    numbered from 1, each with a header; returns the chunk manifest."""
+    numbered from 1, each with a header; returns the chunk manifest.
+
+    A chunk is at most ``rows`` lines, so gathering one into a single task to
+    write it as one file is bounded.
+    """
     positioned = with_chunks(with_position(df, [order], "_pos"), rows, "_pos", "chunk")
-    cols = [c for c in df.columns]
     (
         positioned.repartition("chunk")
         .sortWithinPartitions("chunk", "_pos")
-        .select(*cols, "chunk")
+        .select(*df.columns, "chunk")
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy("chunk")
         .csv(out)
     )
-    return positioned.groupBy("chunk").agg(
-        F.min(order).alias("first_line_no"),
-        F.max(order).alias("last_line_no"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    return _manifest(positioned, order)

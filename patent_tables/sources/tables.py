@@ -26,6 +26,25 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 
 
+def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Captured pages saved as loose files named ``<key>_<attempt>.html``.
+
+    Each file becomes one capture: the key and attempt come from the file
+    name, ``fetched_at`` from the file's modification time, ``capture_id``
+    from a hash of the path. Files are read whole, one row per file.
+    """
+    raw = spark.read.text(path, wholetext=True, pathGlobFilter="*.html")
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.+)_([0-9]+)\.html$", 0)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("capture_id"),
+        F.regexp_extract(name, r"^(.+)_([0-9]+)\.html$", 1).alias("publication_number"),
+        F.regexp_extract(name, r"^(.+)_([0-9]+)\.html$", 2).try_cast("int").alias("attempt"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("html"),
+        F.lit(None).cast("string").alias("error"),
+    ).where(F.col("publication_number") != F.lit(""))
+
+
 def read_seed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a seed CSV with a header, all columns as text, plus ``line_no``.
 

@@ -166,3 +166,35 @@ def test_create_store_keeps_rows(spark, sf_dir):
     assert sorted(layout) == sorted(again)
     assert store.table("patent_datas").count() == before
     assert len([r for r in layout if r["table_name"] == "patent_datas"]) == 11
+
+
+def test_seed_csv_reader_numbers_lines(spark):
+    from patent_tables.operators import seeds as SD
+    from patent_tables.sources.tables import read_seeds_us
+
+    # Made-up seed file with a blank number, a design number and NA.
+    folder = tempfile.mkdtemp(prefix="seeds-")
+    with open(f"{folder}/us.csv", "w") as f:
+        f.write("patent_num,year\n300,2001\n100,2010\n300,2020\n,2015\nD400,2012\n0100,1999\n200.0,\nNA,2003\n")
+    us = read_seeds_us(spark, f"{folder}/us.csv")
+    assert [r["line_no"] for r in us.orderBy("line_no").collect()] == list(range(2, 10))
+    basic = [r["publication_number"] for r in SD.clean_us_basic(us).orderBy("pos").collect()]
+    assert basic == ["US300", "US100", "USD400", "US0100", "US200.0"]
+    cleaned = [(r["publication_number"]) for r in SD.clean_us(us).orderBy("pos").collect()]
+    assert cleaned == ["US100", "US300", "US100", "US200"]
+    sliced = [r["publication_number"] for r in SD.slice_seeds(SD.clean_us(us), 1, 3).orderBy("pos").collect()]
+    assert sliced == ["US300", "US100"]
+
+
+def test_capture_files_reader(spark):
+    from patent_tables.sources.tables import read_capture_files
+
+    from .pages_fixture import US
+
+    folder = tempfile.mkdtemp(prefix="pages-")
+    with open(f"{folder}/US1000404_1.html", "w") as f:
+        f.write(US)
+    caps = read_capture_files(spark, folder)
+    row = caps.first()
+    assert (row["publication_number"], row["attempt"]) == ("US1000404", 1)
+    assert pages.P.classify_captures(pages.P.locate_pages(caps)).first()["outcome"] == "ok"
