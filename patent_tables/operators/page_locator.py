@@ -261,6 +261,7 @@ def locate_page(html: str | None, country: str | None) -> dict:
         for key, name in (("us_claims", "claims"), ("us_description", "description")):
             el = tree.first(_named("patent-text", name=name))
             out[key] = None if el is None else tree.text(el)
+            out[f"{key}_found"] = el is not None
     elif country == "NL":
         if section is not None:
             claims = tree.descendants(section, lambda e: e.name == "claim")
@@ -292,6 +293,8 @@ RAW_ARROW_FIELDS = [
     ("claims_heading", pa.string()),
     ("us_claims", pa.string()),
     ("us_description", pa.string()),
+    ("us_claims_found", pa.bool_()),
+    ("us_description_found", pa.bool_()),
     ("nl_claim_pieces", pa.list_(pa.string())),
     ("nl_description_pieces", pa.list_(pa.string())),
     ("backward_heading", pa.bool_()),
@@ -309,6 +312,7 @@ RAW_DDL = (
     "cited_by_link STRING, citations_link STRING, abstract_text STRING, "
     "status_div BOOLEAN, status_text STRING, claims_section BOOLEAN, "
     "claims_heading STRING, us_claims STRING, us_description STRING, "
+    "us_claims_found BOOLEAN, us_description_found BOOLEAN, "
     "nl_claim_pieces ARRAY<STRING>, nl_description_pieces ARRAY<STRING>, "
     "backward_heading BOOLEAN, backward_rows ARRAY<STRUCT<text: STRING, cells: ARRAY<STRING>>>, "
     "forward_heading BOOLEAN, forward_rows ARRAY<STRUCT<text: STRING, cells: ARRAY<STRING>>>, "

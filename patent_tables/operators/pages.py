@@ -36,9 +36,11 @@ REJECTED = ("fetch_error", "not_ready", "parse_error")
 
 _PASSTHROUGH_DDL = (
     "capture_id BIGINT, publication_number STRING, attempt INT, fetched_at TIMESTAMP, "
-    "error STRING, html_missing BOOLEAN"
+    "error STRING, html_missing BOOLEAN, row_id BIGINT"
 )
-_PASSTHROUGH = ["capture_id", "publication_number", "attempt", "fetched_at", "error", "html_missing"]
+_PASSTHROUGH = [
+    "capture_id", "publication_number", "attempt", "fetched_at", "error", "html_missing", "row_id",
+]
 
 
 def dedupe_captures(captures: DataFrame) -> DataFrame:
@@ -49,6 +51,10 @@ def dedupe_captures(captures: DataFrame) -> DataFrame:
 def locate_pages(captures: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Raw located fields of every capture row (copies included), html dropped.
 
+    ``row_id`` tells apart repeated deliveries of one capture, so that a
+    chosen page can be joined back exactly once without deduplicating the
+    text-heavy rows; it is stable once the located rows are written.
+
     The parse runs where the captures are read. Only when the input has
     fewer splits than ``min_partitions`` (default: the cluster's default
     parallelism), as a small table stored in one row group does, are the
@@ -61,6 +67,7 @@ def locate_pages(captures: DataFrame, min_partitions: int | None = None) -> Data
         "fetched_at",
         "error",
         F.col("html").isNull().alias("html_missing"),
+        F.monotonically_increasing_id().alias("row_id"),
         "html",
     )
     spark = captures.sparkSession
@@ -110,8 +117,8 @@ def parse_failure() -> Column:
             (c == F.lit("US"))
             & (
                 ~F.col("claims_section")
-                | F.col("us_claims").isNull()
-                | F.col("us_description").isNull()
+                | ~F.coalesce(F.col("us_claims_found"), F.lit(False))
+                | ~F.coalesce(F.col("us_description_found"), F.lit(False))
             )
         )
         | ((c == F.lit("NL")) & ~F.col("claims_section"))
@@ -178,8 +185,8 @@ def resolve_attempts(outcomes: DataFrame, max_attempts: int = 3) -> DataFrame:
     """
     is_ok = F.col("outcome") == F.lit("ok")
     agg = outcomes.groupBy("publication_number").agg(
-        F.min(F.when(is_ok, F.struct("fetched_at", "capture_id"))).alias("first_ok"),
-        F.max(F.struct("fetched_at", "capture_id", "attempt", "outcome")).alias("latest"),
+        F.min(F.when(is_ok, F.struct("fetched_at", "capture_id", "row_id"))).alias("first_ok"),
+        F.max(F.struct("fetched_at", "capture_id", "row_id", "attempt", "outcome")).alias("latest"),
     )
     good = F.col("first_ok").isNotNull()
     final_404 = (F.col("latest.outcome") == F.lit("not_found")) & (
@@ -193,13 +200,18 @@ def resolve_attempts(outcomes: DataFrame, max_attempts: int = 3) -> DataFrame:
         .alias("outcome"),
         F.coalesce(F.col("first_ok.capture_id"), F.col("latest.capture_id")).alias("capture_id"),
         F.when(good, F.lit("ok")).otherwise(F.col("latest.outcome")).alias("last_outcome"),
+        F.coalesce(F.col("first_ok.row_id"), F.col("latest.row_id")).alias("row_id"),
     )
 
 
 def chosen_pages(located: DataFrame, resolved: DataFrame, outcome: str = "ok") -> DataFrame:
-    """Located fields of the chosen capture of each key resolved to ``outcome``."""
-    chosen = resolved.where(F.col("outcome") == F.lit(outcome)).select("capture_id")
-    return located.join(chosen, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    """Located fields of the chosen capture of each key resolved to ``outcome``.
+
+    The join is on the chosen delivery (capture and row id), so each key
+    gets exactly one page and no deduplication of page rows is needed.
+    """
+    chosen = resolved.where(F.col("outcome") == F.lit(outcome)).select("capture_id", "row_id")
+    return located.join(chosen, ["capture_id", "row_id"], "left_semi")
 
 
 # Field extraction ------------------------------------------------------------

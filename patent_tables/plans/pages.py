@@ -46,7 +46,9 @@ def flag_ready(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_attempts(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
     located = P.with_outcome(P.locate_pages(read_captures(spark, folder)))
-    return P.resolve_attempts(located, max_attempts)
+    return P.resolve_attempts(located, max_attempts).select(
+        "publication_number", "outcome", "capture_id", "last_outcome"
+    )
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
