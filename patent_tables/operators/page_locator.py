@@ -11,7 +11,8 @@ Tree rules (those of a forgiving HTML tree builder):
 * an end tag closes the nearest open element of that name, or is ignored;
   nothing is closed implicitly except void elements such as ``br``;
 * element text joins descendant text with entities decoded, leaving out
-  comments and anything inside ``script``, ``style`` or ``template``;
+  comments and anything inside ``script``, ``style``, ``template`` or ruby
+  annotations (``rt``, ``rp``);
 * a text node of only ASCII white space becomes one newline if it holds
   one, else one space, except inside ``pre`` or ``textarea``;
 * a one-word class matches any class token, a multi-word class must equal
@@ -34,7 +35,7 @@ VOID_ELEMENTS = frozenset(
 # Elements whose white-space-only text is kept as it is.
 PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
 # Elements whose strings do not count as element text.
-HIDDEN_TEXT = frozenset({"script", "style", "template"})
+HIDDEN_TEXT = frozenset({"script", "style", "template", "rt", "rp"})
 _ASCII_SPACES = " \t\n\r\x0c"
 
 ABSTRACT_CLASS = "abstract style-scope patent-text"

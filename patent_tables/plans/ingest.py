@@ -39,6 +39,17 @@ def range_db(lo: int, hi: int) -> str:
     return f"patent_data_US_{lo}_{hi}.db"
 
 
+def _located(captures: DataFrame, keys: DataFrame) -> DataFrame:
+    """Parse only the captures of the given keys, once, with outcomes.
+
+    The key filter comes before the Python step because filters cannot move
+    across it; the join strategy is chosen at run time from the key set's
+    measured size (a broadcast keeps the pages where they are).
+    """
+    wanted = captures.join(keys, KEY, "left_semi")
+    return P.with_outcome(materialize(P.locate_pages(wanted), "located"))
+
+
 def _write_batch(
     store: PatentStore,
     batch_id: int,
@@ -85,8 +96,8 @@ def ingest_current(
     store.create()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     pending = R.pending_lines(keyed, patents).select(KEY).distinct()
-    located = P.with_outcome(materialize(P.locate_pages(captures), "located"))
-    resolved = P.resolve_attempts(located, max_attempts).join(pending, KEY, "left_semi")
+    located = _located(captures, pending)
+    resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(R.new_rows_only(resolved, patents), "new-keys")
     _write_batch(store, batch_id, source_db, located, resolved, new, C.original_numbers(keyed))
     return _written_keys(store, batch_id)
@@ -109,8 +120,8 @@ def ingest_legacy_range(
     patents = ranged.table("patent_datas", exclude_batch=batch_id)
     share = R.skip_existing(S.slice_seeds(S.clean_us(us), lo, hi), patents)
     keys = share.groupBy(KEY).agg(F.min("pos").alias("pos"))
-    located = P.with_outcome(materialize(P.locate_pages(captures), "located"))
-    resolved = P.resolve_attempts(located, max_attempts).join(keys, KEY, "left_semi")
+    located = _located(captures, keys.select(KEY))
+    resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(
         R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"
     )
@@ -133,8 +144,8 @@ def ingest_nl(
     store.create()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     keys = R.skip_existing(S.clean_nl(nl), patents).select(KEY, "original_number").distinct()
-    located = P.with_outcome(materialize(P.locate_pages(captures), "located"))
-    resolved = P.resolve_attempts(located, max_attempts).join(keys, KEY, "left_semi")
+    located = _located(captures, keys.select(KEY).distinct())
+    resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(
         R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"
     )

@@ -117,8 +117,29 @@ class PatentStore:
         return self.spark.createDataFrame([], table_schema(name))
 
     def next_id(self, name: str, exclude_batch: int | None = None) -> int:
-        top = self.table(name, exclude_batch).agg(F.max("id")).first()[0]
-        return (top or 0) + 1
+        """The next insertion id of a table.
+
+        Each batch records the largest id it wrote in the small ``_ids``
+        table, so this reads one row per batch instead of the table itself;
+        the base store's largest id is read once per store object.
+        """
+        if not hasattr(self, "_base_max"):
+            self._base_max = {}
+        if name not in self._base_max:
+            base = self.base_table(name)
+            self._base_max[name] = base.agg(F.max("id")).first()[0] or 0
+        top = self._base_max[name]
+        if self._exists(self.path("_ids")):
+            ids = (
+                self.spark.read.parquet(self.path("_ids"))
+                .where(F.col("table_name") == F.lit(name))
+                .join(self.committed(), "batch_id", "left_semi")
+            )
+            if exclude_batch is not None:
+                ids = ids.where(F.col("batch_id") != F.lit(exclude_batch))
+            own = ids.agg(F.max("max_id")).first()[0]
+            top = max(top, own or 0)
+        return top + 1
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` of a table with ``df`` (replay-safe)."""
@@ -139,6 +160,17 @@ class PatentStore:
         numbered = with_ids(rows, order, start=start, name="id")
         out = numbered.select("id", *cols, F.lit(source_db).alias("source_db"))
         self.write_batch(name, out, batch_id)
+        written = self.spark.read.parquet(self.path(name)).where(F.col("batch_id") == F.lit(batch_id))
+        top = written.agg(F.max("id").alias("max_id")).select(
+            F.lit(name).alias("table_name"), F.coalesce(F.col("max_id"), F.lit(start - 1)).alias("max_id")
+        )
+        (
+            top.withColumn("batch_id", F.lit(batch_id).cast("int"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "table_name")
+            .parquet(self.path("_ids"))
+        )
 
     def commit(self, batch_id: int) -> None:
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id INT").withColumn(

@@ -139,15 +139,22 @@ def ingest_stream(
     extracted_path = store.path("extracted")
     decisions_path = store.path("decisions")
 
+    pending = R.pending_lines(keyed, patents).select(KEY).distinct()
+
     def each(batch: DataFrame, epoch: int) -> None:
         batch_id = epoch + 1
-        located = P.with_outcome(P.locate_pages(batch))
+        # Only captures of pending keys are parsed; the filter must come first.
+        located = P.with_outcome(P.locate_pages(batch.join(pending, KEY, "left_semi")))
         _overwrite_batch(located, extracted_path, batch_id)
         everything = spark.read.parquet(extracted_path).where(F.col("batch_id") <= F.lit(batch_id))
-        touched = spark.read.parquet(extracted_path).where(F.col("batch_id") == F.lit(batch_id)).select(KEY).distinct()
-        pending = R.pending_lines(keyed, patents).select(KEY).distinct()
+        touched = (
+            spark.read.parquet(extracted_path)
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .select(KEY)
+            .distinct()
+        )
         mine = everything.join(touched, KEY, "left_semi")
-        resolved = P.resolve_attempts(mine, max_attempts).join(pending, KEY, "left_semi")
+        resolved = P.resolve_attempts(mine, max_attempts)
         wanted = R.new_rows_only(resolved, patents)
         if _is_dir(spark, decisions_path):
             prior = (
