@@ -68,15 +68,26 @@ def _write_batch(
     patent_rows = C.patent_rows(pages, new, originals)
     if tombstones:
         patent_rows = patent_rows.unionByName(C.tombstone_rows(new, originals))
-    store.append_rows("patent_datas", patent_rows, batch_id, source_db, [KEY])
-    citations = P.compat_citation_rows(pages)
-    for table in ("patent_citations", "data_cited_by", "non_patent_citations"):
-        rows = citations.where(F.col("table_name") == F.lit(table)).drop("table_name")
-        store.append_rows(table, rows, batch_id, source_db, CITATION_ORDER)
+    append_new_rows(store, batch_id, source_db, patent_rows, P.compat_citation_rows(pages))
     store.write_batch(QUARANTINE, rejected(P.classify_captures(located)), batch_id)
     store.commit(batch_id)
 
 
+def append_new_rows(
+    store: PatentStore, batch_id: int, source_db: str, patent_rows: DataFrame, citations: DataFrame
+) -> None:
+    """Append patent rows and the three citation tables' rows as one batch."""
+    tables = {"patent_datas": patent_rows}
+    orders = {"patent_datas": [KEY]}
+    for table in ("patent_citations", "data_cited_by", "non_patent_citations"):
+        rows = citations.where(F.col("table_name") == F.lit(table)).drop("table_name")
+        if table == "non_patent_citations":
+            rows = rows.drop("cited_by")
+        tables[table] = rows
+        orders[table] = CITATION_ORDER
+    store.append_batch(tables, batch_id, source_db, orders)
+
+
 def _written_keys(store: PatentStore, batch_id: int) -> DataFrame:
     rows = store.spark.read.parquet(store.path("patent_datas")).where(F.col("batch_id") == F.lit(batch_id))
     kind = F.when(F.col("status") == F.lit(R.NOT_FOUND_STATUS), F.lit("tombstone")).otherwise(F.lit("patent"))

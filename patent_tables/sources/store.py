@@ -73,14 +73,16 @@ class PatentStore:
     def create(self) -> DataFrame:
         """Declare the four tables where absent; existing rows stay untouched.
 
-        Returns the declared layout as read back from each table.
+        Returns the declared layout, read from each existing table's schema.
         """
         schemas = {}
         for name in STORE_LAYOUT:
-            if not self.declared(name):
+            if self.declared(name):
+                schemas[name] = self.spark.read.parquet(self.path(name)).schema
+            else:
                 empty = self.spark.createDataFrame([], table_schema(name))
                 empty.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id=0")
-            schemas[name] = self.spark.read.parquet(self.path(name)).schema
+                schemas[name] = table_schema(name)
         return layout_rows(self.spark, schemas)
 
     def committed(self) -> DataFrame:
@@ -116,30 +118,30 @@ class PatentStore:
             return self.spark.read.parquet(f"{self.base}/{name}.parquet").select(*cols)
         return self.spark.createDataFrame([], table_schema(name))
 
-    def next_id(self, name: str, exclude_batch: int | None = None) -> int:
-        """The next insertion id of a table.
+    def next_ids(self, names: list[str], exclude_batch: int | None = None) -> dict[str, int]:
+        """The next insertion id of each table.
 
-        Each batch records the largest id it wrote in the small ``_ids``
-        table, so this reads one row per batch instead of the table itself;
-        the base store's largest id is read once per store object.
+        Each batch records the largest id it wrote per table in the small
+        ``_ids`` table, so this reads one row per batch and table instead of
+        the tables; the base store's largest ids are read once per store object.
         """
         if not hasattr(self, "_base_max"):
             self._base_max = {}
-        if name not in self._base_max:
-            base = self.base_table(name)
-            self._base_max[name] = base.agg(F.max("id")).first()[0] or 0
-        top = self._base_max[name]
+        for name in names:
+            if name not in self._base_max:
+                self._base_max[name] = self.base_table(name).agg(F.max("id")).first()[0] or 0
+        top = {name: self._base_max[name] for name in names}
         if self._exists(self.path("_ids")):
-            ids = (
-                self.spark.read.parquet(self.path("_ids"))
-                .where(F.col("table_name") == F.lit(name))
-                .join(self.committed(), "batch_id", "left_semi")
-            )
+            ids = self.spark.read.parquet(self.path("_ids")).join(self.committed(), "batch_id", "left_semi")
             if exclude_batch is not None:
                 ids = ids.where(F.col("batch_id") != F.lit(exclude_batch))
-            own = ids.agg(F.max("max_id")).first()[0]
-            top = max(top, own or 0)
-        return top + 1
+            for row in ids.groupBy("table_name").agg(F.max("max_id").alias("m")).collect():
+                if row["table_name"] in top and row["m"] is not None:
+                    top[row["table_name"]] = max(top[row["table_name"]], row["m"])
+        return {name: v + 1 for name, v in top.items()}
+
+    def next_id(self, name: str, exclude_batch: int | None = None) -> int:
+        return self.next_ids([name], exclude_batch)[name]
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` of a table with ``df`` (replay-safe)."""
@@ -155,18 +157,54 @@ class PatentStore:
         self, name: str, rows: DataFrame, batch_id: int, source_db: str, order: list[str]
     ) -> None:
         """Append stored rows with ids continuing the table's counter."""
-        start = self.next_id(name, exclude_batch=batch_id)
-        cols = [c for c in STORE_LAYOUT[name] if c != "id"]
-        numbered = with_ids(rows, order, start=start, name="id")
-        out = numbered.select("id", *cols, F.lit(source_db).alias("source_db"))
-        self.write_batch(name, out, batch_id)
-        written = self.spark.read.parquet(self.path(name)).where(F.col("batch_id") == F.lit(batch_id))
-        top = written.agg(F.max("id").alias("max_id")).select(
-            F.lit(name).alias("table_name"), F.coalesce(F.col("max_id"), F.lit(start - 1)).alias("max_id")
+        self.append_batch({name: rows}, batch_id, source_db, {name: order})
+
+    def append_batch(
+        self,
+        tables: dict[str, DataFrame],
+        batch_id: int,
+        source_db: str,
+        orders: dict[str, list[str]],
+    ) -> None:
+        """Append rows to several tables as batch ``batch_id``.
+
+        Ids continue each table's counter in the given order. All tables'
+        rows are numbered in one positioned pass (ordered by table, then the
+        table's order), and each table's ids are that position shifted to its
+        counter, so the numbering costs one sort whatever the table count.
+        """
+        names = list(tables)
+        starts = self.next_ids(names, exclude_batch=batch_id)
+        code = {n: i for i, n in enumerate(names)}
+        width = max(len(orders[n]) for n in names)
+        tagged = None
+        for n in names:
+            keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(orders[n])]
+            keys += [F.lit(None).cast("int").alias(f"_o{i}") for i in range(len(orders[n]), width)]
+            part = tables[n].select(F.lit(code[n]).alias("_t"), *keys, *tables[n].columns)
+            tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+        order = ["_t"] + [f"_o{i}" for i in range(width)]
+        positioned = with_ids(tagged, order, start=0, name="_pos")
+        sizes = dict(positioned.groupBy("_t").count().collect())
+        base = 0
+        for n in names:
+            cols = [c for c in STORE_LAYOUT[n] if c != "id"]
+            out = positioned.where(F.col("_t") == F.lit(code[n])).select(
+                (F.col("_pos") - F.lit(base) + F.lit(starts[n])).alias("id"),
+                *cols,
+                F.lit(source_db).alias("source_db"),
+            )
+            self.write_batch(n, out, batch_id)
+            count = sizes.get(code[n], 0)
+            self._record_ids(n, batch_id, starts[n] + count - 1)
+            base += count
+
+    def _record_ids(self, name: str, batch_id: int, max_id: int) -> None:
+        marker = self.spark.createDataFrame(
+            [(name, int(max_id), batch_id)], "table_name STRING, max_id BIGINT, batch_id INT"
         )
         (
-            top.withColumn("batch_id", F.lit(batch_id).cast("int"))
-            .write.mode("overwrite")
+            marker.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "table_name")
             .parquet(self.path("_ids"))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ..operators import frontier as R
 from ..operators import pages as P
 from ..operators import records as C
+from ..plans.ingest import append_new_rows
 from ..plans.pages import summarize_outcomes
 from ..sources.store import PatentStore
 
@@ -184,11 +185,7 @@ def ingest_stream(
         chosen = resolved.join(found, KEY, "left_semi")
         pages = P.chosen_pages(everything, chosen, "ok")
         rows = C.patent_rows(pages, new, originals).unionByName(C.tombstone_rows(new, originals))
-        store.append_rows("patent_datas", rows, batch_id, "patent_data.db", [KEY])
-        citations = P.compat_citation_rows(pages)
-        for table in ("patent_citations", "data_cited_by", "non_patent_citations"):
-            part = citations.where(F.col("table_name") == F.lit(table)).drop("table_name")
-            store.append_rows(table, part, batch_id, "patent_data.db", [KEY, "ordinal"])
+        append_new_rows(store, batch_id, "patent_data.db", rows, P.compat_citation_rows(pages))
         rejected = located.where(F.col("outcome").isin(*P.REJECTED)).select(
             "capture_id", KEY, "attempt", "outcome"
         ).dropDuplicates(["capture_id"])
