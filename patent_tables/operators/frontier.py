@@ -118,7 +118,9 @@ def attach_pages(pending: DataFrame, captures: DataFrame) -> DataFrame:
     """Each pending line with each distinct capture of its key; a line with
     no capture keeps one row with NULL capture."""
     caps = captures.select(KEY, "capture_id", "attempt").dropDuplicates(["capture_id"])
-    return pending.select("line_no", KEY).join(caps, KEY, "left")
+    return pending.select("line_no", KEY).join(caps, KEY, "left").select(
+        "line_no", KEY, "capture_id", "attempt"
+    )
 
 
 def new_rows_only(resolved: DataFrame, patents: DataFrame) -> DataFrame:

@@ -186,7 +186,7 @@ class PatentStore:
         order = ["_t"] + [f"_o{i}" for i in range(width)]
         positioned = with_ids(tagged, order, start=0, name="_pos")
         sizes = dict(positioned.groupBy("_t").count().collect())
-        base = 0
+        base, tops = 0, []
         for n in names:
             cols = [c for c in STORE_LAYOUT[n] if c != "id"]
             out = positioned.where(F.col("_t") == F.lit(code[n])).select(
@@ -196,13 +196,13 @@ class PatentStore:
             )
             self.write_batch(n, out, batch_id)
             count = sizes.get(code[n], 0)
-            self._record_ids(n, batch_id, starts[n] + count - 1)
+            tops.append((n, int(starts[n] + count - 1), batch_id))
             base += count
+        self._record_ids(tops, batch_id)
 
-    def _record_ids(self, name: str, batch_id: int, max_id: int) -> None:
-        marker = self.spark.createDataFrame(
-            [(name, int(max_id), batch_id)], "table_name STRING, max_id BIGINT, batch_id INT"
-        )
+    def _record_ids(self, tops: list[tuple], batch_id: int) -> None:
+        """Record the largest id each table holds after batch ``batch_id``."""
+        marker = self.spark.createDataFrame(tops, "table_name STRING, max_id BIGINT, batch_id INT")
         (
             marker.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
