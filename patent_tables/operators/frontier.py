@@ -116,11 +116,19 @@ def frontier_counts(keyed: DataFrame, worklist_df: DataFrame, shards: int = 4) -
 
 def attach_pages(pending: DataFrame, captures: DataFrame) -> DataFrame:
     """Each pending line with each distinct capture of its key; a line with
-    no capture keeps one row with NULL capture."""
+    no capture keeps one row with NULL capture.
+
+    Written as an inner join plus the lines without captures rather than a
+    left outer join: a key with a great many captures is then on a side the
+    adaptive skew handling may split.
+    """
     caps = captures.select(KEY, "capture_id", "attempt").dropDuplicates(["capture_id"])
-    return pending.select("line_no", KEY).join(caps, KEY, "left").select(
-        "line_no", KEY, "capture_id", "attempt"
+    lines = pending.select("line_no", KEY)
+    paired = lines.join(caps, KEY, "inner")
+    alone = lines.join(caps.select(KEY), KEY, "left_anti").select(
+        "line_no", KEY, F.lit(None).cast("bigint").alias("capture_id"), F.lit(None).cast("int").alias("attempt")
     )
+    return paired.select("line_no", KEY, "capture_id", "attempt").unionByName(alone)
 
 
 def new_rows_only(resolved: DataFrame, patents: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _located(captures: DataFrame, keys: DataFrame) -> DataFrame:
     measured size (a broadcast keeps the pages where they are).
     """
     wanted = captures.join(keys, KEY, "left_semi")
-    return P.with_outcome(materialize(P.locate_pages(wanted), "located"))
+    return materialize(P.with_outcome(P.locate_pages(wanted)), "located")
 
 
 def _write_batch(
@@ -182,7 +182,7 @@ def merge_new(
     """
     store.create()
     before = store.table("patent_datas", exclude_batch=batch_id)
-    located = P.with_outcome(materialize(P.locate_pages(captures), "located"))
+    located = materialize(P.with_outcome(P.locate_pages(captures)), "located")
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(R.new_rows_only(resolved, before), "new-keys")
     originals = before.groupBy(KEY).agg(F.min(F.struct("id", "original_number")).alias("_o")).select(

@@ -16,14 +16,25 @@ from ..session import materialize
 from ..sources.tables import read_captures
 
 
-def located_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Located fields of every capture, parsed once and written to the work folder."""
-    return materialize(P.locate_pages(read_captures(spark, folder)), "located")
+def located_captures(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """Located fields of every capture with its outcome, parsed once and
+    written to the work folder.
+
+    ``keep`` names the located fields a job needs beyond the outcome; only
+    those are written, so a job reading titles does not write descriptions.
+    """
+    located = P.with_outcome(P.locate_pages(read_captures(spark, folder)))
+    if keep is not None:
+        base = ["capture_id", "publication_number", "attempt", "fetched_at", "row_id", "country", "outcome"]
+        located = located.select(*base, *[c for c in keep if c not in base])
+    return materialize(located, "located")
 
 
-def found_pages(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
+def found_pages(
+    spark: SparkSession, folder: str, keep: list[str] | None = None, max_attempts: int = 3
+) -> DataFrame:
     """Located fields of the chosen capture of every key resolved ``ok``."""
-    located = P.with_outcome(located_captures(spark, folder))
+    located = located_captures(spark, folder, keep)
     resolved = P.resolve_attempts(located, max_attempts)
     return P.chosen_pages(located, resolved, "ok")
 
@@ -76,13 +87,13 @@ def rejected(outcomes: DataFrame) -> DataFrame:
 
 
 def patent_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return found_pages(spark, folder).select(
+    return found_pages(spark, folder, ["h1_title"]).select(
         "publication_number", "capture_id", P.patent_title().alias("patent_title")
     )
 
 
 def citation_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return found_pages(spark, folder).select(
+    return found_pages(spark, folder, ["cited_by_link", "citations_link"]).select(
         "publication_number",
         P.total_cited_by().alias("total_cited_by"),
         P.total_patent_citations().alias("total_patent_citations"),
@@ -90,23 +101,23 @@ def citation_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abstracts(spark: SparkSession, folder: str) -> DataFrame:
-    return found_pages(spark, folder).select("publication_number", P.abstract().alias("abstract"))
+    return found_pages(spark, folder, ["abstract_text"]).select("publication_number", P.abstract().alias("abstract"))
 
 
 def legal_status(spark: SparkSession, folder: str) -> DataFrame:
-    return found_pages(spark, folder).select("publication_number", P.legal_status().alias("status"))
+    return found_pages(spark, folder, ["status_div", "status_text"]).select("publication_number", P.legal_status().alias("status"))
 
 
-def _us_pages(spark, folder):
-    return found_pages(spark, folder).where(P.country() == F.lit("US"))
+def _us_pages(spark, folder, keep):
+    return found_pages(spark, folder, keep).where(P.country() == F.lit("US"))
 
 
-def _nl_pages(spark, folder):
-    return found_pages(spark, folder).where(P.country() == F.lit("NL"))
+def _nl_pages(spark, folder, keep):
+    return found_pages(spark, folder, keep).where(P.country() == F.lit("NL"))
 
 
 def us_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return _us_pages(spark, folder).select(
+    return _us_pages(spark, folder, ["us_claims", "claims_heading"]).select(
         "publication_number",
         P.us_claims().alias("claims"),
         P.us_claim_count().alias("total_number_of_claims"),
@@ -114,13 +125,13 @@ def us_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def us_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return _us_pages(spark, folder).select(
+    return _us_pages(spark, folder, ["us_description"]).select(
         "publication_number", P.us_description().alias("description")
     )
 
 
 def nl_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return _nl_pages(spark, folder).select(
+    return _nl_pages(spark, folder, ["nl_claim_pieces"]).select(
         "publication_number",
         P.nl_claims().alias("claims"),
         P.nl_claim_count().alias("total_number_of_claims"),
@@ -128,25 +139,27 @@ def nl_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nl_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return _nl_pages(spark, folder).select(
+    return _nl_pages(spark, folder, ["nl_description_pieces"]).select(
         "publication_number", P.nl_description().alias("description")
     )
 
 
 def backward_citations(spark: SparkSession, folder: str) -> DataFrame:
-    return P.backward_citations(found_pages(spark, folder))
+    return P.backward_citations(found_pages(spark, folder, ["backward_rows"]))
 
 
 def forward_citations(spark: SparkSession, folder: str) -> DataFrame:
-    return P.forward_citations(found_pages(spark, folder))
+    return P.forward_citations(found_pages(spark, folder, ["forward_rows"]))
 
 
 def literature_citations(spark: SparkSession, folder: str) -> DataFrame:
-    return P.literature_citations(found_pages(spark, folder))
+    return P.literature_citations(found_pages(spark, folder, ["npl_rows"]))
 
 
 def citation_placeholders(spark: SparkSession, folder: str) -> DataFrame:
-    return P.citation_placeholders(found_pages(spark, folder))
+    return P.citation_placeholders(
+        found_pages(spark, folder, ["backward_heading", "forward_heading", "npl_heading"])
+    )
 
 
 # Reference SQL (DuckDB): copies of a capture are identical rows.

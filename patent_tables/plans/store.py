@@ -108,7 +108,7 @@ def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_rows(spark, folder):
-    located = P.with_outcome(located_captures(spark, folder))
+    located = located_captures(spark, folder)
     resolved = P.resolve_attempts(located)
     new = R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
     return located, resolved, new
