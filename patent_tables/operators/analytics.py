@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import PLACEHOLDER, cited_number, digits_int, py_strip
 from ..session import materialize
 from .frontier import KEY, NOT_FOUND_STATUS
-from .store_views import non_placeholder
+from .store_views import iso_date, non_placeholder
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -274,3 +274,19 @@ def citation_graph_edges(backward: DataFrame, forward: DataFrame) -> DataFrame:
     parts = [cited_edges(df) for df in (backward, forward)]
     both = parts[0].unionByName(parts[1])
     return both.select(F.col(KEY).alias("a"), F.col("cited").alias("b"))
+
+
+def citation_date_span(backward: DataFrame, forward: DataFrame) -> DataFrame:
+    """Earliest and latest valid citation date of each patent, per direction.
+
+    Only ``YYYY-MM-DD`` texts naming a real day count; placeholder rows and
+    unparseable dates are left out, so a side without dates is NULL.
+    """
+
+    def span(df, side):
+        dated = non_placeholder(df).select(KEY, iso_date("publication_date").alias("d"))
+        return dated.groupBy(KEY).agg(
+            F.min("d").alias(f"{side}_first"), F.max("d").alias(f"{side}_last")
+        )
+
+    return span(backward, "backward").join(span(forward, "forward"), KEY, "full_outer")

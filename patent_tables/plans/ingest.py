@@ -24,9 +24,9 @@ from ..operators import pages as P
 from ..operators import records as C
 from ..operators import seeds as S
 from ..session import materialize, scratch_path
-from ..sources.store import QUARANTINE, PatentStore
+from ..sources.store import QUARANTINE, SUMMARY, PatentStore
 from ..sources.tables import read_table
-from .pages import rejected
+from .pages import rejected, summarize_outcomes
 
 KEY = R.KEY
 CURRENT_DB = "patent_data.db"
@@ -60,7 +60,8 @@ def _write_batch(
     originals: DataFrame,
     tombstones: bool = True,
 ) -> None:
-    """Write the rows of new keys, quarantined captures, then commit."""
+    """Write the rows of new keys, quarantined captures and the batch's
+    captures and keys per outcome, then commit."""
     wanted = new.where(F.col("kind") == F.lit("patent")).select(KEY)
     pages = materialize(
         P.chosen_pages(located, resolved, "ok").join(wanted, KEY, "left_semi"), "new-pages"
@@ -69,7 +70,9 @@ def _write_batch(
     if tombstones:
         patent_rows = patent_rows.unionByName(C.tombstone_rows(new, originals))
     append_new_rows(store, batch_id, source_db, patent_rows, P.compat_citation_rows(pages))
-    store.write_batch(QUARANTINE, rejected(P.classify_captures(located)), batch_id)
+    outcomes = P.classify_captures(located)
+    store.write_batch(QUARANTINE, rejected(outcomes), batch_id)
+    store.write_batch(SUMMARY, summarize_outcomes(outcomes), batch_id)
     store.commit(batch_id)
 
 

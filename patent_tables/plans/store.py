@@ -133,6 +133,16 @@ def compat_citation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return P.compat_citation_rows(pages)
 
 
+def recovered_tombstones(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys stored only as not found whose captures now resolve ok: the
+    tombstones the next ingest supersedes, with the capture that recovers
+    each and how many tombstones it has."""
+    tombstoned = R.not_found_keys(_t(spark, folder, "patent_datas")).where(~F.col("recovered"))
+    located = P.with_outcome(P.locate_pages(_t(spark, folder, "captures").join(tombstoned, R.KEY, "left_semi")))
+    resolved = P.resolve_attempts(located).where(F.col("outcome") == F.lit("ok"))
+    return tombstoned.join(resolved, R.KEY).select(R.KEY, "tombstones", "capture_id")
+
+
 # Store views ----------------------------------------------------------------
 
 
@@ -216,6 +226,10 @@ def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return A.pagerank(_t(spark, folder, "patent_citations"))
 
 
+def citation_date_span(spark: SparkSession, folder: str) -> DataFrame:
+    return A.citation_date_span(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
+
+
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     edges = A.citation_graph_edges(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
     return A.connected_components(edges)
@@ -500,3 +514,19 @@ c AS (SELECT DISTINCT capture_id, publication_number, attempt FROM captures)
 SELECT p.publication_number, p.line_no, c.capture_id, c.attempt
 FROM p LEFT JOIN c ON c.publication_number = p.publication_number
 """
+
+CITATION_DATE_SPAN_SQL = """
+WITH b AS (
+  SELECT publication_number,
+    min(CASE WHEN regexp_full_match(publication_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(publication_date AS DATE) END) AS backward_first,
+    max(CASE WHEN regexp_full_match(publication_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(publication_date AS DATE) END) AS backward_last
+  FROM patent_citations WHERE patent_citation IS NULL OR patent_citation <> '0' GROUP BY 1),
+f AS (
+  SELECT publication_number,
+    min(CASE WHEN regexp_full_match(publication_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(publication_date AS DATE) END) AS forward_first,
+    max(CASE WHEN regexp_full_match(publication_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(publication_date AS DATE) END) AS forward_last
+  FROM data_cited_by WHERE patent_citation IS NULL OR patent_citation <> '0' GROUP BY 1)
+SELECT coalesce(b.publication_number, f.publication_number) AS publication_number,
+       backward_first, backward_last, forward_first, forward_last
+FROM b FULL OUTER JOIN f ON b.publication_number = f.publication_number
+"""

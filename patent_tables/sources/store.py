@@ -24,7 +24,7 @@ from ..operators.positions import with_ids
 from ..operators.store_views import STORE_LAYOUT
 
 QUARANTINE = "quarantine"
-EXTRACTED = "extracted"
+SUMMARY = "run_summary"
 
 
 def table_schema(name: str) -> T.StructType:

@@ -190,6 +190,7 @@ def ingest_stream(
             "capture_id", KEY, "attempt", "outcome"
         ).dropDuplicates(["capture_id"])
         store.write_batch("quarantine", rejected, batch_id)
+        store.write_batch("run_summary", summarize_outcomes(located.dropDuplicates(["capture_id"])), batch_id)
         store.commit(batch_id)
 
     deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])

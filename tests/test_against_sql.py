@@ -38,6 +38,7 @@ CASES = [
     ("frontier_counts", store.frontier_counts, store.FRONTIER_COUNTS_SQL),
     ("attach_pages", store.attach_pages, store.ATTACH_PAGES_SQL),
     ("dedupe_captures", pages.dedupe_captures, pages.DEDUPE_CAPTURES_SQL),
+    ("citation_date_span", store.citation_date_span, store.CITATION_DATE_SPAN_SQL),
     ("export_tables", exports.export_tables, exports.EXPORT_TABLES_SQL),
     ("export_counts", exports.export_counts, exports.EXPORT_COUNTS_SQL),
     ("export_and_reconcile", exports.export_and_reconcile, exports.EXPORT_AND_RECONCILE_SQL),

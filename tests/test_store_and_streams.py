@@ -198,3 +198,13 @@ def test_capture_files_reader(spark):
     row = caps.first()
     assert (row["publication_number"], row["attempt"]) == ("US1000404", 1)
     assert pages.P.classify_captures(pages.P.locate_pages(caps)).first()["outcome"] == "ok"
+
+
+def test_recovered_tombstones_are_superseded_by_ingest(spark, sf_dir):
+    from patent_tables.plans import store as ST
+
+    recovered = {r["publication_number"] for r in ST.recovered_tombstones(spark, sf_dir).collect()}
+    tombstoned = {r["publication_number"] for r in ST.not_found_keys(spark, sf_dir).collect() if not r["recovered"]}
+    new = {r["publication_number"] for r in ST.new_rows_only(spark, sf_dir).collect() if r["kind"] == "patent"}
+    assert recovered <= tombstoned
+    assert recovered == tombstoned & new
