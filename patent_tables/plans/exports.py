@@ -120,7 +120,7 @@ def split_seed_file(spark: SparkSession, folder: str, rows: int = 5000) -> DataF
     return X.split_chunks(keyed, scratch_path(spark, "chunks"), rows)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) --------
+# Expected results stated in SQL (DuckDB, tables registered as views under their names) --------
 
 _STORED_COUNTS = """
 SELECT 'patent_datas' AS table_name, count(*) AS n FROM patent_datas

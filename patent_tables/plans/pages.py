@@ -162,7 +162,7 @@ def citation_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): copies of a capture are identical rows.
+# Expected result stated in SQL (DuckDB): copies of a capture are identical rows.
 DEDUPE_CAPTURES_SQL = (
     "SELECT DISTINCT capture_id, publication_number, attempt, fetched_at, html, error FROM captures"
 )

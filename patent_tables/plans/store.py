@@ -236,7 +236,7 @@ def citation_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) --------
+# Expected results stated in SQL (DuckDB, tables registered as views under their names) --------
 #
 # Each statement states a job's result directly, as an independent check of
 # the job; ``PY_WS`` stands for the 29 white-space characters of py_strip.

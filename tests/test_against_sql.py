@@ -1,4 +1,4 @@
-"""Jobs over the stored tables and seed lists against reference SQL in DuckDB."""
+"""Jobs over the stored tables and seed lists against SQL statements of their results, run in DuckDB."""
 
 from __future__ import annotations
 
