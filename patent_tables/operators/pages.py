@@ -182,11 +182,16 @@ def resolve_attempts(outcomes: DataFrame, max_attempts: int = 3) -> DataFrame:
     ``pending``. Min and max ignore repeated deliveries, so the input need not
     be deduplicated, and the aggregate combines map-side, so a key with very
     many captures does not skew the job.
+
+    Besides the outcome, the chosen capture's locating columns (``row_id``
+    and, when the input has it, the ``batch_id`` it was stored under) are
+    returned so its page can be joined back exactly.
     """
+    where = _locating_columns(outcomes)
     is_ok = F.col("outcome") == F.lit("ok")
     agg = outcomes.groupBy("publication_number").agg(
-        F.min(F.when(is_ok, F.struct("fetched_at", "capture_id", "row_id"))).alias("first_ok"),
-        F.max(F.struct("fetched_at", "capture_id", "row_id", "attempt", "outcome")).alias("latest"),
+        F.min(F.when(is_ok, F.struct("fetched_at", "capture_id", *where))).alias("first_ok"),
+        F.max(F.struct("fetched_at", "capture_id", *where, "attempt", "outcome")).alias("latest"),
     )
     good = F.col("first_ok").isNotNull()
     final_404 = (F.col("latest.outcome") == F.lit("not_found")) & (
@@ -200,18 +205,25 @@ def resolve_attempts(outcomes: DataFrame, max_attempts: int = 3) -> DataFrame:
         .alias("outcome"),
         F.coalesce(F.col("first_ok.capture_id"), F.col("latest.capture_id")).alias("capture_id"),
         F.when(good, F.lit("ok")).otherwise(F.col("latest.outcome")).alias("last_outcome"),
-        F.coalesce(F.col("first_ok.row_id"), F.col("latest.row_id")).alias("row_id"),
+        *[F.coalesce(F.col(f"first_ok.{c}"), F.col(f"latest.{c}")).alias(c) for c in where],
     )
 
 
+def _locating_columns(df: DataFrame) -> list[str]:
+    return [c for c in ("row_id", "batch_id") if c in df.columns]
+
+
 def chosen_pages(located: DataFrame, resolved: DataFrame, outcome: str = "ok") -> DataFrame:
     """Located fields of the chosen capture of each key resolved to ``outcome``.
 
     The join is on the chosen delivery (capture and row id), so each key
-    gets exactly one page and no deduplication of page rows is needed.
+    gets exactly one page and no deduplication of page rows is needed. When
+    the located rows are stored by batch, the batch number is part of the
+    join, which lets the scan skip batches holding no chosen page.
     """
-    chosen = resolved.where(F.col("outcome") == F.lit(outcome)).select("capture_id", "row_id")
-    return located.join(chosen, ["capture_id", "row_id"], "left_semi")
+    keys = ["capture_id"] + [c for c in _locating_columns(resolved) if c in located.columns]
+    chosen = resolved.where(F.col("outcome") == F.lit(outcome)).select(*keys)
+    return located.join(chosen, keys, "left_semi")
 
 
 # Field extraction ------------------------------------------------------------
