@@ -111,6 +111,15 @@ class PatentStore:
             out = out.unionByName(p)
         return out
 
+    def current_patents(self) -> DataFrame:
+        """Patent rows as readers should see them: a tombstone is hidden once
+        its key has a found row; repeated rows are kept as stored."""
+        rows = self.table("patent_datas")
+        is_404 = F.col("status") == F.lit("404")
+        found = rows.where(~is_404).select("publication_number").distinct()
+        live_tombs = rows.where(is_404).join(found, "publication_number", "left_anti")
+        return rows.where(~is_404).unionByName(live_tombs)
+
     def base_table(self, name: str) -> DataFrame:
         """Rows of the base store only (empty without one)."""
         cols = [f.name for f in table_schema(name).fields]

@@ -208,3 +208,14 @@ def test_recovered_tombstones_are_superseded_by_ingest(spark, sf_dir):
     new = {r["publication_number"] for r in ST.new_rows_only(spark, sf_dir).collect() if r["kind"] == "patent"}
     assert recovered <= tombstoned
     assert recovered == tombstoned & new
+
+
+def test_merge_hides_superseded_tombstones(spark, sf_dir):
+    store = PatentStore(spark, scratch_path(spark, "store"), base=sf_dir)
+    merged = {r["publication_number"]: r["kind"] for r in ingest.merge_new(read_table(spark, sf_dir, "captures"), store).collect()}
+    current = store.current_patents()
+    found = {r["publication_number"] for r in current.where("status <> '404'").select("publication_number").distinct().collect()}
+    tombs = {r["publication_number"] for r in current.where("status = '404'").select("publication_number").distinct().collect()}
+    assert not (found & tombs)
+    assert {k for k, v in merged.items() if v == "patent"} == found
+    assert {k for k, v in merged.items() if v == "tombstone"} == tombs
