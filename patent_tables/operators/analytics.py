@@ -254,11 +254,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .distinct()
         )
 
+    def fingerprint(e):
+        # Edge count and two independent hash sums of the (deduplicated) edge
+        # set: equal fingerprints mean the round changed nothing.
+        return tuple(
+            e.agg(
+                F.count(F.lit(1)),
+                F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                F.sum(F.hash("v", "u").cast("decimal(38,0)")),
+            ).first()
+        )
+
+    seen = fingerprint(cur)
     for _ in range(max_rounds):
         nxt = materialize(normal(small_star(normal(large_star(cur)))), "components")
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
+        now = fingerprint(nxt)
+        # Fingerprints decide cheaply; an exact comparison confirms the end.
+        done = now == seen and nxt.exceptAll(cur).limit(1).count() == 0
+        cur, seen = nxt, now
+        if done:
             break
     # Converged: every component is a star around its smallest node.
     label = cur.groupBy("v").agg(F.min("u").alias("component")).withColumnRenamed("v", "node")
