@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Captured pages run to hundreds of KB; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Deduplication state holds one id per capture ever seen; keep it off heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

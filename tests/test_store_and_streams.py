@@ -219,3 +219,16 @@ def test_merge_hides_superseded_tombstones(spark, sf_dir):
     assert not (found & tombs)
     assert {k for k, v in merged.items() if v == "patent"} == found
     assert {k for k, v in merged.items() if v == "tombstone"} == tombs
+
+
+def test_range_export_rerun_skips_finished_ranges(spark, sf_dir):
+    from patent_tables.plans import exports
+
+    out = scratch_path(spark, "range-export")
+    first = exports.export_pending_ranges(spark, sf_dir, out).collect()
+    assert first
+    local = out.removeprefix("file:")
+    written = sorted(d for d in os.listdir(f"{local}/patent_datas") if d.startswith("range_from="))
+    assert written
+    again = exports.export_pending_ranges(spark, sf_dir, out).collect()
+    assert again == []
