@@ -39,7 +39,7 @@ def range_db(lo: int, hi: int) -> str:
     return f"patent_data_US_{lo}_{hi}.db"
 
 
-def _located(captures: DataFrame, keys: DataFrame) -> DataFrame:
+def _located(captures: DataFrame, keys: DataFrame, marker: str = P.NOT_FOUND_MARKER) -> DataFrame:
     """Parse only the captures of the given keys, once, with outcomes.
 
     The key filter comes before the Python step because filters cannot move
@@ -47,7 +47,7 @@ def _located(captures: DataFrame, keys: DataFrame) -> DataFrame:
     measured size (a broadcast keeps the pages where they are).
     """
     wanted = captures.join(keys, KEY, "left_semi")
-    return materialize(P.with_outcome(P.locate_pages(wanted)), "located")
+    return materialize(P.with_outcome(P.locate_pages(wanted), marker), "located")
 
 
 def _write_batch(
@@ -104,13 +104,15 @@ def ingest_current(
     batch_id: int = 1,
     source_db: str = CURRENT_DB,
     max_attempts: int = 3,
+    not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
     """Current ingest of the keyed seed list; returns the keys written with
-    their kind (``patent`` or ``tombstone``)."""
+    their kind (``patent`` or ``tombstone``). A page is not found when its
+    document title holds ``not_found_marker`` (older runs used ``404``)."""
     store.create()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     pending = R.pending_lines(keyed, patents).select(KEY).distinct()
-    located = _located(captures, pending)
+    located = _located(captures, pending, not_found_marker)
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(R.new_rows_only(resolved, patents), "new-keys")
     _write_batch(store, batch_id, source_db, located, resolved, new, C.original_numbers(keyed))
@@ -125,6 +127,7 @@ def ingest_legacy_range(
     hi: int = 140,
     batch_id: int = 1,
     max_attempts: int = 3,
+    not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
     """Legacy US range ingest: positions ``[lo, hi)`` of the cleaned,
     year-sorted list, keys with any stored row skipped, found pages written
@@ -134,7 +137,7 @@ def ingest_legacy_range(
     patents = ranged.table("patent_datas", exclude_batch=batch_id)
     share = R.skip_existing(S.slice_seeds(S.clean_us(us), lo, hi), patents)
     keys = share.groupBy(KEY).agg(F.min("pos").alias("pos"))
-    located = _located(captures, keys.select(KEY))
+    located = _located(captures, keys.select(KEY), not_found_marker)
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(
         R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"
@@ -152,13 +155,14 @@ def ingest_nl(
     store: PatentStore,
     batch_id: int = 1,
     max_attempts: int = 3,
+    not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
     """Dutch ingest: cleaned NL keys without any stored row, found pages
     written with their citation placeholders; not-found keys are skipped."""
     store.create()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     keys = R.skip_existing(S.clean_nl(nl), patents).select(KEY, "original_number").distinct()
-    located = _located(captures, keys.select(KEY).distinct())
+    located = _located(captures, keys.select(KEY).distinct(), not_found_marker)
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(
         R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"

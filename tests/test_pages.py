@@ -172,3 +172,10 @@ def test_fold_matches_running_fold(spark):
     from patent_tables.functions.text import fold_text
 
     assert df.select(fold_text("p")).first()[0] == running(pieces)
+
+
+def test_older_not_found_marker_flags_numbers_with_404(spark):
+    located = P.locate_pages(captures(spark, [("US1000404", 1, US, None)]))
+    assert P.flag_not_found(located).first()["not_found"] is False
+    assert P.flag_not_found(located, "404").first()["not_found"] is True
+    assert P.classify_captures(located, "404").first()["outcome"] == "not_found"
