@@ -148,12 +148,8 @@ def ingest_stream(
         located = P.with_outcome(P.locate_pages(batch.join(pending, KEY, "left_semi")))
         _overwrite_batch(located, extracted_path, batch_id)
         everything = spark.read.parquet(extracted_path).where(F.col("batch_id") <= F.lit(batch_id))
-        touched = (
-            spark.read.parquet(extracted_path)
-            .where(F.col("batch_id") == F.lit(batch_id))
-            .select(KEY)
-            .distinct()
-        )
+        this_batch = spark.read.parquet(extracted_path).where(F.col("batch_id") == F.lit(batch_id))
+        touched = this_batch.select(KEY).distinct()
         mine = everything.join(touched, KEY, "left_semi")
         resolved = P.resolve_attempts(mine, max_attempts)
         wanted = R.new_rows_only(resolved, patents)
@@ -186,11 +182,12 @@ def ingest_stream(
         pages = P.chosen_pages(everything, chosen, "ok")
         rows = C.patent_rows(pages, new, originals).unionByName(C.tombstone_rows(new, originals))
         append_new_rows(store, batch_id, "patent_data.db", rows, P.compat_citation_rows(pages))
-        rejected = located.where(F.col("outcome").isin(*P.REJECTED)).select(
+        # Both read the parsed rows already written for this micro-batch.
+        rejected = this_batch.where(F.col("outcome").isin(*P.REJECTED)).select(
             "capture_id", KEY, "attempt", "outcome"
-        ).dropDuplicates(["capture_id"])
+        )
         store.write_batch("quarantine", rejected, batch_id)
-        store.write_batch("run_summary", summarize_outcomes(located.dropDuplicates(["capture_id"])), batch_id)
+        store.write_batch("run_summary", summarize_outcomes(this_batch), batch_id)
         store.commit(batch_id)
 
     deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])
