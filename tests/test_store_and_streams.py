@@ -232,3 +232,28 @@ def test_range_export_rerun_skips_finished_ranges(spark, sf_dir):
     assert written
     again = exports.export_pending_ranges(spark, sf_dir, out).collect()
     assert again == []
+
+
+def test_legacy_range_ingest_writes_range_store(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from patent_tables.operators import seeds as SD
+
+    us = read_table(spark, sf_dir, "us_numbers")
+    share = SD.slice_seeds(SD.clean_us(us), 0, 10).select("pos", "publication_number").collect()
+    keys = sorted({r["publication_number"] for r in share})
+    # Pages of current keys relabelled to legacy keys: made-up input for the test.
+    caps = read_table(spark, sf_dir, "captures").where(F.col("publication_number").startswith("US3000"))
+    donors = [r["publication_number"] for r in caps.select("publication_number").distinct().orderBy("publication_number").limit(len(keys)).collect()]
+    mapping = spark.createDataFrame(list(zip(donors, keys)), "publication_number STRING, legacy STRING")
+    relabelled = caps.join(mapping, "publication_number").drop("publication_number").withColumnRenamed("legacy", "publication_number")
+    store = PatentStore(spark, scratch_path(spark, "store"), base=sf_dir)
+    got = ingest.ingest_legacy_range(us, relabelled, store, 0, 10)
+    rows = {r["publication_number"]: r["pos"] for r in got.collect()}
+    stored = {r["publication_number"] for r in spark.read.parquet(sf_dir + "/patent_datas.parquet").select("publication_number").collect()}
+    resolved = {r["publication_number"]: r["outcome"] for r in pages.P.resolve_attempts(pages.P.with_outcome(pages.P.locate_pages(relabelled))).collect()}
+    expected = {k for k in keys if resolved.get(k) == "ok" and k not in stored}
+    assert set(rows) == expected and expected
+    ranged = spark.read.parquet(f"{store.root}/range_from=0/range_to=10/patent_datas".replace("file:", ""))
+    assert {r["source_db"] for r in ranged.where("batch_id > 0").collect()} == {"patent_data_US_0_10.db"}
+    assert all(rows[k] == min(r["pos"] for r in share if r["publication_number"] == k) for k in rows)
