@@ -109,7 +109,7 @@ def ingest_current(
     """Current ingest of the keyed seed list; returns the keys written with
     their kind (``patent`` or ``tombstone``). A page is not found when its
     document title holds ``not_found_marker`` (older runs used ``404``)."""
-    store.create()
+    store.ensure()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     pending = R.pending_lines(keyed, patents).select(KEY).distinct()
     located = _located(captures, pending, not_found_marker)
@@ -133,7 +133,7 @@ def ingest_legacy_range(
     year-sorted list, keys with any stored row skipped, found pages written
     to the range's own store; not-found keys get no tombstone."""
     ranged = PatentStore(store.spark, f"{store.root}/range_from={lo}/range_to={hi}", store.base)
-    ranged.create()
+    ranged.ensure()
     patents = ranged.table("patent_datas", exclude_batch=batch_id)
     share = R.skip_existing(S.slice_seeds(S.clean_us(us), lo, hi), patents)
     keys = share.groupBy(KEY).agg(F.min("pos").alias("pos"))
@@ -159,7 +159,7 @@ def ingest_nl(
 ) -> DataFrame:
     """Dutch ingest: cleaned NL keys without any stored row, found pages
     written with their citation placeholders; not-found keys are skipped."""
-    store.create()
+    store.ensure()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     keys = R.skip_existing(S.clean_nl(nl), patents).select(KEY, "original_number").distinct()
     located = _located(captures, keys.select(KEY).distinct(), not_found_marker)
@@ -187,7 +187,7 @@ def merge_new(
     Returns one row per key after the merge with its ``kind`` and whether
     it was already ``stored`` or is ``new``.
     """
-    store.create()
+    store.ensure()
     before = store.table("patent_datas", exclude_batch=batch_id)
     located = materialize(P.with_outcome(P.locate_pages(captures)), "located")
     resolved = P.resolve_attempts(located, max_attempts)

@@ -70,6 +70,13 @@ class PatentStore:
     def declared(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def ensure(self) -> None:
+        """Declare any of the four tables that is absent; touch nothing else."""
+        for name in STORE_LAYOUT:
+            if not self.declared(name):
+                empty = self.spark.createDataFrame([], table_schema(name))
+                empty.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id=0")
+
     def create(self) -> DataFrame:
         """Declare the four tables where absent; existing rows stay untouched.
 

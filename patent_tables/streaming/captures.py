@@ -135,7 +135,7 @@ def ingest_stream(
 
     Returns the keys the stream has stored, with their current kind.
     """
-    store.create()
+    store.ensure()
     patents = store.base_table("patent_datas")
     extracted_path = store.path("extracted")
     decisions_path = store.path("decisions")
