@@ -13,7 +13,7 @@ from ..operators import seeds as S
 from ..operators import store_views as V
 from ..operators.positions import with_ids
 from ..sources.tables import CITATION_TABLES, STORED_TABLES, read_table
-from .pages import located_captures
+from ..session import materialize
 
 # Address of the patent pages the outside fetcher loads.
 DEFAULT_BASE_URL = "https://patents.google.com"
@@ -99,8 +99,15 @@ def attach_pages(spark: SparkSession, folder: str) -> DataFrame:
     return R.attach_pages(pending, _t(spark, folder, "captures"))
 
 
+def _unstored_captures(spark, folder):
+    """Captures of keys without a found stored row: the only ones that can
+    give new rows, so the others are dropped before the parse."""
+    done = R.done_key_set(_t(spark, folder, "patent_datas"))
+    return _t(spark, folder, "captures").join(done, R.KEY, "left_anti")
+
+
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
-    resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_t(spark, folder, "captures"))))
+    resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_unstored_captures(spark, folder))))
     return R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
 
 
@@ -108,14 +115,14 @@ def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_rows(spark, folder):
-    located = located_captures(spark, folder)
+    located = materialize(P.with_outcome(P.locate_pages(_unstored_captures(spark, folder))), "located")
     resolved = P.resolve_attempts(located)
     new = R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
     return located, resolved, new
 
 
 def tombstone_rows(spark: SparkSession, folder: str) -> DataFrame:
-    resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_t(spark, folder, "captures"))))
+    resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_unstored_captures(spark, folder))))
     new = R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
     return C.tombstone_rows(new, C.original_numbers(_t(spark, folder, "keyed_numbers")))
 
