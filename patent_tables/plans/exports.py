@@ -78,11 +78,13 @@ def export_csv(spark: SparkSession, folder: str, compression: str | None = None)
 
 
 def export_tables(spark: SparkSession, folder: str, names=STORED_TABLES) -> DataFrame:
+    """Export the stored tables to CSV; a missing table is reported and skipped."""
     out = scratch_path(spark, "export")
     return X.export_tables(spark, _stored(spark, folder, names), out)
 
 
 def export_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records in each table's CSV export, header excluded."""
     out = scratch_path(spark, "export")
     tables = _stored(spark, folder)
     X.export_tables(spark, tables, out)
@@ -90,6 +92,7 @@ def export_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_and_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Table rows against export records per table: match, mismatch or missing."""
     out = scratch_path(spark, "export")
     tables = {n: df for n, df in _stored(spark, folder).items() if df is not None}
     X.export_tables(spark, tables, out)
@@ -116,6 +119,7 @@ def export_pending_ranges(spark: SparkSession, folder: str, out: str | None = No
 
 
 def split_seed_file(spark: SparkSession, folder: str, rows: int = 5000) -> DataFrame:
+    """Split the keyed seed list into 5,000-line CSV files; returns the manifest."""
     keyed = read_table(spark, folder, "keyed_numbers")
     return X.split_chunks(keyed, scratch_path(spark, "chunks"), rows)
 

@@ -225,22 +225,26 @@ def _store(spark: SparkSession, folder: str) -> PatentStore:
 
 
 def ingest_current_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current ingest into a new store over the folder's tables; keys written with their kind."""
     return ingest_current(
         read_table(spark, folder, "keyed_numbers"), read_table(spark, folder, "captures"), _store(spark, folder)
     )
 
 
 def ingest_legacy_us_range(spark: SparkSession, folder: str, lo: int = 130, hi: int = 140) -> DataFrame:
+    """Legacy US range ingest of positions [lo, hi); keys written with their position."""
     return ingest_legacy_range(
         read_table(spark, folder, "us_numbers"), read_table(spark, folder, "captures"), _store(spark, folder), lo, hi
     )
 
 
 def ingest_nl_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Dutch ingest; found keys written with their number."""
     return ingest_nl(
         read_table(spark, folder, "nl_numbers"), read_table(spark, folder, "captures"), _store(spark, folder)
     )
 
 
 def merge_new_patents(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert resolved pages into a store; every key with its kind and origin."""
     return merge_new(read_table(spark, folder, "captures"), _store(spark, folder))

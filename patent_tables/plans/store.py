@@ -31,22 +31,27 @@ def _tables(spark, folder, names):
 
 
 def clean_seeds_us(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy US seeds: first line per raw number, numeric keys, newest year first, positioned."""
     return S.clean_us(_t(spark, folder, "us_numbers"))
 
 
 def clean_seeds_us_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy US seeds cleaned the older way: raw number text kept as the key."""
     return S.clean_us_basic(_t(spark, folder, "us_numbers"))
 
 
 def clean_seeds_nl(spark: SparkSession, folder: str) -> DataFrame:
+    """Dutch seeds as NL publication keys, positioned in file order."""
     return S.clean_nl(_t(spark, folder, "nl_numbers"))
 
 
 def slice_seeds(spark: SparkSession, folder: str, lo: int = 130, hi: int = 140) -> DataFrame:
+    """Positions [lo, hi) of the cleaned US list: one worker's share."""
     return S.slice_seeds(clean_seeds_us(spark, folder), lo, hi)
 
 
 def check_seeds_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed lines with a missing, repeated or mismatching key."""
     return S.check_keyed(_t(spark, folder, "keyed_numbers"))
 
 
@@ -54,11 +59,13 @@ def check_seeds_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed lines still to fetch: keys without a found stored row."""
     keyed = _t(spark, folder, "keyed_numbers")
     return R.pending_lines(keyed, _t(spark, folder, "patent_datas")).select("line_no", R.KEY)
 
 
 def pending_seeds_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed lines still to fetch when any tombstone keeps a key pending."""
     keyed = _t(spark, folder, "keyed_numbers")
     return R.pending_lines(keyed, _t(spark, folder, "patent_datas"), strict=True).select(
         "line_no", R.KEY
@@ -66,6 +73,7 @@ def pending_seeds_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skip_existing_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned US seeds whose key has no stored row at all."""
     cleaned = clean_seeds_us(spark, folder)
     return R.skip_existing(cleaned, _t(spark, folder, "patent_datas")).select("pos", R.KEY)
 
@@ -73,28 +81,34 @@ def skip_existing_seeds(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_worklist(
     spark: SparkSession, folder: str, base: str = DEFAULT_BASE_URL, shards: int = 4
 ) -> DataFrame:
+    """Pages an outside fetcher loads next: pending lines with position, shard and address."""
     return R.worklist(_t(spark, folder, "keyed_numbers"), _t(spark, folder, "patent_datas"), base, shards)
 
 
 def frontier_counts(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
+    """All seed lines, pending lines, and pending lines per shard."""
     keyed = _t(spark, folder, "keyed_numbers")
     work = R.worklist(keyed, _t(spark, folder, "patent_datas"), DEFAULT_BASE_URL, shards)
     return R.frontier_counts(keyed, work, shards)
 
 
 def stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key with any stored row."""
     return R.stored_keys(_t(spark, folder, "patent_datas"))
 
 
 def done_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys stored as found, with their count of found rows."""
     return R.done_keys(_t(spark, folder, "patent_datas"))
 
 
 def not_found_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys with tombstones, their count, and whether they were found later."""
     return R.not_found_keys(_t(spark, folder, "patent_datas"))
 
 
 def attach_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pending seed line with each captured page of its key."""
     pending = R.pending_lines(_t(spark, folder, "keyed_numbers"), _t(spark, folder, "patent_datas"))
     return R.attach_pages(pending, _t(spark, folder, "captures"))
 
@@ -107,6 +121,7 @@ def _unstored_captures(spark, folder):
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved keys the store does not hold yet, as patent or tombstone."""
     resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_unstored_captures(spark, folder))))
     return R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
 
@@ -122,18 +137,21 @@ def _new_rows(spark, folder):
 
 
 def tombstone_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows recording new not-found keys."""
     resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(_unstored_captures(spark, folder))))
     new = R.new_rows_only(resolved, _t(spark, folder, "patent_datas"))
     return C.tombstone_rows(new, C.original_numbers(_t(spark, folder, "keyed_numbers")))
 
 
 def patent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ten-column text rows of newly found patents."""
     located, resolved, new = _new_rows(spark, folder)
     pages = P.chosen_pages(located, resolved, "ok")
     return C.patent_rows(pages, new, C.original_numbers(_t(spark, folder, "keyed_numbers")))
 
 
 def compat_citation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Text rows for the three citation tables of newly found patents."""
     located, resolved, new = _new_rows(spark, folder)
     wanted = new.where(F.col("kind") == F.lit("patent")).select(R.KEY)
     pages = P.chosen_pages(located, resolved, "ok").join(wanted, R.KEY, "left_semi")
@@ -154,46 +172,56 @@ def recovered_tombstones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_patents(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per stored key: found rows win over tombstones."""
     return V.current_patents(_t(spark, folder, "patent_datas"))
 
 
 def typed_patents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored patent rows with integer counts and a tombstone flag."""
     return V.typed_patents(_t(spark, folder, "patent_datas"))
 
 
 def typed_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored citation rows with a real date and a placeholder flag."""
     return V.typed_citations(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
 
 
 def citation_origin_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored citation rows whose origin disagrees with the marker in the number."""
     return V.citation_origin_check(
         _t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by")
     )
 
 
 def dedupe_stored_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation rows stored more than once, collapsed to one row each."""
     return V.dedupe_stored_citations(_tables(spark, folder, CITATION_TABLES))
 
 
 def orphan_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation rows whose key has no found patent row."""
     return V.orphan_citations(_t(spark, folder, "patent_datas"), _tables(spark, folder, CITATION_TABLES))
 
 
 def patents_missing_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Found patents with no rows at all in a citation table."""
     return V.patents_missing_citations(
         _t(spark, folder, "patent_datas"), _tables(spark, folder, CITATION_TABLES)
     )
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each stored table."""
     return V.table_counts(_tables(spark, folder, STORED_TABLES))
 
 
 def match_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored database and table with its latest export's status."""
     return V.match_exports(_tables(spark, folder, STORED_TABLES), _t(spark, folder, "export_log"))
 
 
 def export_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Gap-free export numbers of the backward-citation rows."""
     rows = _t(spark, folder, "patent_citations").select("id", R.KEY)
     return with_ids(rows, [R.KEY, "id"], start=start, name="export_id").select("id", "export_id")
 
@@ -202,18 +230,22 @@ def export_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
 
 
 def most_cited_patents(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+    """The most cited numbers by distinct citing patents, ranked."""
     return A.most_cited(_t(spark, folder, "patent_citations"), top)
 
 
 def citation_origin_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Backward citations per patent by origin, and the examiner share."""
     return A.origin_share(_t(spark, folder, "patent_citations"))
 
 
 def assignee_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Backward and forward citation rows per assignee."""
     return A.assignee_counts(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
 
 
 def citation_count_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced citation totals of found patents against their stored rows."""
     return A.count_consistency(
         _t(spark, folder, "patent_datas"),
         _t(spark, folder, "patent_citations"),
@@ -222,22 +254,27 @@ def citation_count_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_cited(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cited numbers per source database."""
     return A.approx_distinct_cited(_t(spark, folder, "patent_citations"))
 
 
 def approx_citations_per_patent_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of citations per patent."""
     return A.citations_per_patent_quantiles(_t(spark, folder, "patent_citations"))
 
 
 def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every patent in the backward-citation graph."""
     return A.pagerank(_t(spark, folder, "patent_citations"))
 
 
 def citation_date_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest valid citation date of each patent, per direction."""
     return A.citation_date_span(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
 
 
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected families of the citation graph, labelled by their smallest node."""
     edges = A.citation_graph_edges(_t(spark, folder, "patent_citations"), _t(spark, folder, "data_cited_by"))
     return A.connected_components(edges)
 

@@ -20,16 +20,19 @@ def _captures(folder: str) -> str:
 
 
 def stream_dedupe_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures read as a stream with repeated deliveries removed."""
     run = scratch_path(spark, "stream-dedupe")
     return S.dedupe_stream(spark, _captures(folder), f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome counts kept over the captures stream."""
     run = scratch_path(spark, "stream-summary")
     return S.summary_stream(spark, _captures(folder), f"{run}/out", f"{run}/checkpoint")
 
 
 def ingest_captures_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest; the keys the stream stored, with their kind."""
     run = scratch_path(spark, "stream-ingest")
     store = PatentStore(spark, f"{run}/store", base=folder)
     keyed = read_table(spark, folder, "keyed_numbers")
