@@ -231,6 +231,36 @@ def ingest_current_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def batch_report(store: PatentStore, batch_id: int) -> DataFrame:
+    """What one committed batch did: rows written per stored table,
+    captures quarantined, and captures and keys per outcome."""
+    spark = store.spark
+
+    def rows_of(name):
+        return (
+            spark.read.parquet(store.path(name))
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .agg(F.count(F.lit(1)).alias("value"))
+            .select(F.lit(name).alias("item"), F.lit("rows").alias("measure"), "value")
+        )
+
+    parts = [rows_of(n) for n in ("patent_datas", "patent_citations", "data_cited_by", "non_patent_citations", QUARANTINE)]
+    summary = spark.read.parquet(store.path(SUMMARY)).where(F.col("batch_id") == F.lit(batch_id))
+    parts.append(summary.select(F.col("outcome").alias("item"), F.lit("captures").alias("measure"), F.col("captures").alias("value")))
+    parts.append(summary.select(F.col("outcome").alias("item"), F.lit("keys").alias("measure"), F.col("keys").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ingest_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the current ingest into a new store and report what the batch did."""
+    store = _store(spark, folder)
+    ingest_current(read_table(spark, folder, "keyed_numbers"), read_table(spark, folder, "captures"), store)
+    return batch_report(store, 1)
+
+
 def ingest_legacy_us_range(spark: SparkSession, folder: str, lo: int = 130, hi: int = 140) -> DataFrame:
     """Legacy US range ingest of positions [lo, hi); keys written with their position."""
     return ingest_legacy_range(

@@ -257,3 +257,13 @@ def test_legacy_range_ingest_writes_range_store(spark, sf_dir):
     ranged = spark.read.parquet(f"{store.root}/range_from=0/range_to=10/patent_datas".replace("file:", ""))
     assert {r["source_db"] for r in ranged.where("batch_id > 0").collect()} == {"patent_data_US_0_10.db"}
     assert all(rows[k] == min(r["pos"] for r in share if r["publication_number"] == k) for k in rows)
+
+
+def test_batch_report_matches_written_rows(spark, sf_dir):
+    report = {(r["item"], r["measure"]): r["value"] for r in ingest.ingest_batch_report(spark, sf_dir).collect()}
+    written = ingest.ingest_current_batch(spark, sf_dir).count()
+    assert report[("patent_datas", "rows")] == written
+    summary = {r["outcome"]: r for r in pages.run_summary(spark, sf_dir).collect()}
+    rejected = sum(report.get((o, "captures"), 0) for o in ("fetch_error", "not_ready", "parse_error"))
+    assert report[("quarantine", "rows")] == rejected
+    assert set(o for o, m in report if m == "captures") <= set(summary)
