@@ -37,6 +37,8 @@ PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
 # Elements whose strings do not count as element text.
 HIDDEN_TEXT = frozenset({"script", "style", "template", "rt", "rp"})
 _ASCII_SPACES = " \t\n\r\x0c"
+_SPECIAL = VOID_ELEMENTS | PRESERVE_WHITESPACE | HIDDEN_TEXT
+_NO_ATTRS: dict = {}
 
 ABSTRACT_CLASS = "abstract style-scope patent-text"
 STATUS_CLASS = "legal-status style-scope application-timeline"
@@ -51,7 +53,7 @@ class _Element:
         self.name = name
         self.attrs = attrs
         cls = attrs.get("class")
-        self.classes = cls.split() if cls else []
+        self.classes = cls.split() if cls else ()
         self.order = order
         self.end = None
         self.tstart = tstart
@@ -84,27 +86,37 @@ class _PageTree(HTMLParser):
             self.texts.append(s)
 
     def _open(self, tag, attrs, close_void=True):
-        self._flush()
-        amap = {k: ("" if v is None else v) for k, v in attrs}
+        if self.data:
+            self._flush()
+        if attrs:
+            amap = dict(attrs)
+            if None in amap.values():
+                amap = {k: ("" if v is None else v) for k, v in amap.items()}
+        else:
+            amap = _NO_ATTRS
         el = _Element(tag, amap, len(self.elements), len(self.texts))
         self.elements.append(el)
         self.stack.append(el)
-        if tag in HIDDEN_TEXT:
-            self.hidden += 1
-        if tag in PRESERVE_WHITESPACE:
-            self.preserve += 1
-        if close_void and tag in VOID_ELEMENTS:
-            self._close_from(len(self.stack) - 1)
+        if tag in _SPECIAL:
+            if tag in HIDDEN_TEXT:
+                self.hidden += 1
+            if tag in PRESERVE_WHITESPACE:
+                self.preserve += 1
+            if close_void and tag in VOID_ELEMENTS:
+                self._close_from(len(self.stack) - 1)
 
     def _close_from(self, i: int) -> None:
-        while len(self.stack) > i:
-            el = self.stack.pop()
-            el.end = len(self.elements)
-            el.tend = len(self.texts)
-            if el.name in HIDDEN_TEXT:
-                self.hidden -= 1
-            if el.name in PRESERVE_WHITESPACE:
-                self.preserve -= 1
+        stack = self.stack
+        end, tend = len(self.elements), len(self.texts)
+        while len(stack) > i:
+            el = stack.pop()
+            el.end = end
+            el.tend = tend
+            if el.name in _SPECIAL:
+                if el.name in HIDDEN_TEXT:
+                    self.hidden -= 1
+                if el.name in PRESERVE_WHITESPACE:
+                    self.preserve -= 1
 
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs)
@@ -114,9 +126,11 @@ class _PageTree(HTMLParser):
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        self._flush()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].name == tag:
+        if self.data:
+            self._flush()
+        stack = self.stack
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i].name == tag:
                 self._close_from(i)
                 return
 
