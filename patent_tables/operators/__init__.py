@@ -1,0 +1 @@
+"""DataFrame operators: pages, seeds, positions, resume logic, store views, analyses."""

@@ -1,0 +1 @@
+"""Input readers, the batch-committed patent store and CSV export."""
