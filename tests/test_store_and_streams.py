@@ -267,3 +267,19 @@ def test_batch_report_matches_written_rows(spark, sf_dir):
     rejected = sum(report.get((o, "captures"), 0) for o in ("fetch_error", "not_ready", "parse_error"))
     assert report[("quarantine", "rows")] == rejected
     assert set(o for o, m in report if m == "captures") <= set(summary)
+
+
+def test_dutch_seed_csv_reader(spark):
+    from patent_tables.operators import seeds as SD
+    from patent_tables.sources.tables import read_seeds_nl
+
+    # Made-up Dutch seed file: separator inside quotes, NL prefix, letter O, exponent.
+    folder = tempfile.mkdtemp(prefix="seeds-")
+    with open(f"{folder}/nl.csv", "w") as f:
+        f.write('appln_id;appln_nr_original;applicant\n1;2000001;"Lid; Hinge BV"\n2;NL2000002;x\n3;2OOO003;x\n'
+                "4;1e6;x\n5;2000001;x\n6; 2000005.0 ;x\n")
+    nl = read_seeds_nl(spark, f"{folder}/nl.csv")
+    rows = {r["line_no"]: r["applicant"] for r in nl.collect()}
+    assert rows[2] == "Lid; Hinge BV" and sorted(rows) == [2, 3, 4, 5, 6, 7]
+    keys = [r["publication_number"] for r in SD.clean_nl(nl).orderBy("pos").collect()]
+    assert keys == ["NL2000001", "NL1000000", "NL2000005"]
