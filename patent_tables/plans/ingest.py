@@ -189,7 +189,9 @@ def merge_new(
     """
     store.ensure()
     before = store.table("patent_datas", exclude_batch=batch_id)
-    located = materialize(P.with_outcome(P.locate_pages(captures)), "located")
+    # Keys with a found row stay as stored, so their pages are not parsed.
+    unstored = captures.join(R.done_key_set(before), KEY, "left_anti")
+    located = materialize(P.with_outcome(P.locate_pages(unstored)), "located")
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(R.new_rows_only(resolved, before), "new-keys")
     originals = before.groupBy(KEY).agg(F.min(F.struct("id", "original_number")).alias("_o")).select(
