@@ -3,8 +3,9 @@
 ``locate_pages`` is the single Python step (Arrow batches, one row per
 capture, no shuffle). Everything after it is column expressions, one
 aggregate per key for attempt resolution, and an equi-join on the chosen
-delivery (capture id and row id) to pick the chosen page of each key; no key's captures are ever gathered into
-one task, so a key fetched very many times costs no more than others.
+delivery (capture id and row id) to pick the chosen page of each key. No
+key's captures are ever gathered into one task, so a key fetched very many
+times costs no more than others.
 """
 
 from __future__ import annotations
