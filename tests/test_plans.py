@@ -55,3 +55,16 @@ def test_generic_pages_are_all_rejected(spark):
     counts = dict(outcomes.groupBy("outcome").count().collect())
     assert sum(counts.values()) == raw.count()
     assert "ok" not in counts
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf_dir):
+    jobs = [store.fetch_worklist, store.clean_seeds_us, store.export_ids, pages.resolve_attempts]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = [sorted(tuple(r) for r in job(spark, sf_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["1"] == results["7"]
