@@ -134,11 +134,13 @@ def citations_per_patent_quantiles(
     real = F.col("patent_citation").isNull() | (F.col("patent_citation") != F.lit(PLACEHOLDER))
     per_key = citations.groupBy(KEY).agg(F.count(F.when(real, F.lit(1))).alias("c"))
     est = per_key.agg(F.percentile_approx("c", list(qs), accuracy).alias("v"))
-    return est.select(
-        F.explode(
-            F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("v"))
-        ).alias("z")
-    ).select(F.col("z.q").alias("q"), F.col("z.v").cast("double").alias("citations"))
+    rows = F.array(
+        *[
+            F.struct(F.lit(float(q)).alias("q"), F.get(F.col("v"), i).cast("double").alias("citations"))
+            for i, q in enumerate(qs)
+        ]
+    )
+    return est.select(F.explode(rows).alias("z")).select("z.q", "z.citations")
 
 
 def pagerank(

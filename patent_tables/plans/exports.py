@@ -55,7 +55,7 @@ def partition_store_by_range(spark: SparkSession, folder: str) -> DataFrame:
             .partitionBy("range_from", "range_to")
             .parquet(f"{out}/{name}")
         )
-        back = spark.read.parquet(f"{out}/{name}")
+        back = spark.read.schema(ranged.schema).parquet(f"{out}/{name}")
         parts.append(
             back.groupBy("range_from", "range_to")
             .agg(F.count(F.lit(1)).alias("rows"))

@@ -92,7 +92,7 @@ def append_new_rows(
 
 
 def _written_keys(store: PatentStore, batch_id: int) -> DataFrame:
-    rows = store.spark.read.parquet(store.path("patent_datas")).where(F.col("batch_id") == F.lit(batch_id))
+    rows = store.read_written("patent_datas").where(F.col("batch_id") == F.lit(batch_id))
     kind = F.when(F.col("status") == F.lit(R.NOT_FOUND_STATUS), F.lit("tombstone")).otherwise(F.lit("patent"))
     return rows.select(KEY, kind.alias("kind"))
 
@@ -240,14 +240,14 @@ def batch_report(store: PatentStore, batch_id: int) -> DataFrame:
 
     def rows_of(name):
         return (
-            spark.read.parquet(store.path(name))
+            store.read_written(name)
             .where(F.col("batch_id") == F.lit(batch_id))
             .agg(F.count(F.lit(1)).alias("value"))
             .select(F.lit(name).alias("item"), F.lit("rows").alias("measure"), "value")
         )
 
     parts = [rows_of(n) for n in ("patent_datas", "patent_citations", "data_cited_by", "non_patent_citations", QUARANTINE)]
-    summary = spark.read.parquet(store.path(SUMMARY)).where(F.col("batch_id") == F.lit(batch_id))
+    summary = store.read_written(SUMMARY).where(F.col("batch_id") == F.lit(batch_id))
     parts.append(summary.select(F.col("outcome").alias("item"), F.lit("captures").alias("measure"), F.col("captures").alias("value")))
     parts.append(summary.select(F.col("outcome").alias("item"), F.lit("keys").alias("measure"), F.col("keys").alias("value")))
     out = parts[0]

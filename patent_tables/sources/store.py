@@ -26,6 +26,25 @@ from ..operators.store_views import STORE_LAYOUT
 QUARANTINE = "quarantine"
 SUMMARY = "run_summary"
 
+# Tables the store writes besides the four stored tables.
+WRITTEN_SCHEMAS = {
+    QUARANTINE: T.StructType(
+        [
+            T.StructField("capture_id", T.LongType()),
+            T.StructField("publication_number", T.StringType()),
+            T.StructField("attempt", T.IntegerType()),
+            T.StructField("outcome", T.StringType()),
+        ]
+    ),
+    SUMMARY: T.StructType(
+        [
+            T.StructField("outcome", T.StringType()),
+            T.StructField("captures", T.LongType()),
+            T.StructField("keys", T.LongType()),
+        ]
+    ),
+}
+
 
 def table_schema(name: str) -> T.StructType:
     """Declared columns of a stored table: ``id`` BIGINT, the rest text, plus
@@ -127,6 +146,15 @@ class PatentStore:
         live_tombs = rows.where(is_404).join(found, "publication_number", "left_anti")
         return rows.where(~is_404).unionByName(live_tombs)
 
+    def read_written(self, name: str) -> DataFrame:
+        """A table of this store with its batch column, read with its known
+        schema, so a table whose batches wrote no rows reads as empty."""
+        schema = WRITTEN_SCHEMAS.get(name) or table_schema(name)
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+        if not self._exists(self.path(name)):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path(name))
+
     def base_table(self, name: str) -> DataFrame:
         """Rows of the base store only (empty without one)."""
         cols = [f.name for f in table_schema(name).fields]

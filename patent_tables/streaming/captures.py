@@ -40,6 +40,9 @@ CAPTURE_SCHEMA = T.StructType(
 )
 
 
+DECISION_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("kind", T.StringType())])
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,6 +88,15 @@ def dedupe_stream(
     return spark.read.schema(CAPTURE_SCHEMA).parquet(out)
 
 
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by ``_overwrite_batch``, read with their known schema so a
+    folder whose micro-batches wrote no rows reads as empty."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -101,6 +113,14 @@ def summary_stream(
     """Running outcome counts; returns captures and keys per outcome."""
     outcomes_path = f"{out}/outcomes"
 
+    schema = T.StructType(
+        [
+            T.StructField("capture_id", T.LongType()),
+            T.StructField(KEY, T.StringType()),
+            T.StructField("outcome", T.StringType()),
+        ]
+    )
+
     def each(batch: DataFrame, batch_id: int) -> None:
         outcomes = P.classify_captures(P.locate_pages(batch)).select(
             "capture_id", KEY, "outcome"
@@ -109,9 +129,7 @@ def summary_stream(
 
     deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])
     _run(deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
-    if not _is_dir(spark, outcomes_path):
-        return spark.createDataFrame([], "outcome STRING, captures BIGINT, keys BIGINT")
-    return summarize_outcomes(spark.read.parquet(outcomes_path))
+    return summarize_outcomes(_read_batches(spark, outcomes_path, schema))
 
 
 def ingest_stream(
@@ -147,15 +165,16 @@ def ingest_stream(
         # Only captures of pending keys are parsed; the filter must come first.
         located = P.with_outcome(P.locate_pages(batch.join(pending, KEY, "left_semi")))
         _overwrite_batch(located, extracted_path, batch_id)
-        everything = spark.read.parquet(extracted_path).where(F.col("batch_id") <= F.lit(batch_id))
-        this_batch = spark.read.parquet(extracted_path).where(F.col("batch_id") == F.lit(batch_id))
+        extracted = _read_batches(spark, extracted_path, located.schema)
+        everything = extracted.where(F.col("batch_id") <= F.lit(batch_id))
+        this_batch = extracted.where(F.col("batch_id") == F.lit(batch_id))
         touched = this_batch.select(KEY).distinct()
         mine = everything.join(touched, KEY, "left_semi")
         resolved = P.resolve_attempts(mine, max_attempts)
         wanted = R.new_rows_only(resolved, patents)
         if _is_dir(spark, decisions_path):
             prior = (
-                spark.read.parquet(decisions_path)
+                _read_batches(spark, decisions_path, DECISION_SCHEMA)
                 .where(F.col("batch_id") < F.lit(batch_id))
                 .join(touched, KEY, "left_semi")
                 .groupBy(KEY)
@@ -174,7 +193,11 @@ def ingest_stream(
         )
         decisions = plan.select(KEY, change.alias("kind")).where(F.col("kind").isNotNull())
         _overwrite_batch(decisions, decisions_path, batch_id)
-        written = spark.read.parquet(decisions_path).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        written = (
+            _read_batches(spark, decisions_path, DECISION_SCHEMA)
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .drop("batch_id")
+        )
         new = written.where(F.col("kind").isin("patent", "tombstone"))
         originals = C.original_numbers(keyed)
         found = new.where(F.col("kind") == F.lit("patent")).select(KEY)
@@ -200,7 +223,7 @@ def stream_keys(spark: SparkSession, decisions_path: str) -> DataFrame:
     if not _is_dir(spark, decisions_path):
         return spark.createDataFrame([], f"{KEY} STRING, kind STRING")
     latest = (
-        spark.read.parquet(decisions_path)
+        _read_batches(spark, decisions_path, DECISION_SCHEMA)
         .groupBy(KEY)
         .agg(F.max(F.struct("batch_id", "kind")).alias("_d"))
         .select(KEY, F.col("_d.kind").alias("kind"))

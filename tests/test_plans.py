@@ -68,3 +68,29 @@ def test_results_do_not_depend_on_partition_count(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results["1"] == results["7"]
+
+
+def test_jobs_run_on_empty_tables(spark, sf_dir, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from patent_tables.plans import exports, ingest, streams
+
+    for name in os.listdir(sf_dir):
+        if name.endswith(".parquet"):
+            pq.write_table(pq.read_table(f"{sf_dir}/{name}").slice(0, 0), str(tmp_path / name))
+    empty = str(tmp_path)
+    assert ingest.ingest_current_batch(spark, empty).count() == 0
+    assert streams.ingest_captures_stream(spark, empty).count() == 0
+    assert streams.stream_run_summary(spark, empty).count() == 0
+    assert exports.partition_store_by_range(spark, empty).count() == 0
+    quantiles = store.approx_citations_per_patent_quantiles(spark, empty).collect()
+    assert sorted(r["q"] for r in quantiles) == [0.5, 0.9, 0.99]
+    assert all(r["citations"] is None for r in quantiles)
+    counts = store.frontier_counts(spark, empty).collect()
+    assert len(counts) == 5 and all(r["pending"] == 0 and r["all_lines"] == 0 for r in counts)
+    report = {(r["item"], r["measure"]): r["value"] for r in ingest.ingest_batch_report(spark, empty).collect()}
+    assert report[("patent_datas", "rows")] == 0
+    states = {r["state"] for r in exports.export_and_reconcile(spark, empty).collect()}
+    assert states == {"match"}
