@@ -114,7 +114,8 @@ class PatentStore:
     def committed(self) -> DataFrame:
         if not self._exists(self.path("_commits")):
             return self.spark.createDataFrame([], "batch_id INT")
-        return self.spark.read.parquet(self.path("_commits")).select("batch_id").distinct()
+        schema = "committed_at TIMESTAMP, batch_id INT"
+        return self.spark.read.schema(schema).parquet(self.path("_commits")).select("batch_id").distinct()
 
     def table(self, name: str, exclude_batch: int | None = None) -> DataFrame:
         """Rows of a table: the base store's plus every committed batch's."""
@@ -171,12 +172,20 @@ class PatentStore:
         """
         if not hasattr(self, "_base_max"):
             self._base_max = {}
-        for name in names:
-            if name not in self._base_max:
-                self._base_max[name] = self.base_table(name).agg(F.max("id")).first()[0] or 0
+        missing = [n for n in names if n not in self._base_max]
+        if missing:
+            # One job for all tables: the largest id of each base table.
+            tops = None
+            for n in missing:
+                part = self.base_table(n).agg(F.max("id").alias("m")).select(F.lit(n).alias("t"), "m")
+                tops = part if tops is None else tops.unionByName(part)
+            for row in tops.collect():
+                self._base_max[row["t"]] = row["m"] or 0
         top = {name: self._base_max[name] for name in names}
         if self._exists(self.path("_ids")):
-            ids = self.spark.read.parquet(self.path("_ids")).join(self.committed(), "batch_id", "left_semi")
+            schema = "max_id BIGINT, batch_id INT, table_name STRING"
+            ids = self.spark.read.schema(schema).parquet(self.path("_ids"))
+            ids = ids.join(self.committed(), "batch_id", "left_semi")
             if exclude_batch is not None:
                 ids = ids.where(F.col("batch_id") != F.lit(exclude_batch))
             for row in ids.groupBy("table_name").agg(F.max("max_id").alias("m")).collect():
