@@ -94,3 +94,19 @@ def test_jobs_run_on_empty_tables(spark, sf_dir, tmp_path):
     assert report[("patent_datas", "rows")] == 0
     states = {r["state"] for r in exports.export_and_reconcile(spark, empty).collect()}
     assert states == {"match"}
+
+
+def test_command_line(spark, sf_dir, tmp_path, capsys):
+    from patent_tables.__main__ import main
+
+    main(["summary", "--tables", sf_dir])
+    assert "outcome" in capsys.readouterr().out
+    out = str(tmp_path / "work")
+    main(["worklist", "--tables", sf_dir, "--out", out, "--shards", "3"])
+    work = spark.read.parquet(out)
+    assert sorted(r["shard"] for r in work.select("shard").distinct().collect()) == [0, 1, 2]
+    assert work.count() == store.pending_seeds(spark, sf_dir).count()
+    main(["ingest", "--tables", sf_dir, "--store", str(tmp_path / "store")])
+    assert "patent" in capsys.readouterr().out
+    main(["export", "--tables", sf_dir, "--out", str(tmp_path / "csv")])
+    assert "match" in capsys.readouterr().out
