@@ -41,8 +41,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only where neither is set (a local run) a fresh temporary folder is
-    created and registered as the checkpoint folder.
+    Only where neither is set and the master is local, a fresh temporary
+    folder is created and registered as the checkpoint folder; a cluster
+    without one is an error, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -50,6 +51,10 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on storage every executor can reach"
+            )
         configured = tempfile.mkdtemp(prefix="patent-tables-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
