@@ -92,6 +92,23 @@ def frontier_counts(spark: SparkSession, folder: str, shards: int = 4) -> DataFr
     return R.frontier_counts(keyed, work, shards)
 
 
+def shard_progress(spark: SparkSession, folder: str, shards: int = 4) -> DataFrame:
+    """Per shard of the fetch work list: its lines, how many have captures,
+    and how their keys resolve, to see which outside fetcher lags."""
+    work = fetch_worklist(spark, folder, DEFAULT_BASE_URL, shards).select("line_no", R.KEY, "shard")
+    caps = _t(spark, folder, "captures").join(work.select(R.KEY).distinct(), R.KEY, "left_semi")
+    resolved = P.resolve_attempts(P.with_outcome(P.locate_pages(caps))).select(R.KEY, "outcome")
+    joined = work.join(resolved, R.KEY, "left")
+    outcome = F.col("outcome")
+    return joined.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(outcome).alias("captured"),
+        F.count(F.when(outcome == F.lit("ok"), F.lit(1))).alias("found"),
+        F.count(F.when(outcome == F.lit("not_found"), F.lit(1))).alias("not_found"),
+        F.count(F.when(outcome.isNull() | (outcome == F.lit("pending")), F.lit(1))).alias("pending"),
+    )
+
+
 def stored_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every key with any stored row."""
     return R.stored_keys(_t(spark, folder, "patent_datas"))

@@ -110,3 +110,15 @@ def test_command_line(spark, sf_dir, tmp_path, capsys):
     assert "patent" in capsys.readouterr().out
     main(["export", "--tables", sf_dir, "--out", str(tmp_path / "csv")])
     assert "match" in capsys.readouterr().out
+
+
+def test_shard_progress_adds_up(spark, sf_dir):
+    rows = store.shard_progress(spark, sf_dir).collect()
+    work = store.fetch_worklist(spark, sf_dir)
+    assert sum(r["lines"] for r in rows) == work.count()
+    for r in rows:
+        assert r["found"] + r["not_found"] + r["pending"] == r["lines"]
+        assert r["captured"] <= r["lines"]
+    resolved = {r["publication_number"]: r["outcome"] for r in pages.resolve_attempts(spark, sf_dir).collect()}
+    found = sum(1 for w in work.collect() if resolved.get(w["publication_number"]) == "ok")
+    assert sum(r["found"] for r in rows) == found
