@@ -122,3 +122,10 @@ def test_shard_progress_adds_up(spark, sf_dir):
     resolved = {r["publication_number"]: r["outcome"] for r in pages.resolve_attempts(spark, sf_dir).collect()}
     found = sum(1 for w in work.collect() if resolved.get(w["publication_number"]) == "ok")
     assert sum(r["found"] for r in rows) == found
+
+
+def test_title_job_reads_no_description_text(spark, sf_dir):
+    plan = _plan(pages.patent_titles(spark, sf_dir))
+    assert "us_description" not in plan and "backward_rows" not in plan
+    plan = _plan(pages.backward_citations(spark, sf_dir))
+    assert "us_description" not in plan and "h1_title" not in plan
