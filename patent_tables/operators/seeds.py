@@ -127,23 +127,22 @@ def check_keyed(keyed: DataFrame) -> DataFrame:
     """Lines with a missing key, a key repeated from an earlier line, or a
     key that differs from ``'US' + patent_num``; one row per line and problem."""
     key = F.col("publication_number")
-    missing = key.isNull() | (py_strip(key) == F.lit(""))
     firsts = (
         keyed.where(key.isNotNull())
         .groupBy("publication_number")
         .agg(F.min("line_no").alias("line_no"))
-        .select("line_no")
+        .select("line_no", F.lit(True).alias("_first"))
     )
     # Joined on the unique line number, so a much-repeated key does not skew it.
-    repeated = (
-        keyed.where(key.isNotNull())
-        .join(firsts, "line_no", "left_anti")
-        .select("line_no", F.lit("repeated").alias("problem"), "publication_number")
-    )
-    expected = F.concat(F.lit("US"), F.col("patent_num"))
-    mismatch = (
-        keyed.where(~missing & F.coalesce(key != expected, F.lit(True)))
-        .select("line_no", F.lit("mismatch").alias("problem"), "publication_number")
+    flagged = keyed.join(firsts, "line_no", "left")
+    missing = key.isNull() | (py_strip(key) == F.lit(""))
+    repeated = key.isNotNull() & F.col("_first").isNull()
+    mismatch = ~missing & F.coalesce(key != F.concat(F.lit("US"), F.col("patent_num")), F.lit(True))
+    problems = F.array_compact(
+        F.array(
+            F.when(missing, F.lit("missing")),
+            F.when(repeated, F.lit("repeated")),
+            F.when(mismatch, F.lit("mismatch")),
+        )
     )
-    miss = keyed.where(missing).select("line_no", F.lit("missing").alias("problem"), "publication_number")
-    return miss.unionByName(repeated).unionByName(mismatch)
+    return flagged.select("line_no", F.explode(problems).alias("problem"), "publication_number")
