@@ -53,7 +53,7 @@ def _windows(words: Words, window: int, buckets: int) -> tuple[np.ndarray, np.nd
 def _send(batches, window: int, buckets: int):
     """The hashes of each chunk by bucket, and what is needed to read the answers."""
     part = TaskContext.get().partitionId()
-    for n, batch in enumerate(bounded_batches(batches, max_bytes=24 << 20)):
+    for n, batch in enumerate(bounded_batches(batches, max_bytes=12 << 20)):
         chunk = (part << 32) + n
         _, rows, hashes, bucket = _windows(split_words(batch.column(2)), window, buckets)
         if not len(hashes):
@@ -126,7 +126,7 @@ def _collect(batches, buckets: int):
 def repeated_windows(rows: DataFrame, window: int, buckets: int) -> DataFrame:
     """``id, mark, windows``: a bitmap of windows for each text that shares some."""
     packed = rows.select("id", "mark", "text").mapInArrow(lambda it: _send(it, window, buckets), _SCHEMA)
-    answered = packed.repartition(buckets, "place").mapInArrow(_answer, _SCHEMA)
+    answered = packed.repartitionById(buckets, F.col("place")).mapInArrow(_answer, _SCHEMA)
     return (
         answered.repartition(buckets, "chunk")
         .sortWithinPartitions("chunk", F.col("kind").desc())
