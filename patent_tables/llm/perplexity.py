@@ -236,7 +236,8 @@ def judge_quality(
     theirs. One row per input row; null texts have no words and fail.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    model = sorted_levels(kneser_ney(count_grams(rows, order), order, max_entries), order)
+    counts = materialize(count_grams(rows, order), "longest-grams")
+    model = sorted_levels(kneser_ney(counts, order, max_entries), order)
     measured = materialize(measure(rows, model, order), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
