@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     i = sub.add_parser("ingest", help="append newly found patents to a store")
     i.add_argument("--tables", required=True)
     i.add_argument("--store", required=True)
-    i.add_argument("--batch", type=int, default=1)
+    i.add_argument("--batch", type=int, help="replace this earlier batch instead of adding one")
     e = sub.add_parser("export", help="export the stored tables to CSV and reconcile counts")
     e.add_argument("--tables", required=True)
     e.add_argument("--out", required=True)

@@ -55,7 +55,7 @@ def paren_count(c: Column | str) -> Column:
     """
     inner = F.split_part(F.split_part(_col(c), F.lit("("), F.lit(2)), F.lit(")"), F.lit(1))
     inner = py_strip(inner)
-    return F.when(inner.rlike(r"^[+-]?[0-9]+$"), inner.try_cast("int"))
+    return F.when(inner.rlike(r"^[+-]?[0-9]+\z"), inner.try_cast("int"))
 
 
 def citation_number(c: Column | str) -> Column:
@@ -100,7 +100,7 @@ def cited_number(c: Column | str) -> Column:
 def digits_int(c: Column | str) -> Column:
     """Integer value of a text made only of ASCII digits, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def is_placeholder_row(

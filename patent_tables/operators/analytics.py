@@ -7,6 +7,8 @@ number with its origin marker and all white space removed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +149,6 @@ def pagerank(
     citations: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-5,
-    max_iter: int = 200,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of the citation graph (edges citing -> cited, distinct, no
@@ -157,7 +158,8 @@ def pagerank(
     aggregate by target, so a much-cited node is combined map-side. Ranks are
     written to the work folder every few iterations to cut the lineage. The
     loop stops when no rank moves by more than ``tol`` of its value, which
-    leaves each rank well within 1% of the fixed point.
+    leaves each rank well within 1% of the fixed point. Each round shrinks the
+    changes by ``damping`` at least, so it always gets there.
     """
     edges_all = cited_edges(citations).select(F.col(KEY).alias("src"), F.col("cited").alias("dst"))
     nodes = (
@@ -185,7 +187,7 @@ def pagerank(
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("r"))
     dangling = stats[1] / n
     cached = None
-    for i in range(max_iter):
+    for i in count():
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src")
             .groupBy("dst")
@@ -216,7 +218,7 @@ def pagerank(
     return ranks.select("node", F.col("r").alias("pagerank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node of each node's connected component (edges undirected).
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -224,15 +226,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     O(log^2 n) rounds; each step is one aggregate and one join, and each
     round is written to the work folder. ``edges`` has columns ``a``, ``b``.
     """
-    nodes = (
-        edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    )
-    cur = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-        .distinct(),
-        "components",
+    given = materialize(
+        edges.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct(), "component-edges"
     )
+    nodes = given.select(F.col("u").alias("node")).unionByName(given.select(F.col("v").alias("node"))).distinct()
+    cur = given.where("u != v")
 
     def large_star(e):
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -268,7 +266,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         )
 
     seen = fingerprint(cur)
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(normal(small_star(normal(large_star(cur)))), "components")
         now = fingerprint(nxt)
         # Fingerprints decide cheaply; an exact comparison confirms the end.

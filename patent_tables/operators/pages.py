@@ -49,17 +49,15 @@ def dedupe_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def locate_pages(captures: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def locate_pages(captures: DataFrame) -> DataFrame:
     """Raw located fields of every capture row (copies included), html dropped.
 
     ``row_id`` tells apart repeated deliveries of one capture, so that a
     chosen page can be joined back exactly once without deduplicating the
     text-heavy rows; it is stable once the located rows are written.
 
-    The parse runs where the captures are read. Only when the input has
-    fewer splits than ``min_partitions`` (default: the cluster's default
-    parallelism), as a small table stored in one row group does, are the
-    rows spread out first; a large input is never reshuffled for it.
+    The pages are rebalanced before the parse, because it takes far longer
+    than moving them and a table may be stored in a few large row groups.
     """
     src = captures.select(
         "capture_id",
@@ -71,12 +69,8 @@ def locate_pages(captures: DataFrame, min_partitions: int | None = None) -> Data
         F.monotonically_increasing_id().alias("row_id"),
         "html",
     )
-    spark = captures.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < want:
-        src = src.repartition(want)
     body = functools.partial(page_locator.locate_batches, passthrough=_PASSTHROUGH)
-    return src.mapInArrow(body, f"{_PASSTHROUGH_DDL}, {page_locator.RAW_DDL}")
+    return src.hint("rebalance").mapInArrow(body, f"{_PASSTHROUGH_DDL}, {page_locator.RAW_DDL}")
 
 
 def country(key: Column | str = "publication_number") -> Column:

@@ -66,6 +66,27 @@ def with_position(
     )
 
 
+def number_in_place(df: DataFrame, group: str, name: str) -> DataFrame:
+    """Add ``name``: each row's number within its ``group``, from 0 without gaps.
+
+    Rows keep their place, so wide rows are never shuffled or sorted. In every
+    partition the rows of one group must follow each other, as they do in a
+    union of one part per group.
+    """
+    fixed = materialize(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
+    fixed = fixed.withColumn("_part", F.shiftright("_mid", _LOW_BITS))
+    sizes = fixed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        group, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset")
+    )
+    return (
+        fixed.join(F.broadcast(offsets), [group, "_part"])
+        .withColumn(name, F.col("_mid") + F.col("_offset"))
+        .drop("_mid", "_part", "_offset")
+    )
+
+
 def assign_shards(df: DataFrame, n: int = 4, pos: str = "pos", name: str = "shard") -> DataFrame:
     """Label each positioned row with the worker shard ``pos mod n``."""
     if n < 1:

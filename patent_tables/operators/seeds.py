@@ -20,7 +20,7 @@ NA_TOKENS = (
     "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A", "#NA",
 )
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c):
@@ -49,7 +49,11 @@ def parse_number(c: Column | str) -> Column:
     """Decimal text (sign, fraction, exponent; edge white space ignored)
     truncated toward zero to a whole number; NULL if it does not parse."""
     s = py_strip(_col(c))
-    return F.when(s.rlike(_DECIMAL), s.try_cast("decimal(38,18)").try_cast("bigint"))
+    exact = s.try_cast("decimal(38,18)").try_cast("bigint").cast("decimal(38,0)")
+    # Larger numbers leave fewer places for a fraction.
+    large = s.try_cast("decimal(38,4)")
+    whole = F.when(large < 0, F.ceil(large)).otherwise(F.floor(large)).cast("decimal(38,0)")
+    return F.when(s.rlike(_DECIMAL), F.coalesce(exact, whole))
 
 
 def coerce_numeric_keys(df: DataFrame, key: str, name: str = "number") -> DataFrame:

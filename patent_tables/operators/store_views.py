@@ -75,7 +75,7 @@ def iso_date(c) -> F.Column:
     """The date of a ``YYYY-MM-DD`` text that names a real calendar day."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(
-        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd")
+        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(col, "yyyy-MM-dd")
     )
 
 
@@ -143,7 +143,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def range_bounds(source_db: str = "source_db") -> tuple[F.Column, F.Column]:
     """``lo`` and ``hi`` of a legacy range database name, NULL for others."""
-    pattern = r"^patent_data_US_([0-9]+)_([0-9]+)\.db$"
+    pattern = r"^patent_data_US_([0-9]+)_([0-9]+)\.db\z"
     col = F.col(source_db)
     ok = col.rlike(pattern)
     lo = F.when(ok, F.regexp_extract(col, pattern, 1).try_cast("bigint"))

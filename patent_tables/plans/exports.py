@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,10 @@ def _stored(spark: SparkSession, folder: str, names=STORED_TABLES) -> dict[str,
     out = {}
     for n in names:
         path = f"{folder.rstrip('/')}/{n}.parquet"
-        out[n] = spark.read.parquet(path) if _exists(spark, path) else None
+        try:
+            out[n] = spark.read.parquet(path) if _exists(spark, path) else None
+        except AnalysisException:  # there, but no table
+            out[n] = None
     return out
 
 
@@ -50,7 +54,7 @@ def partition_store_by_range(spark: SparkSession, folder: str) -> DataFrame:
             F.col("range_from").isNotNull()
         )
         (
-            ranged.repartition("range_from", "range_to")
+            ranged.hint("rebalance", "range_from", "range_to")  # a large range may take several tasks
             .write.mode("overwrite")
             .partitionBy("range_from", "range_to")
             .parquet(f"{out}/{name}")

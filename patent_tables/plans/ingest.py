@@ -10,8 +10,8 @@ All three ingests share one shape:
    the patent row and the three citation tables are derived;
 6. every table written as batch ``batch_id`` and then committed together.
 
-A replay of the same batch overwrites its own rows, and a later batch finds
-the keys of earlier ones already stored, so re-running adds nothing.
+Each run adds a new batch and finds the keys of earlier ones already stored, so
+re-running adds nothing. Only a run that names an earlier batch replaces it.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from .pages import rejected, summarize_outcomes
 KEY = R.KEY
 CURRENT_DB = "patent_data.db"
 NL_DB = "patent_data_NL.db"
-CITATION_ORDER = [KEY, "ordinal"]
 
 
 def range_db(lo: int, hi: int) -> str:
@@ -70,7 +69,7 @@ def _write_batch(
     if tombstones:
         patent_rows = patent_rows.unionByName(C.tombstone_rows(new, originals))
     append_new_rows(store, batch_id, source_db, patent_rows, P.compat_citation_rows(pages))
-    outcomes = P.classify_captures(located)
+    outcomes = located.select("capture_id", KEY, "attempt", "fetched_at", "country", "outcome").dropDuplicates(["capture_id"])
     store.write_batch(QUARANTINE, rejected(outcomes), batch_id)
     store.write_batch(SUMMARY, summarize_outcomes(outcomes), batch_id)
     store.commit(batch_id)
@@ -81,14 +80,12 @@ def append_new_rows(
 ) -> None:
     """Append patent rows and the three citation tables' rows as one batch."""
     tables = {"patent_datas": patent_rows}
-    orders = {"patent_datas": [KEY]}
     for table in ("patent_citations", "data_cited_by", "non_patent_citations"):
         rows = citations.where(F.col("table_name") == F.lit(table)).drop("table_name")
         if table == "non_patent_citations":
             rows = rows.drop("cited_by")
         tables[table] = rows
-        orders[table] = CITATION_ORDER
-    store.append_batch(tables, batch_id, source_db, orders)
+    store.append_batch(tables, batch_id, source_db)
 
 
 def _written_keys(store: PatentStore, batch_id: int) -> DataFrame:
@@ -101,7 +98,7 @@ def ingest_current(
     keyed: DataFrame,
     captures: DataFrame,
     store: PatentStore,
-    batch_id: int = 1,
+    batch_id: int | None = None,
     source_db: str = CURRENT_DB,
     max_attempts: int = 3,
     not_found_marker: str = P.NOT_FOUND_MARKER,
@@ -110,6 +107,7 @@ def ingest_current(
     their kind (``patent`` or ``tombstone``). A page is not found when its
     document title holds ``not_found_marker`` (older runs used ``404``)."""
     store.ensure()
+    batch_id = batch_id or store.next_batch()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     pending = R.pending_lines(keyed, patents).select(KEY).distinct()
     located = _located(captures, pending, not_found_marker)
@@ -125,7 +123,7 @@ def ingest_legacy_range(
     store: PatentStore,
     lo: int = 130,
     hi: int = 140,
-    batch_id: int = 1,
+    batch_id: int | None = None,
     max_attempts: int = 3,
     not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
@@ -134,6 +132,7 @@ def ingest_legacy_range(
     to the range's own store; not-found keys get no tombstone."""
     ranged = PatentStore(store.spark, f"{store.root}/range_from={lo}/range_to={hi}", store.base)
     ranged.ensure()
+    batch_id = batch_id or ranged.next_batch()
     patents = ranged.table("patent_datas", exclude_batch=batch_id)
     share = R.skip_existing(S.slice_seeds(S.clean_us(us), lo, hi), patents)
     keys = share.groupBy(KEY).agg(F.min("pos").alias("pos"))
@@ -153,13 +152,14 @@ def ingest_nl(
     nl: DataFrame,
     captures: DataFrame,
     store: PatentStore,
-    batch_id: int = 1,
+    batch_id: int | None = None,
     max_attempts: int = 3,
     not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
     """Dutch ingest: cleaned NL keys without any stored row, found pages
     written with their citation placeholders; not-found keys are skipped."""
     store.ensure()
+    batch_id = batch_id or store.next_batch()
     patents = store.table("patent_datas", exclude_batch=batch_id)
     keys = R.skip_existing(S.clean_nl(nl), patents).select(KEY, "original_number").distinct()
     located = _located(captures, keys.select(KEY).distinct(), not_found_marker)
@@ -177,7 +177,7 @@ def ingest_nl(
 def merge_new(
     captures: DataFrame,
     store: PatentStore,
-    batch_id: int = 1,
+    batch_id: int | None = None,
     source_db: str = CURRENT_DB,
     max_attempts: int = 3,
 ) -> DataFrame:
@@ -188,14 +188,21 @@ def merge_new(
     it was already ``stored`` or is ``new``.
     """
     store.ensure()
+    batch_id = batch_id or store.next_batch()
     before = store.table("patent_datas", exclude_batch=batch_id)
     # Keys with a found row stay as stored, so their pages are not parsed.
     unstored = captures.join(R.done_key_set(before), KEY, "left_anti")
     located = materialize(P.with_outcome(P.locate_pages(unstored)), "located")
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(R.new_rows_only(resolved, before), "new-keys")
-    originals = before.groupBy(KEY).agg(F.min(F.struct("id", "original_number")).alias("_o")).select(
-        KEY, F.col("_o.original_number").alias("original_number")
+    stored = before.groupBy(KEY).agg(F.min(F.struct("id", "original_number")).alias("_o"))
+    # A key the store has never held is numbered without its country prefix.
+    originals = (
+        new.select(KEY)
+        .join(stored, KEY, "left")
+        .select(
+            KEY, F.coalesce("_o.original_number", F.expr("substring(publication_number, 3)")).alias("original_number")
+        )
     )
     _write_batch(store, batch_id, source_db, located, resolved, new, originals)
     return merged_view(store.table("patent_datas"), store.table("patent_datas", exclude_batch=batch_id))

@@ -6,9 +6,10 @@ Layout under the store root::
     _commits/batch_id=<n>/...             one row per committed batch
 
 Batch 0 holds the empty declaration of a table, so a declared table has a
-schema before it has rows. A batch is written with dynamic partition
-overwrite, so replaying it replaces its own rows instead of adding more, and
-it becomes visible to readers only once its commit row exists; a run that
+schema before it has rows. A new run takes the next free batch number. Writing
+a batch replaces that batch's folder of each table, so a named replay replaces
+its own rows instead of adding more, also when it finds none, and a batch
+becomes visible to readers only once its commit row exists; a run that
 stops between tables leaves nothing half-visible, and the replay completes
 it. A store may also sit on top of an earlier store kept as flat files
 (``<base>/<table>.parquet``), which it reads and never writes.
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.positions import with_ids
+from ..operators.positions import number_in_place
 from ..operators.store_views import STORE_LAYOUT
 
 QUARANTINE = "quarantine"
 SUMMARY = "run_summary"
+RETRACTED = "retracted"  # keys whose tombstone no longer holds
 
 # Tables the store writes besides the four stored tables.
 WRITTEN_SCHEMAS = {
@@ -36,6 +38,7 @@ WRITTEN_SCHEMAS = {
             T.StructField("outcome", T.StringType()),
         ]
     ),
+    RETRACTED: T.StructType([T.StructField("publication_number", T.StringType())]),
     SUMMARY: T.StructType(
         [
             T.StructField("outcome", T.StringType()),
@@ -99,12 +102,16 @@ class PatentStore:
     def create(self) -> DataFrame:
         """Declare the four tables where absent; existing rows stay untouched.
 
-        Returns the declared layout, read from each existing table's schema.
+        Returns the declared layout, read from each existing table's schema,
+        whether it lies in this store or in the store below it.
         """
         schemas = {}
         for name in STORE_LAYOUT:
+            below = f"{self.base}/{name}.parquet"
             if self.declared(name):
                 schemas[name] = self.spark.read.parquet(self.path(name)).schema
+            elif self.base and self._exists(below):
+                schemas[name] = self.spark.read.parquet(below).schema
             else:
                 empty = self.spark.createDataFrame([], table_schema(name))
                 empty.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id=0")
@@ -117,6 +124,27 @@ class PatentStore:
         schema = "committed_at TIMESTAMP, batch_id INT"
         return self.spark.read.schema(schema).parquet(self.path("_commits")).select("batch_id").distinct()
 
+    def next_batch(self) -> int:
+        """The number after the last committed batch; the first is 1."""
+        return (self.committed().agg(F.max("batch_id")).first()[0] or 0) + 1
+
+    def visible(self, patents: DataFrame) -> DataFrame:
+        """Own patent rows (with ``batch_id``) without tombstones that a later batch took back."""
+        if not self._exists(self.path(RETRACTED)):
+            return patents
+        taken_back = (
+            self.read_written(RETRACTED)
+            .join(self.committed(), "batch_id", "left_semi")
+            .groupBy("publication_number")
+            .agg(F.max("batch_id").alias("_retracted"))
+        )
+        stale = (F.col("status") == F.lit("404")) & (F.col("batch_id") < F.col("_retracted"))
+        return (
+            patents.join(taken_back, "publication_number", "left")
+            .where(~F.coalesce(stale, F.lit(False)))
+            .drop("_retracted")
+        )
+
     def table(self, name: str, exclude_batch: int | None = None) -> DataFrame:
         """Rows of a table: the base store's plus every committed batch's."""
         cols = [f.name for f in table_schema(name).fields] if name in STORE_LAYOUT else None
@@ -128,6 +156,8 @@ class PatentStore:
             own = own.join(self.committed(), "batch_id", "left_semi")
             if exclude_batch is not None:
                 own = own.where(F.col("batch_id") != F.lit(exclude_batch))
+            if name == "patent_datas":
+                own = self.visible(own)
             parts.append(own.select(*cols) if cols else own.drop("batch_id"))
         if not parts:
             if cols is None:
@@ -197,61 +227,34 @@ class PatentStore:
         return self.next_ids([name], exclude_batch)[name]
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Replace batch ``batch_id`` of a table with ``df`` (replay-safe)."""
+        """Replace batch ``batch_id`` of a table with ``df``, also if that has no rows."""
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("int"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .parquet(f"{self.path(name)}/batch_id={batch_id}")
         )
 
-    def append_rows(
-        self, name: str, rows: DataFrame, batch_id: int, source_db: str, order: list[str]
-    ) -> None:
-        """Append stored rows with ids continuing the table's counter."""
-        self.append_batch({name: rows}, batch_id, source_db, {name: order})
-
-    def append_batch(
-        self,
-        tables: dict[str, DataFrame],
-        batch_id: int,
-        source_db: str,
-        orders: dict[str, list[str]],
-    ) -> None:
+    def append_batch(self, tables: dict[str, DataFrame], batch_id: int, source_db: str) -> None:
         """Append rows to several tables as batch ``batch_id``.
 
-        Ids continue each table's counter in the given order. All tables'
-        rows are numbered in one positioned pass (ordered by table, then the
-        table's order), and each table's ids are that position shifted to its
-        counter, so the numbering costs one sort whatever the table count.
+        Ids continue each table's counter. Rows are numbered where they lie,
+        since nothing depends on the order of ids and the texts are large.
         """
         names = list(tables)
         starts = self.next_ids(names, exclude_batch=batch_id)
-        code = {n: i for i, n in enumerate(names)}
-        width = max(len(orders[n]) for n in names)
         tagged = None
-        for n in names:
-            keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(orders[n])]
-            keys += [F.lit(None).cast("int").alias(f"_o{i}") for i in range(len(orders[n]), width)]
-            part = tables[n].select(F.lit(code[n]).alias("_t"), *keys, *tables[n].columns)
+        for name in names:
+            part = tables[name].withColumn("_table", F.lit(name))
             tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
-        order = ["_t"] + [f"_o{i}" for i in range(width)]
-        positioned = with_ids(tagged, order, start=0, name="_pos")
-        sizes = dict(positioned.groupBy("_t").count().collect())
-        base, tops = 0, []
-        for n in names:
-            cols = [c for c in STORE_LAYOUT[n] if c != "id"]
-            out = positioned.where(F.col("_t") == F.lit(code[n])).select(
-                (F.col("_pos") - F.lit(base) + F.lit(starts[n])).alias("id"),
-                *cols,
-                F.lit(source_db).alias("source_db"),
+        numbered = number_in_place(tagged, "_table", "_number")
+        sizes = dict(numbered.groupBy("_table").count().collect())
+        for name in names:
+            columns = [c for c in STORE_LAYOUT[name] if c != "id"]
+            rows = numbered.where(F.col("_table") == F.lit(name)).select(
+                (F.col("_number") + F.lit(starts[name])).alias("id"), *columns, F.lit(source_db).alias("source_db")
             )
-            self.write_batch(n, out, batch_id)
-            count = sizes.get(code[n], 0)
-            tops.append((n, int(starts[n] + count - 1), batch_id))
-            base += count
-        self._record_ids(tops, batch_id)
+            self.write_batch(name, rows, batch_id)
+        self._record_ids([(n, int(starts[n] + sizes.get(n, 0) - 1), batch_id) for n in names], batch_id)
 
     def _record_ids(self, tops: list[tuple], batch_id: int) -> None:
         """Record the largest id each table holds after batch ``batch_id``."""

@@ -25,7 +25,7 @@ from ..operators import pages as P
 from ..operators import records as C
 from ..plans.ingest import append_new_rows
 from ..plans.pages import summarize_outcomes
-from ..sources.store import PatentStore
+from ..sources.store import RETRACTED, PatentStore
 
 KEY = R.KEY
 CAPTURE_SCHEMA = T.StructType(
@@ -211,21 +211,16 @@ def ingest_stream(
         )
         store.write_batch("quarantine", rejected, batch_id)
         store.write_batch("run_summary", summarize_outcomes(this_batch), batch_id)
+        store.write_batch(RETRACTED, written.where(F.col("kind") == F.lit("retract")).select(KEY), batch_id)
         store.commit(batch_id)
 
     deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])
     _run(deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
-    return stream_keys(spark, decisions_path)
-
-
-def stream_keys(spark: SparkSession, decisions_path: str) -> DataFrame:
-    """Current kind of each key the stream stored (retracted keys left out)."""
-    if not _is_dir(spark, decisions_path):
-        return spark.createDataFrame([], f"{KEY} STRING, kind STRING")
-    latest = (
-        _read_batches(spark, decisions_path, DECISION_SCHEMA)
-        .groupBy(KEY)
-        .agg(F.max(F.struct("batch_id", "kind")).alias("_d"))
-        .select(KEY, F.col("_d.kind").alias("kind"))
-    )
-    return latest.where(F.col("kind").isin("patent", "tombstone"))
+    return stream_keys(store)
+
+
+def stream_keys(store: PatentStore) -> DataFrame:
+    """Current kind of each key in the store's own batches."""
+    own = store.read_written("patent_datas").join(store.committed(), "batch_id", "left_semi")
+    found = F.max(F.col("status") != F.lit(R.NOT_FOUND_STATUS))
+    return store.visible(own).groupBy(KEY).agg(F.when(found, "patent").otherwise("tombstone").alias("kind"))
