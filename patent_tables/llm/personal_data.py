@@ -173,12 +173,16 @@ def find_disguised(text: str) -> list[tuple[str, int, int]]:
 
 
 def find_all(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """Plain spans by kind, and those with the disguised ones that overlap none of them."""
+    """Plain spans by kind, and those with the disguised ones added.
+
+    A disguised span that overlaps a plain one is added only if it holds all
+    of it, as when one letter of an address is a look-alike.
+    """
     plain = find_plain(text)
     taken = [span for spans in plain.values() for span in spans]
     every = {kind: list(spans) for kind, spans in plain.items()}
     for kind, a, b in find_disguised(text):
-        if all(b <= c or d <= a for c, d in taken):
+        if all(b <= c or d <= a or (a <= c and d <= b and b - a > d - c) for c, d in taken):
             every[kind].append((a, b))
             taken.append((a, b))
     return plain, {kind: sorted(spans) for kind, spans in every.items()}
