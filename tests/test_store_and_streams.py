@@ -283,3 +283,17 @@ def test_dutch_seed_csv_reader(spark):
     assert rows[2] == "Lid; Hinge BV" and sorted(rows) == [2, 3, 4, 5, 6, 7]
     keys = [r["publication_number"] for r in SD.clean_nl(nl).orderBy("pos").collect()]
     assert keys == ["NL2000001", "NL1000000", "NL2000005"]
+
+
+def test_ingests_into_one_store_keep_each_others_rows(spark, sf_dir):
+    tables = {n: read_table(spark, sf_dir, n) for n in ("keyed_numbers", "nl_numbers", "captures")}
+    store = PatentStore(spark, scratch_path(spark, "two-ingests"))
+    us = {r[0] for r in ingest.ingest_current(tables["keyed_numbers"], tables["captures"], store).select("publication_number").collect()}
+    nl = {r[0] for r in ingest.ingest_nl(tables["nl_numbers"], tables["captures"], store).select("publication_number").collect()}
+    rows = store.table("patent_datas").select("publication_number", "id").collect()
+    assert us and nl and {r[0] for r in rows} == us | nl
+    assert sorted(r["id"] for r in rows) == list(range(1, len(rows) + 1))
+    # A named replay that finds nothing leaves nothing behind.
+    none = tables["captures"].limit(0)
+    assert ingest.ingest_nl(tables["nl_numbers"], none, store, batch_id=2).count() == 0
+    assert {r[0] for r in store.table("patent_datas").select("publication_number").collect()} == us

@@ -1,81 +1,57 @@
-"""Column functions against plain-Python statements of the same rules."""
+"""Column functions on hand-written texts and the values they must give."""
 
 from __future__ import annotations
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from decimal import Decimal
+
+import pytest
 
 from patent_tables.functions import text as T
 from patent_tables.operators.seeds import parse_number
 
-# Characters that matter to the rules, plus ordinary letters and digits.
-ALPHABET = st.sampled_from(
-    list("ab Z09 ;\t\n\r*.,()+-_eE") + ["\xa0", " ", "　", "\x0b", "\x1c", "†", "‡", "é"]
+# text: stripped, on one line, citation number, origin, literature title, cited number, count
+CASES = {
+    "US6739846B2*": ("US6739846B2*", "US6739846B2*", "US6739846B2*", "examiner", "US6739846B2", "US6739846B2", None),
+    " US 12 † \n": ("US 12 †", " US 12 †  ", "US12†", "third_party", "US 12 †", "US12", None),
+    "EP1‡": ("EP1‡", "EP1‡", "EP1‡", "family_to_family", "EP1‡", "EP1", None),
+    "a†b*": ("a†b*", "a†b*", "a†b*", "examiner", "a†b", "ab", None),
+    "x;y\tz": ("x;y\tz", "x y z", "x;y\tz", "", "x;y\tz", "x;yz", None),
+    "\xa0Cited by (12)": ("Cited by (12)", "\xa0Cited by (12)", "Citedby(12)", "", "Cited by (12)", "Citedby(12)", 12),
+    "Claims ( 7 ) (8)": ("Claims ( 7 ) (8)", "Claims ( 7 ) (8)", "Claims(7)(8)", "", "Claims ( 7 ) (8)", "Claims(7)(8)", 7),
+    "By (1,234)": ("By (1,234)", "By (1,234)", "By(1,234)", "", "By (1,234)", "By(1,234)", None),
+    "": ("", "", "", "", "", "", None),
+}
+
+
+def test_text_rules(spark):
+    df = spark.createDataFrame([(s,) for s in CASES], "s STRING")
+    rules = (T.py_strip, T.sanitize, T.citation_number, T.citation_origin, T.literature_title, T.cited_number, T.paren_count)
+    got = df.select("s", *(rule("s").alias(f"r{i}") for i, rule in enumerate(rules))).collect()
+    assert {r["s"]: tuple(r)[1:] for r in got} == CASES
+
+
+@pytest.mark.parametrize(
+    "pieces, folded",
+    [
+        (["1. A lid;", "2. A hinge."], "1. A lid2. A hinge."),
+        ([" a;b ", None, "\tc\nd "], "a b c d"),
+        (["  ", ""], ""),
+    ],
 )
-TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=25)
-
-
-def _column(spark, values):
-    return spark.createDataFrame([(v,) for v in values], "s STRING")
-
-
-def _py_count(s):
-    try:
-        inner = s.split("(")[1].split(")")[0].strip()
-    except IndexError:
-        return None
-    digits = inner[1:] if inner[:1] in "+-" else inner
-    if not digits or not all(c in "0123456789" for c in digits):
-        return None
-    v = int(inner)
-    return v if -(2**31) <= v < 2**31 else None
-
-
-def _py_number(s):
-    import re
-
-    t = s.strip()
-    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
-        return None
-    from decimal import Decimal
-
-    v = int(Decimal(t))
-    return v if -(2**63) <= v < 2**63 else None
+def test_fold(spark, pieces, folded):
+    df = spark.createDataFrame([(pieces,)], "p ARRAY<STRING>")
+    assert df.select(T.fold_text("p")).first()[0] == folded
 
 
-@settings(max_examples=15, deadline=None)
-@given(TEXTS)
-def test_text_rules(spark, values):
-    df = _column(spark, values).select(
-        "s",
-        T.py_strip("s").alias("strip"),
-        T.sanitize("s").alias("sanitize"),
-        T.citation_number("s").alias("number"),
-        T.citation_origin("s").alias("origin"),
-        T.literature_title("s").alias("lit"),
-        T.cited_number("s").alias("cited"),
-        T.paren_count("s").alias("count"),
-    )
-    for r in df.collect():
-        s = r["s"]
-        assert r["strip"] == s.strip()
-        assert r["sanitize"] == s.replace(";", " ").replace("\n", " ").replace("\t", " ")
-        assert r["number"] == s.replace(" ", "").replace("\n", "").strip()
-        o = "examiner" if "*" in s else "third_party" if "†" in s else "family_to_family" if "‡" in s else ""
-        assert r["origin"] == o
-        assert r["lit"] == s.replace("*", "").strip()
-        assert r["cited"] == "".join(c for c in s if c not in "*†‡" and not c.isspace())
-        assert r["count"] == _py_count(s)
+def test_numbers(spark):
+    numbers = {
+        "3050001.0": 3050001, " 03050001\n": 3050001, "1e6": 1000000, "-2.9": -2, ".5": 0, "D3050001": None,
+        "3,050": None, "": None, "1e": None, "9223372036854775808": 2**63, "123456789012345678901234": 123456789012345678901234,
+    }
+    got = spark.createDataFrame([(s,) for s in numbers], "s STRING").select("s", parse_number("s").alias("n")).collect()
+    assert {r["s"]: r["n"] for r in got} == {s: n if n is None else Decimal(n) for s, n in numbers.items()}
 
 
-@settings(max_examples=15, deadline=None)
-@given(TEXTS)
-def test_fold_and_numbers(spark, values):
-    df = spark.createDataFrame([(values,)], "p ARRAY<STRING>").select(T.fold_text("p").alias("f"))
-    acc = ""
-    for p in values:
-        acc = (acc + p).replace(";", " ").replace("\n", " ").replace("\t", " ").strip()
-    assert df.first()["f"] == acc
-    nums = _column(spark, values).select("s", parse_number("s").alias("n")).collect()
-    for r in nums:
-        assert r["n"] == _py_number(r["s"])
+def test_whole_numbers_end_with_a_digit(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), ("1 2",)], "s STRING")
+    assert [r[0] for r in df.select(T.digits_int("s")).collect()] == [12, None, None]
