@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -297,3 +298,21 @@ def test_ingests_into_one_store_keep_each_others_rows(spark, sf_dir):
     none = tables["captures"].limit(0)
     assert ingest.ingest_nl(tables["nl_numbers"], none, store, batch_id=2).count() == 0
     assert {r[0] for r in store.table("patent_datas").select("publication_number").collect()} == us
+
+
+def test_stream_takes_back_a_tombstone_as_the_batch_does(spark):
+    # Made-up captures: not found on the third try, then a new run begins and fails once.
+    page = "<html><head><title>Error 404</title></head></html>"
+    day = lambda n: datetime.datetime(2025, 6, n, tzinfo=datetime.timezone.utc)
+    rows = [(1, "US1", 3, day(1), page, None), (2, "US2", 3, day(1), page, None), (3, "US1", 1, day(2), page, None)]
+    schema = "capture_id BIGINT, publication_number STRING, attempt INT, fetched_at TIMESTAMP, html STRING, error STRING"
+    keyed = spark.createDataFrame([(2, "US1", "1"), (3, "US2", "2")], "line_no BIGINT, publication_number STRING, patent_num STRING")
+    run = scratch_path(spark, "retract")
+    streamed, batch = (PatentStore(spark, f"{run}/{name}") for name in ("streamed", "batch"))
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        got = S.ingest_stream(spark, f"{run}/landing", keyed, streamed, f"{run}/ck")
+    ingest.ingest_current(keyed, spark.createDataFrame(rows, schema), batch)
+    columns = [c for c in batch.table("patent_datas").columns if c != "id"]
+    assert _keys(got) == [("US2", "tombstone")]
+    assert _keys(streamed.table("patent_datas").select(columns)) == _keys(batch.table("patent_datas").select(columns))
