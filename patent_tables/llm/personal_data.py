@@ -14,7 +14,6 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -131,7 +130,6 @@ SPOKEN = re.compile(
 HINT = re.compile(rf"{BRACKETED.pattern}| dot |\b{_DIGIT}[ ,-]+{_DIGIT}\b", re.IGNORECASE)
 
 
-@cache
 def _plain_character(c: str) -> str:
     if c in INVISIBLE:
         return ""

@@ -16,7 +16,6 @@ neighbour, so no group of copies is ever compared pair by pair.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -34,7 +33,6 @@ GENERATOR = 0b101011100011  # of the cyclic Golay code of length 23
 MAX_DISTANCE = 2
 
 
-@cache
 def _golay() -> tuple[np.ndarray, np.ndarray]:
     """Remainders of the upper 12 bits, and the error that each remainder stands for."""
 
@@ -53,10 +51,12 @@ def _golay() -> tuple[np.ndarray, np.ndarray]:
     return upper, errors
 
 
+REMAINDERS, ERRORS = _golay()
+
+
 def codeword_index(words: np.ndarray) -> np.ndarray:
     """The nearest codeword of each 23-bit word, as its upper 12 bits, which identify it."""
-    upper, errors = _golay()
-    return (words ^ errors[upper[words >> 11] ^ (words & 0x7FF)]) >> 11
+    return (words ^ ERRORS[REMAINDERS[words >> 11] ^ (words & 0x7FF)]) >> 11
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
