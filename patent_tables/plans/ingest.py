@@ -1,6 +1,6 @@
 """Ingest jobs: from seed lists and captured pages to rows in the store.
 
-All three ingests share one shape:
+All ingests share one shape:
 
 1. the pending keys of a seed list (an anti-join against the store);
 2. one parse of the captured pages, written once (``located``);
@@ -16,6 +16,10 @@ re-running adds nothing. Only a run that names an earlier batch replaces it.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +29,13 @@ from ..operators import records as C
 from ..operators import seeds as S
 from ..session import materialize, scratch_path
 from ..sources.store import QUARANTINE, SUMMARY, PatentStore
-from ..sources.tables import read_table
+from ..sources.tables import CITATION_TABLES, read_table
 from .pages import rejected, summarize_outcomes
 
 KEY = R.KEY
 CURRENT_DB = "patent_data.db"
 NL_DB = "patent_data_NL.db"
+US_LIST_DB = "patent_data_US.db"
 
 
 def range_db(lo: int, hi: int) -> str:
@@ -79,13 +84,14 @@ def append_new_rows(
     store: PatentStore, batch_id: int, source_db: str, patent_rows: DataFrame, citations: DataFrame
 ) -> None:
     """Append patent rows and the three citation tables' rows as one batch."""
-    tables = {"patent_datas": patent_rows}
-    for table in ("patent_citations", "data_cited_by", "non_patent_citations"):
-        rows = citations.where(F.col("table_name") == F.lit(table)).drop("table_name")
-        if table == "non_patent_citations":
-            rows = rows.drop("cited_by")
-        tables[table] = rows
-    store.append_batch(tables, batch_id, source_db)
+    store.append_batch({"patent_datas": patent_rows} | by_table(citations), batch_id, source_db)
+
+
+def by_table(citations: DataFrame) -> dict[str, DataFrame]:
+    """Citation rows split by the stored table they belong to."""
+    tables = {name: citations.where(F.col("table_name") == F.lit(name)).drop("table_name") for name in CITATION_TABLES}
+    tables["non_patent_citations"] = tables["non_patent_citations"].drop("cited_by")
+    return tables
 
 
 def _written_keys(store: PatentStore, batch_id: int) -> DataFrame:
@@ -117,61 +123,77 @@ def ingest_current(
     return _written_keys(store, batch_id)
 
 
-def ingest_legacy_range(
-    us: DataFrame,
+def ingest_listed(
+    seeds: DataFrame,
     captures: DataFrame,
     store: PatentStore,
-    lo: int = 130,
-    hi: int = 140,
+    source_db: str,
     batch_id: int | None = None,
     max_attempts: int = 3,
     not_found_marker: str = P.NOT_FOUND_MARKER,
 ) -> DataFrame:
-    """Legacy US range ingest: positions ``[lo, hi)`` of the cleaned,
-    year-sorted list, keys with any stored row skipped, found pages written
-    to the range's own store; not-found keys get no tombstone."""
-    ranged = PatentStore(store.spark, f"{store.root}/range_from={lo}/range_to={hi}", store.base)
-    ranged.ensure()
-    batch_id = batch_id or ranged.next_batch()
-    patents = ranged.table("patent_datas", exclude_batch=batch_id)
-    share = R.skip_existing(S.slice_seeds(S.clean_us(us), lo, hi), patents)
-    keys = share.groupBy(KEY).agg(F.min("pos").alias("pos"))
+    """Ingest of a positioned number list: keys with any stored row are
+    skipped, found pages are added, not-found keys get no tombstone.
+
+    Returns ``pos, publication_number, original_number`` of the keys written,
+    taken from the smallest position of each key.
+    """
+    store.ensure()
+    batch_id = batch_id or store.next_batch()
+    patents = store.table("patent_datas", exclude_batch=batch_id)
+    first = F.min(F.struct("pos", "original_number")).alias("_first")
+    keys = R.skip_existing(seeds, patents).groupBy(KEY).agg(first).select("_first.pos", KEY, "_first.original_number")
     located = _located(captures, keys.select(KEY), not_found_marker)
     resolved = P.resolve_attempts(located, max_attempts)
     new = materialize(
         R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"
     )
-    originals = share.groupBy(KEY).agg(F.min(F.struct("pos", "original_number")).alias("_o")).select(
-        KEY, F.col("_o.original_number").alias("original_number")
+    originals = materialize(keys.join(new.select(KEY), KEY, "left_semi"), "new-seeds")
+    _write_batch(
+        store, batch_id, source_db, located, resolved, new, originals.select(KEY, "original_number"), tombstones=False
     )
-    _write_batch(ranged, batch_id, range_db(lo, hi), located, resolved, new, originals, tombstones=False)
-    return _written_keys(ranged, batch_id).join(keys, KEY).select("pos", KEY)
+    return originals.select("pos", KEY, "original_number")
 
 
-def ingest_nl(
-    nl: DataFrame,
-    captures: DataFrame,
+def ingest_legacy_range(
+    us: DataFrame, captures: DataFrame, store: PatentStore, lo: int = 130, hi: int = 140, **options
+) -> DataFrame:
+    """Legacy US range ingest: positions ``[lo, hi)`` of the cleaned,
+    year-sorted list, found pages written to the range's own store.
+    ``options`` are those of ``ingest_listed``."""
+    ranged = PatentStore(store.spark, f"{store.root}/range_from={lo}/range_to={hi}", store.base)
+    share = S.slice_seeds(S.clean_us(us), lo, hi)
+    return ingest_listed(share, captures, ranged, range_db(lo, hi), **options).select("pos", KEY)
+
+
+def ingest_nl(nl: DataFrame, captures: DataFrame, store: PatentStore, **options) -> DataFrame:
+    """Dutch ingest of the whole cleaned list; ``options`` are those of ``ingest_listed``."""
+    return ingest_listed(S.clean_nl(nl), captures, store, NL_DB, **options).select(KEY, "original_number")
+
+
+def ingest_lists(
+    lists: dict[str, tuple[DataFrame, DataFrame]],
     store: PatentStore,
-    batch_id: int | None = None,
-    max_attempts: int = 3,
-    not_found_marker: str = P.NOT_FOUND_MARKER,
+    lo: int = 0,
+    hi: int | None = None,
+    **options,
 ) -> DataFrame:
-    """Dutch ingest: cleaned NL keys without any stored row, found pages
-    written with their citation placeholders; not-found keys are skipped."""
-    store.ensure()
-    batch_id = batch_id or store.next_batch()
-    patents = store.table("patent_datas", exclude_batch=batch_id)
-    keys = R.skip_existing(S.clean_nl(nl), patents).select(KEY, "original_number").distinct()
-    located = _located(captures, keys.select(KEY).distinct(), not_found_marker)
-    resolved = P.resolve_attempts(located, max_attempts)
-    new = materialize(
-        R.new_rows_only(resolved, patents).where(F.col("kind") == F.lit("patent")), "new-keys"
-    )
-    originals = keys.groupBy(KEY).agg(F.min("original_number").alias("original_number"))
-    _write_batch(store, batch_id, NL_DB, located, resolved, new, originals, tombstones=False)
-    return _written_keys(store, batch_id).select(
-        KEY, F.expr("substring(publication_number, 3)").alias("original_number")
-    )
+    """Older ingest of whole number lists, or of positions ``[lo, hi)`` of each.
+
+    ``lists`` gives the seed list and the captures of each country. US numbers
+    keep their text, so design numbers stay; Dutch ones are parsed. Each
+    country is a batch of its own; ``options`` are those of ``ingest_listed``.
+    """
+    kinds = {"US": (S.clean_us_basic, US_LIST_DB), "NL": (S.clean_nl, NL_DB)}
+    unknown = set(lists) - set(kinds)
+    if unknown or not lists:
+        raise ValueError(f"unsupported countries {sorted(unknown)}" if unknown else "no countries given")
+    written = []
+    for name, (seeds, captures) in lists.items():
+        clean, source_db = kinds[name]
+        share = S.slice_seeds(clean(seeds), lo, sys.maxsize if hi is None else hi)
+        written.append(ingest_listed(share, captures, store, source_db, **options))
+    return reduce(DataFrame.unionByName, written).select(KEY, "original_number", "pos")
 
 
 def merge_new(
@@ -284,6 +306,18 @@ def ingest_nl_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_legacy_lists(
+    spark: SparkSession, folder: str, countries: Sequence[str] = ("US", "NL"), lo: int = 0, hi: int | None = None
+) -> DataFrame:
+    """Older ingest of the US and Dutch number lists; found keys written with their number and position."""
+    tables = {"US": ("us_numbers", "us_captures"), "NL": ("nl_numbers", "captures")}
+    unknown = set(countries) - set(tables)
+    if unknown:
+        raise ValueError(f"unsupported countries {sorted(unknown)}")
+    lists = {c: tuple(read_table(spark, folder, name) for name in tables[c]) for c in countries}
+    return ingest_lists(lists, _store(spark, folder), lo, hi)
+
+
 def merge_new_patents(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert resolved pages into a store; every key with its kind and origin."""
     return merge_new(read_table(spark, folder, "captures"), _store(spark, folder))

@@ -234,12 +234,14 @@ class PatentStore:
             .parquet(f"{self.path(name)}/batch_id={batch_id}")
         )
 
-    def append_batch(self, tables: dict[str, DataFrame], batch_id: int, source_db: str) -> None:
+    def append_batch(self, tables: dict[str, DataFrame], batch_id: int, source_db: str | None = None) -> None:
         """Append rows to several tables as batch ``batch_id``.
 
         Ids continue each table's counter. Rows are numbered where they lie,
         since nothing depends on the order of ids and the texts are large.
+        Without ``source_db``, the rows name their databases themselves.
         """
+        database = F.col("source_db") if source_db is None else F.lit(source_db)
         names = list(tables)
         starts = self.next_ids(names, exclude_batch=batch_id)
         tagged = None
@@ -251,7 +253,7 @@ class PatentStore:
         for name in names:
             columns = [c for c in STORE_LAYOUT[name] if c != "id"]
             rows = numbered.where(F.col("_table") == F.lit(name)).select(
-                (F.col("_number") + F.lit(starts[name])).alias("id"), *columns, F.lit(source_db).alias("source_db")
+                (F.col("_number") + F.lit(starts[name])).alias("id"), *columns, database.alias("source_db")
             )
             self.write_batch(name, rows, batch_id)
         self._record_ids([(n, int(starts[n] + sizes.get(n, 0) - 1), batch_id) for n in names], batch_id)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from patent_tables.plans import exports, pages, store
+from patent_tables.plans import exports, pages, store, upkeep
 
 from .conftest import assert_same_rows, duck
 
 CASES = [
+    ("consolidate_databases", upkeep.consolidate_databases, upkeep.CONSOLIDATE_DATABASES_SQL),
     ("stored_keys", store.stored_keys, store.STORED_KEYS_SQL),
     ("done_keys", store.done_keys, store.DONE_KEYS_SQL),
     ("not_found_keys", store.not_found_keys, store.NOT_FOUND_KEYS_SQL),
