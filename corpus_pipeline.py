@@ -39,10 +39,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first document of each near-duplicate group.
+
+    Rows that share an id are told apart by their texts; of wholly repeated
+    rows one stays.
+    """
+    keyed = docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("mark")).alias("key"))
+    groups = simhash.near_duplicates(keyed, id="key")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.join(first.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

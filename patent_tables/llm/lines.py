@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from ..session import materialize
+from .columns import unused_prefix
 
 STRIPPED = b" \t\n\r\x0b\x0c"
 
@@ -172,18 +173,19 @@ def drop_repeated_lines(
     All other columns pass through; see ``repeated_lines`` for what repeats.
     A null text stays null; a text that loses every line becomes empty.
     """
+    own = unused_prefix(docs)
+    doc, mark, lost, keep, text_of = (own + name for name in ("id", "mark", "lost", "keep", "text_mark"))
     bits = repeated_lines(docs, id, text, min_chars).select(
-        F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("n_dropped").alias("_lost"), "keep_bits"
+        F.col("id").alias(doc), F.col("mark").alias(mark), F.col("n_dropped").alias(lost), F.col("keep_bits").alias(keep)
     )
-    marked = docs.withColumn("_text_mark", text_mark(text))
-    joined = marked.join(
-        bits.withColumnRenamed("keep_bits", "_keep").hint("shuffle_hash"),
-        F.col(id).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_mark") == F.col("_mark")),
+    joined = docs.withColumn(text_of, text_mark(text)).join(
+        bits.hint("shuffle_hash"),
+        F.col(id).cast("long").eqNullSafe(F.col(doc)) & (F.col(text_of) == F.col(mark)),
         "left",
     )
     # Only texts that lose lines travel to Python.
-    cut = _kept_text(F.when(F.col("_keep").isNotNull(), F.col(text)), F.col("_keep"))
-    out = {text: F.coalesce(cut, F.col(text)), dropped: F.coalesce(F.col("_lost"), F.lit(0).cast("long"))}
+    cut = _kept_text(F.when(F.col(keep).isNotNull(), F.col(text)), F.col(keep))
+    out = {text: F.coalesce(cut, F.col(text)), dropped: F.coalesce(F.col(lost), F.lit(0).cast("long"))}
     names = [c for c in docs.columns if c not in out]
     order = [c for c in docs.columns if c != dropped] + [dropped]
     return joined.select(*names, *(v.alias(k) for k, v in out.items())).select(order)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .columns import unused_prefix
 
 # What a topic's texts mention, by regular expression.
 TOPICS = {
@@ -98,23 +99,24 @@ def mix(
     has a ``weight`` over 1, which makes up the difference in training. Null
     and empty labels count as one. Columns of the same names are replaced.
     """
+    own = unused_prefix(docs)
     labels = {
-        "_source": F.coalesce(F.col(source).cast("string"), F.lit("")),
-        "_lang": F.coalesce(F.col(lang).cast("string"), F.lit("")),
-        "_topic": F.regexp_replace(topic_of(F.col(text), topics), "￿", OTHER),
+        f"{own}source": F.coalesce(F.col(source).cast("string"), F.lit("")),
+        f"{own}lang": F.coalesce(F.col(lang).cast("string"), F.lit("")),
+        f"{own}topic": F.regexp_replace(topic_of(F.col(text), topics), "￿", OTHER),
     }
-    rows = docs.withColumns(labels | {"_tokens": token_estimate(F.col(text))})
-    cells = materialize(rows.groupBy(*labels).agg(F.sum("_tokens").alias("tokens")), "cells")
+    rows = docs.withColumns(labels | {f"{own}tokens": token_estimate(F.col(text))})
+    cells = materialize(rows.groupBy(*labels).agg(F.sum(f"{own}tokens").alias("tokens")), "cells")
     raked = rake(cells, {margin: tempered_shares(cells, margin, power) for margin in labels})
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
-    factors = raked.select(*labels, ratio.alias("_ratio"))
-    chance = F.least("_ratio", F.lit(1.0))
+    factors = raked.select(*labels, ratio.alias(f"{own}ratio"))
+    chance = F.least(f"{own}ratio", F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     new = {
-        "topic": F.col("_topic"),
-        "tokens": F.col("_tokens"),
+        "topic": F.col(f"{own}topic"),
+        "tokens": F.col(f"{own}tokens"),
         "probability": chance,
-        "weight": F.col("_ratio") / chance,
+        "weight": F.col(f"{own}ratio") / chance,
         "sampled": draw < chance,
     }
     return rows.join(factors, list(labels)).select(
