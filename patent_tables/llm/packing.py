@@ -13,7 +13,6 @@ its own rank.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from typing import NamedTuple
 
@@ -84,8 +83,9 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's ids, ended by ``end_id``, in pieces of at most ``capacity`` ids.
 
-    Returns ``id, piece, start, length, ids_crc32``. A null or empty text is
-    the end id alone; rows with equal ids are separate documents.
+    Returns ``id, piece, start, length, ids``, where ``ids`` holds the piece's
+    token ids as little-endian 32-bit numbers. A null or empty text is the end
+    id alone; rows with equal ids are separate documents.
     """
 
     def encode(batches):
@@ -93,7 +93,7 @@ def token_pieces(
         end = np.array([end_id], np.uint32)
         for batch in bounded_batches(batches, max_bytes=4 << 20):
             starts, ids = encoder.encode_rows(split_words(batch.column(1)))
-            rows, begins, sizes, sums = [], [], [], []
+            rows, begins, sizes, parts = [], [], [], []
             for row in range(batch.num_rows):
                 data = np.concatenate([ids[starts[row] : starts[row + 1]], end]).astype("<u4")
                 for begin in range(0, len(data), capacity):
@@ -101,7 +101,7 @@ def token_pieces(
                     rows.append(row)
                     begins.append(begin)
                     sizes.append(len(part))
-                    sums.append(zlib.crc32(part))
+                    parts.append(part.tobytes())
             begin = np.array(begins, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -109,14 +109,14 @@ def token_pieces(
                     pa.array((begin // capacity).astype(np.int32)),
                     pa.array(begin),
                     pa.array(sizes, pa.int64()),
-                    pa.array(sums, pa.int64()),
+                    pa.array(parts, pa.binary()),
                 ],
-                names=[id, "piece", "start", "length", "ids_crc32"],
+                names=[id, "piece", "start", "length", "ids"],
             )
 
     kind = docs.schema[id].dataType.simpleString()
     return docs.select(F.col(id), F.col(text).alias("text")).mapInArrow(
-        encode, f"`{id}` {kind}, piece int, start long, length long, ids_crc32 long"
+        encode, f"`{id}` {kind}, piece int, start long, length long, ids binary"
     )
 
 
@@ -149,6 +149,13 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
 def pack_documents(
     docs: DataFrame, tokenizer: bytes, capacity: int = 4096, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Tokenise and pack whole documents; only those longer than a sequence are cut."""
-    pieces = materialize(token_pieces(docs, tokenizer, capacity, id, text), "token-pieces")
-    return pack(pieces, capacity, [id, "start"])
+    """Tokenise and pack whole documents; only those longer than a sequence are cut.
+
+    Returns the pieces of ``token_pieces``, each with its ``sequence_id`` and
+    ``offset``. Ranking and placing handle the lengths alone; the token ids
+    join their places at the end.
+    """
+    numbered = token_pieces(docs, tokenizer, capacity, id, text).withColumn("_row", F.monotonically_increasing_id())
+    pieces = materialize(numbered, "token-pieces")
+    places = pack(pieces.drop("ids"), capacity, [id, "start"]).select("_row", "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")

@@ -25,9 +25,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents as token sequences of 4,096 places: where each piece lies."""
+    """Documents as token sequences of 4,096 places: where each piece lies, and a checksum of its ids."""
     tokenizer = token_counts.read_tokenizer("word_bpe_49k.json")
-    return packing.pack_documents(documents(spark, folder), tokenizer, SEQUENCE_TOKENS)
+    packed = packing.pack_documents(documents(spark, folder), tokenizer, SEQUENCE_TOKENS)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

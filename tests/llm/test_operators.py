@@ -202,6 +202,21 @@ def test_word_ids_equal_the_tokenizers_ids(texts):
         assert ids[starts[row] : starts[row + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizers
+def test_packed_sequences_hold_all_tokens(docs, texts):
+    from tokenizers import Tokenizer
+
+    definition = token_counts.read_tokenizer("word_bpe_49k.json")
+    tokenizer, held, used = Tokenizer.from_buffer(definition), {}, Counter()
+    for r in sorted(packing.pack_documents(docs, definition, 64).collect(), key=lambda r: r["start"]):
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) == r["length"] and r["start"] == len(held.setdefault(r["doc_id"], []))
+        held[r["doc_id"]] += ids
+        used.update((r["sequence_id"], r["offset"] + k) for k in range(len(ids)))
+    assert held == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    assert max(used.values()) == 1 and max(place for _, place in used) < 64
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     profiles = language.learn_profiles(none)
