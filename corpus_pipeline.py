@@ -13,22 +13,13 @@ from patent_tables.llm import language, lines, mixing, packing, simhash, token_c
 from patent_tables.llm.queries import SEQUENCE_TOKENS, documents
 from patent_tables.session import materialize
 
-LEAST_SHARE = 0.5  # of a document's words in its main language
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those where no language has half of the words.
-
-    A document's language becomes the one found. Repeated ids share the
-    first verdict; documents with a null id are dropped.
-    """
-    profiles = language.learn_profiles(docs)
-    found = language.predict_language(docs, profiles).where(
-        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
-    )
-    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang"))
-    return docs.drop("lang").join(found.hint("shuffle_hash"), "doc_id").select(*COLUMNS)
+    """Give each document the main language found in it; only those without a recognisable one go."""
+    found = language.predict_language(docs, language.learn_profiles(docs), keep=("text", "source", "n_chars"))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,23 +141,34 @@ def identify(words: Words, profiles: Profiles, rounds: int = 8) -> tuple[np.ndar
     return best, score
 
 
-def predict_language(docs: DataFrame, profiles: Profiles, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Main language of each text and its share of the words: ``id, lang_pred, score``.
+def predict_language(
+    docs: DataFrame, profiles: Profiles, id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Main language of each text and its share of the words: ``id``, the columns in ``keep``, ``lang_pred, score``.
 
     One row per input row. A text that is null or has no letter, and any text
     if no language was learned, is ``und`` with score 0. Only the text is used.
     """
     names = np.array([*profiles.languages, UNKNOWN], object)
     max_bytes = (16 << 20) // max(4, len(profiles.languages))
+    carried = [c for c in keep if c != text]
+    places = {c: i for i, c in enumerate(carried, 2)} | {text: 1}
 
     def predict(batches):
         for batch in bounded_batches(batches, max_bytes=max_bytes):
             best, score = identify(split_words(batch.column(1)), profiles)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=[id, "lang_pred", "score"]
+                [
+                    batch.column(0),
+                    *(batch.column(places[c]) for c in keep),
+                    pa.array(names[best], pa.string()),
+                    pa.array(score),
+                ],
+                names=[id, *keep, "lang_pred", "score"],
             )
 
-    kind = docs.schema[id].dataType.simpleString()
-    return docs.select(F.col(id), F.col(text).alias("text")).mapInArrow(
-        predict, f"`{id}` {kind}, lang_pred string, score double"
+    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in (id, *keep))
+    others = (F.col(c).alias(f"_{i}") for i, c in enumerate(carried))
+    return docs.select(F.col(id), F.col(text).alias("text"), *others).mapInArrow(
+        predict, f"{kinds}, lang_pred string, score double"
     )

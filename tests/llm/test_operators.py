@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from patent_tables.llm import (
     language,
     lines,
@@ -141,6 +142,20 @@ def test_languages_are_told_apart_by_their_letters(spark, docs):
     assert got[0]["score"] == 1 and 0.6 < got[2]["score"] < 0.9
 
 
+def test_rows_keep_their_own_language_whatever_their_id(spark):
+    # Three invented languages; texts without an id, with a shared one, and one that mixes all three.
+    rng = random.Random(2)
+    say = lambda parts, n: " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+    parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "err", "und", "ög"], "cc": ["zy", "wix", "qe", "vj"]}
+    data = [(i, say(parts[name], 40), name) for i in range(20) for name in parts]
+    mixed = " ".join(say(p, n) for p, n in zip(parts.values(), (40, 30, 30)))
+    data += [(None, say(parts["aa"], 30), None), (99, say(parts["bb"], 30), None), (99, "12 !", None), (100, mixed, None)]
+    table = spark.createDataFrame([(*r, "s", 1) for r in data], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.known_language(spark, table, "").where("doc_id IS NULL OR doc_id >= 99").collect()
+    assert {(r["doc_id"], r["lang"]) for r in got} == {(None, "aa"), (99, "bb"), (100, "aa")}
+    assert len(got) == 3 and mixed in {r["text"] for r in got}
+
+
 @pytest.mark.parametrize(
     "text, found",
     [
