@@ -42,8 +42,9 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target mix of sources, languages and topics."""
-    return mixing.mix(docs).where("sampled").select(*COLUMNS)
+    """Sample and repeat documents to the target mix of sources, languages and topics."""
+    copies = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
+    return mixing.mix(docs).select(*COLUMNS, F.explode(copies).alias("copy")).drop("copy")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 The tokens of every combination of source, language and topic are summed
 first; from then on only these sums are handled. Raking scales them in turn to
 the target of each source, of each language and of each topic, until all three
-agree. A text's ratio of new to old weight is the probability of sampling it.
+agree. A text's ratio of new to old weight is how often it is in the mix on
+average: below one it is sampled, above one it is repeated.
 Only DataFrame functions are used, so no text leaves the JVM.
 """
 
@@ -90,14 +91,16 @@ def mix(
     seed: int = 42,
     topics: dict[str, str] = TOPICS,
 ) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``probability``, ``weight`` and ``sampled``.
+    """``docs`` with ``topic``, ``tokens``, ``probability``, ``weight``, ``sampled`` and ``copies``.
 
     The targets are the shares of each source, language and topic, tempered by
-    ``power``: large ones shrink, small ones grow. A text that the targets want
-    less of is sampled with that probability, by a hash of its id, so that a
-    rerun samples the same texts. One they want more of is always sampled and
-    has a ``weight`` over 1, which makes up the difference in training. Null
-    and empty labels count as one. Columns of the same names are replaced.
+    ``power``: large ones shrink, small ones grow. ``copies`` says how often a
+    text is in the mix: the whole part of its ratio of new to old weight, and
+    once more with the rest as probability. The draw is a hash of id and text,
+    so that a rerun gives the same mix. ``sampled`` texts have a copy at least;
+    ``probability`` is the chance of that, and ``weight`` the average number of
+    copies of a sampled text. Null and empty labels count as one. Columns of
+    the same names are replaced.
     """
     own = unused_prefix(docs)
     labels = {
@@ -111,13 +114,16 @@ def mix(
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
     factors = raked.select(*labels, ratio.alias(f"{own}ratio"))
     chance = F.least(f"{own}ratio", F.lit(1.0))
-    draw = F.pmod(F.xxhash64(F.col(id), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(F.col(id), F.col(text), F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    whole = F.floor(f"{own}ratio")
+    copies = whole + (draw < F.col(f"{own}ratio") - whole).cast("long")
     new = {
         "topic": F.col(f"{own}topic"),
         "tokens": F.col(f"{own}tokens"),
         "probability": chance,
         "weight": F.col(f"{own}ratio") / chance,
-        "sampled": draw < chance,
+        "sampled": copies > 0,
+        "copies": copies,
     }
     return rows.join(factors, list(labels)).select(
         *(c for c in docs.columns if c not in new), *(value.alias(name) for name, value in new.items())

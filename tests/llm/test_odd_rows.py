@@ -92,8 +92,11 @@ def test_one_row_of_each_group_stays(spark, odd):
 
 def test_stages_take_odd_and_empty_tables(spark, odd):
     for docs in (odd, odd.limit(0)):
-        for _, stage in corpus_pipeline.STAGES[:-1]:
+        for name, stage in corpus_pipeline.STAGES[:-1]:
             result = stage(spark, docs, "")
             assert result.columns == list(corpus_pipeline.COLUMNS)
-            assert result.count() <= docs.count()
+            if name == "mixing":  # repeats documents that the targets want more of
+                assert result.count() == sum(r["copies"] for r in mixing.mix(docs).select("copies").collect())
+            else:
+                assert result.count() <= docs.count()
         assert corpus_pipeline.packed(spark, docs, "").where("piece = 0").count() == docs.count()

@@ -194,6 +194,15 @@ def test_raked_weights_meet_all_targets(docs):
     assert len(got) == docs.count() and all(r["sampled"] and abs(r["weight"] - 1) < 1e-6 for r in got)
 
 
+def test_mixed_rows_meet_the_targets(spark):
+    # Made-up texts of one length: nine tenths from one source, without ids.
+    data = [(None, f"text {i:06}", "en", "small" if i % 10 == 0 else "large", 11) for i in range(20000)]
+    table = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars long")
+    got = Counter(r["source"] for r in corpus_pipeline.mixed_sources(spark, table, "").select("source").collect())
+    assert got["small"] / got.total() == pytest.approx(0.1**0.8 / (0.1**0.8 + 0.9**0.8), abs=0.01)
+    assert got.total() == pytest.approx(20000, rel=0.02)
+
+
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 
 
