@@ -24,55 +24,79 @@ from .neighbours import ranges_with_next
 from .words import bounded_batches, hash_words, split_words
 
 
-class Gammas(NamedTuple):
-    """Random values of each slot (row) and position (column).
+class Values(NamedTuple):
+    """Random values of each position (row) and word (column)."""
 
-    Words share ``2 ** slot_bits`` slots by hash, which keeps the values in one
-    table of a fixed size; two words in one slot add up their counts.
-    """
-
-    rate: np.ndarray
-    shift: np.ndarray
+    rate: np.ndarray  # gamma-distributed, like key
+    shift: np.ndarray  # uniform
     key: np.ndarray
-    once: np.ndarray  # the sampling key of a word that occurs once
+    mark: np.ndarray  # what stands for the word in a fingerprint
+
+
+class Gammas:
+    """Draws the random values of words from their 64-bit hashes, for each of ``samples`` positions."""
+
+    def __init__(self, samples: int, seed: int):
+        random = np.random.Generator(np.random.PCG64(seed))
+        self.seeds = random.integers(0, 1 << 64, (3, samples, 1), np.uint64)
+
+    def draw(self, hashes: np.ndarray) -> Values:
+        first, second, third = (self._halves(hashes, seeds) for seeds in self.seeds)
+        # A gamma value of shape 2 is the negative logarithm of two uniform values' product.
+        rate, key = (-np.log(self._uniform(x[..., 0]) * self._uniform(x[..., 1])) for x in (first, second))
+        return Values(rate, self._uniform(third[..., 0]), key, third[..., 1] & np.uint32(0xFF))
+
+    @staticmethod
+    def _halves(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        x = (hashes ^ seeds) * np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(32)
+        return x.view(np.uint32).reshape(*x.shape, 2)
+
+    @staticmethod
+    def _uniform(x: np.ndarray) -> np.ndarray:
+        return (x.astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
 
 
-def draw_gammas(samples: int = 64, slot_bits: int = 16, seed: int = 1) -> Gammas:
-    random = np.random.Generator(np.random.PCG64(seed))
-    shape = (1 << slot_bits, samples)
-    rate = random.standard_gamma(2.0, shape, np.float32)
-    key = np.log(random.standard_gamma(2.0, shape, np.float32))
-    shift = random.random(shape, np.float32)
-    return Gammas(rate, shift, key, key + rate * shift - rate)
+def draw_gammas(samples: int = 64, seed: int = 1) -> Gammas:
+    return Gammas(samples, seed)
 
 
-def sample(texts: pa.Array, gammas: Gammas) -> np.ndarray:
-    """A row of samples per text: one byte each of the chosen word's slot and step.
+def sample(texts: pa.Array, gammas: Gammas, block: int = 2048) -> np.ndarray:
+    """A row of samples per text: one byte each that stands for the chosen word and its step.
 
     Chance makes two different samples equal once in 256 times. A text without
-    words has only zeros.
+    words has only zeros. Random values are drawn for ``block`` distinct words
+    at a time, whatever the length of the texts.
     """
     words = split_words(texts)
-    n_slots, samples = gammas.rate.shape
-    hashed = hash_words(words.vocabulary) & np.uint64(n_slots - 1)
-    slots = hashed.astype(np.int64)[words.codes]
-    out = np.zeros((len(texts), samples), np.uint8)
-    each = np.arange(samples)
-    for row, (a, b) in enumerate(zip(words.starts[:-1], words.starts[1:])):
+    hashes, n_rows = hash_words(words.vocabulary), len(texts)
+    # Every word of every text once, ordered by block and then by text.
+    pairs = (words.codes // block * n_rows + words.rows()) * block + words.codes % block
+    pairs, count = np.unique(pairs, return_counts=True)
+    row, word = pairs // block % n_rows, pairs % block
+    ends = np.searchsorted(pairs, np.arange(0, len(hashes) + block, block) * n_rows)
+    # A key's last byte gives way to the mark, so that the smallest key brings its mark along.
+    best = np.full((gammas.seeds.shape[1], n_rows), 0xFFFFFF00, np.uint32)
+    for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
         if a == b:
             continue
-        slot, count = np.unique(slots[a:b], return_counts=True)
-        keys = gammas.once[slot]
-        step = np.zeros(keys.shape, np.float32)
-        more = np.flatnonzero(count > 1)
-        if len(more):
-            rate, shift = gammas.rate[slot[more]], gammas.shift[slot[more]]
-            step[more] = np.floor(np.log(count[more], dtype=np.float32)[:, None] / rate + shift)
-            keys[more] = gammas.key[slot[more]] - rate * (step[more] - shift) - rate
-        best = keys.argmin(axis=0)
-        mark = slot[best] * 0x9E3779B1 + step[best, each].astype(np.int64) * 0x85EBCA77
-        out[row] = (mark >> 16) & 0xFF
-    return out
+        drawn = gammas.draw(hashes[k * block : (k + 1) * block])
+        once = drawn.key * np.exp(drawn.rate * (drawn.shift - 1))
+        keys = ((once.view(np.uint32) & np.uint32(0xFFFFFF00)) | drawn.mark)[:, word[a:b]]
+        more = np.flatnonzero(count[a:b] > 1)
+        for part in np.split(more, range(block, len(more), block)):
+            rate, shift, key, mark = (x[:, word[a:b][part]] for x in drawn)
+            rate = np.maximum(rate, np.float32(1e-7))
+            step = np.floor(np.log(count[a:b][part], dtype=np.float32) / rate + shift)
+            key = key * np.exp(rate * (shift - step - 1))
+            mark = (mark + (step.astype(np.int64) * 0x9E3779B1 >> 16).astype(np.uint32)) & np.uint32(0xFF)
+            keys[:, part] = (key.view(np.uint32) & np.uint32(0xFFFFFF00)) | mark
+        first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
+        at = row[a:b][first]
+        best[:, at] = np.minimum(best[:, at], np.minimum.reduceat(keys, first, axis=1))
+    return np.ascontiguousarray(best.T).astype(np.uint8)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -118,8 +142,9 @@ def compare_with_edits(docs: DataFrame, id: str = "doc_id", text: str = "text",
             texts = batch.column("text").to_pylist()
             thirds = [len(t) // 3 for t in texts]
             edited = [t[: len(t) - n] + after[:n] for t, n, after in zip(texts, thirds, texts[1:])]
-            own = sample(batch.column("text"), gammas)
-            new = sample(pa.array(edited, pa.string()), gammas)
+            # Together, as an edited text shares most of its words.
+            both = sample(pa.array([*texts, *edited], pa.string()), gammas)
+            own, new = both[: len(texts)], both[len(texts) :]
             out = pa.RecordBatch.from_arrays(
                 [
                     batch.column(id).slice(0, len(edited)),

@@ -181,6 +181,14 @@ def test_sample_likeness_estimates_weighted_jaccard(texts):
     assert weighted_samples.likeness(one, two) == pytest.approx(4 / 8, abs=0.08)
 
 
+def test_long_texts_without_a_common_word_are_unlike():
+    one, two = (" ".join(f"{name}{i}" for i in range(50_000)) for name in "ab")
+    half = " ".join([*one.split()[:25_000], *two.split()[:25_000]])
+    found = weighted_samples.sample(pa.array([one, two, half]), weighted_samples.draw_gammas(samples=512))
+    assert weighted_samples.likeness(found[0], found[1]) < 0.02
+    assert weighted_samples.likeness(found[0], found[2]) == pytest.approx(1 / 3, abs=0.08)
+
+
 def test_neighbours_follow_in_descending_order(docs, texts):
     got = rows(weighted_samples.compare_with_edits(docs))
     assert set(got) == set(texts) and all(got[i]["n_chars"] == len(texts[i]) for i in texts)
