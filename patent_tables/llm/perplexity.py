@@ -214,6 +214,37 @@ def measure(docs: DataFrame, model: list[list[Level]], order: int) -> DataFrame:
     )
 
 
+def fit_bands(passed: DataFrame, least: int) -> DataFrame:
+    """``_lang, _length, q``: quartiles of ``log_ppl`` for each language and doubling of the length.
+
+    They come from the nearest group with ``least`` texts: those of the same
+    language and length, of the neighbouring lengths too, of the language, of
+    these lengths in all languages, or else all texts.
+    """
+    anything, none = F.lit(None).cast("string"), F.lit(None).cast("long")
+    lang, length = F.col("lang"), F.col("_length")
+
+    def group(level: int, lang, length):
+        return F.struct(F.lit(level).alias("level"), lang.alias("of_lang"), length.alias("of_length"))
+
+    near = [length + d for d in (-1, 0, 1)]
+    member = [group(0, lang, length), *(group(1, lang, n) for n in near), group(2, lang, none)]
+    member += [*(group(3, anything, n) for n in near), group(4, anything, none)]
+    groups = (
+        passed.select("log_ppl", F.explode(F.array(*member)).alias("group"))
+        .groupBy("group.level", "group.of_lang", "group.of_length")
+        .agg(F.count("log_ppl").alias("n"), F.percentile_approx("log_ppl", [0.25, 0.75], 1000).alias("q"))
+        .where((F.col("n") >= least) | (F.col("level") == 4))
+    )
+    choice = [group(0, lang, length), group(1, lang, length), group(2, lang, none)]
+    choice += [group(3, anything, length), group(4, anything, none)]
+    wanted = passed.select("lang", "_length").distinct()
+    wanted = wanted.select(lang.alias("_lang"), "_length", F.inline(F.array(*choice)).alias("_level", "_of", "_size"))
+    same = F.col("_of").eqNullSafe(F.col("of_lang")) & F.col("_size").eqNullSafe(F.col("of_length"))
+    found = wanted.join(groups, (F.col("_level") == F.col("level")) & same)
+    return found.groupBy("_lang", "_length").agg(F.min_by("q", "level").alias("q"))
+
+
 def judge_quality(
     docs: DataFrame,
     id: str = "doc_id",
@@ -223,6 +254,7 @@ def judge_quality(
     max_entries: int = 1 << 20,
     spread: float = 3.0,
     margin: float = 0.05,
+    least: int = 20,
 ) -> DataFrame:
     """Measures of each text, whether it fails the base rules, and whether to keep it.
 
@@ -232,7 +264,8 @@ def judge_quality(
     texts that pass the base rules, widened on both sides by ``spread`` times
     its width and by ``margin`` at least. Above are texts unlike the language,
     below those more monotonous than it. Short texts vary more, so each
-    doubling of the length has its own band. Texts with a null language share
+    doubling of the length has its own band; where fewer than ``least`` texts
+    would set it, similar ones join them. Texts with a null language share
     theirs. One row per input row; null texts have no words and fail.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
@@ -242,14 +275,10 @@ def judge_quality(
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1))))
-    quartiles = F.percentile_approx("log_ppl", [0.25, 0.75], 1000)
     low, high = F.col("q")[0], F.col("q")[1]
     more = F.greatest(spread * (high - low), F.lit(margin))
-    bands = (
-        measured.where(~failed)
-        .groupBy("lang", length.alias("_length"))
-        .agg(quartiles.alias("q"))
-        .select(F.col("lang").alias("_lang"), "_length", (low - more).alias("lower"), (high + more).alias("upper"))
+    bands = fit_bands(measured.where(~failed).select("lang", length.alias("_length"), "log_ppl"), least).select(
+        "_lang", "_length", (low - more).alias("lower"), (high + more).alias("upper")
     )
     inside = F.coalesce(F.col("log_ppl").between(F.col("lower"), F.col("upper")), F.lit(False))
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("_lang")) & (length == F.col("_length")), "left").select(

@@ -115,6 +115,19 @@ def test_measures_of_quality(docs, texts):
         assert got[i]["base_failed"] or len(words) >= 50
 
 
+def test_single_texts_do_not_set_their_own_band(spark):
+    # Made-up texts: plain ones in one language, and noise that is the only text of its language and length.
+    rng = random.Random(4)
+    words = ["".join(rng.choices(["ka", "to", "mi", "ru"], k=3)) for _ in range(64)]
+    noise = lambda n: " ".join("".join(chr(rng.randint(33, 126)) for _ in range(7)) for _ in range(n))
+    data = [(i, " ".join(rng.choices(words, k=100)), "aa") for i in range(200)]
+    data += [(900, noise(100), "bb"), (901, noise(3000), "aa")]
+    got = rows(perplexity.judge_quality(spark.createDataFrame(data, "doc_id long, text string, lang string")))
+    assert not got[900]["base_failed"] and not got[901]["base_failed"]
+    assert not got[900]["kept"] and not got[901]["kept"]
+    assert sum(got[i]["kept"] for i in range(200)) > 190
+
+
 def test_size_classes_pack_like_single_pieces():
     rng = random.Random(5)
     for _ in range(50):
