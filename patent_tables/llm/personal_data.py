@@ -85,7 +85,10 @@ class Rewritten(NamedTuple):
         """Replace each match by ``write(match)``, which stands for all of it."""
         parts, at = [], 0
         for m in pattern.finditer(self.text):
-            new, n = write(m), len(write(m))
+            new = write(m)
+            if new == m[0]:
+                continue
+            n = len(new)
             begin, end = self.starts[m.start()], self.ends[m.end() - 1]
             parts.append(self._slice(at, m.start()))
             parts.append(Rewritten(new, np.full(n, begin), np.full(n, end), np.ones(n, bool)))
@@ -116,18 +119,46 @@ DISGUISED = re.compile(
 
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine oh".split(), "01234567890"))
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-# From four digit words in a row on; fewer are ordinary prose.
-SPELLED = re.compile(rf"(?:\bplus[ ,-]+)?\b{_DIGIT}(?:[ ,-]+{_DIGIT}){{3,}}\b", re.IGNORECASE)
+_RUN = rf"{_DIGIT}(?:[ ,-]+{_DIGIT})*"
+# Four digit words in a row or more, or any number of them after a plus or
+# between digits; others are ordinary prose.
+SPELLED = re.compile(
+    rf"\bplus[ ,-]+{_RUN}\b|\b{_DIGIT}(?:[ ,-]+{_DIGIT}){{3,}}\b|(?<=[0-9][ -]){_RUN}(?=[ -][0-9])", re.IGNORECASE
+)
+# Four numbers with "dot" between them, each in digits or spelled.
+DOTTED = re.compile(rf"\b(?:{_RUN}|[0-9]+)(?:(?: dot |\.)(?:{_RUN}|[0-9]+)){{3}}\b", re.IGNORECASE)
 # (at), [dot] and the like, also around the sign itself.
 BRACKETED = re.compile(r"[ ]?[(\[{<][ ]?(at|dot|@|\.)[ ]?[)\]}>][ ]?", re.IGNORECASE)
-# name at host dot domain, without brackets; the ending tells it from prose.
-ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es|nl|us"
+# name at host dot domain, without brackets; the ending tells it from prose:
+# a country's or one of the common others.
+COUNTRIES = """
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd
+cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf
+gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km
+kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz
+na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg
+sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc
+ve vg vi vn vu wf ws ye yt za zm zw"""
+OTHERS = """com org net edu gov mil int info biz name pro mobi app dev online site shop store tech cloud xyz club blog
+live email agency digital group world life news media studio design systems solutions network company"""
+ENDINGS = "|".join([*COUNTRIES.split(), *OTHERS.split()])
+_HOST = r"(?!(?:the|an?|this|that|each|every|one|its?|his|her|their|our|your|my)\b)[A-Za-z0-9-]+"
 SPOKEN = re.compile(
     r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]+)(?: at |@)"
-    rf"([A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)(?:{ENDINGS})\b)",
+    rf"({_HOST}(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)(?:{ENDINGS})\b)",
+    re.IGNORECASE,
+)
+# What stands before "at" and a web address in prose.
+NO_NAMES = set(
+    """us me him her them it you is are was were be been here there and or only also now online available accessible
+    look looking found find visit hosted located published posted listed shown page site website web more read see
+    code source project documentation details information""".split()
+)
+HINT = re.compile(
+    rf"{BRACKETED.pattern}| dot | at [a-z0-9.-]+\.[a-z]|\b{_DIGIT}[ ,-]+{_DIGIT}\b"
+    rf"|\bplus[ ,-]+{_DIGIT}\b|[0-9][ -]{_DIGIT}[ -][0-9]",
     re.IGNORECASE,
 )
-HINT = re.compile(rf"{BRACKETED.pattern}| dot |\b{_DIGIT}[ ,-]+{_DIGIT}\b", re.IGNORECASE)
 
 
 def _plain_character(c: str) -> str:
@@ -145,8 +176,15 @@ def _spoken_digits(m: re.Match) -> str:
     return "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
 
 
+def _dotted_numbers(m: re.Match) -> str:
+    parts = re.split(r" dot |\.", m[0].lower())
+    return ".".join("".join(DIGIT_WORDS.get(w, w) for w in re.split(r"[ ,-]+", part)) for part in parts)
+
+
 def _spoken_address(m: re.Match) -> str:
-    return m[0] if " " not in m[0] else f"{m[1]}@{re.sub(' dot ', '.', m[2], flags=re.IGNORECASE)}"
+    if " " not in m[0] or (" dot " not in m[0].lower() and m[1].lower() in NO_NAMES):
+        return m[0]
+    return f"{m[1]}@{re.sub(' dot ', '.', m[2], flags=re.IGNORECASE)}"
 
 
 def find_disguised(text: str) -> list[tuple[str, int, int]]:
@@ -159,8 +197,8 @@ def find_disguised(text: str) -> list[tuple[str, int, int]]:
     if strange:
         plain = plain.sub(DISGUISED, lambda m: _plain_character(m[0]))
     plain = plain.sub(BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else ".")
-    if " dot " in plain.text.lower():
-        plain = plain.sub(SPOKEN, _spoken_address)
+    plain = plain.sub(SPOKEN, _spoken_address)
+    plain = plain.sub(DOTTED, _dotted_numbers)
     plain = plain.sub(SPELLED, _spoken_digits)
     return [
         (kind, int(plain.starts[a]), int(plain.ends[b - 1]))

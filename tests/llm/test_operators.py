@@ -179,6 +179,13 @@ def test_rows_keep_their_own_language_whatever_their_id(spark):
         ("host 10.0.0.255 or 10.0.0.256", ["10.0.0.255"]),
         ("card 4111 1111 1111 1111, not 4111 1111 1111 1112", ["4111 1111 1111 1111"]),
         ("look at the dot on one or two maps", []),
+        ("look at the dot in the middle, or ask us at example.com", []),
+        ("host 192 dot 168 dot 1 dot 10 is up", ["192 dot 168 dot 1 dot 10"]),
+        ("host one nine two dot one six eight dot one dot one", ["one nine two dot one six eight dot one dot one"]),
+        ("write anna at firma dot it today", ["anna at firma dot it"]),
+        ("write anna at mail dot firma dot ca today", ["anna at mail dot firma dot ca"]),
+        ("write anna at example.com today", ["anna at example.com"]),
+        ("ring plus four nine 176 5555 five 012 now", ["plus four nine 176 5555 five 012"]),
     ],
 )
 def test_personal_data_lies_where_it_is_reported(text, found):
