@@ -10,7 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, lines, mixing, packing, passages, perplexity, personal_data, simhash, token_counts, weighted_samples
+from . import (
+    collocations,
+    language,
+    lines,
+    mixing,
+    packing,
+    passages,
+    perplexity,
+    personal_data,
+    simhash,
+    token_counts,
+    weighted_samples,
+)
 
 SEQUENCE_TOKENS = 4096
 
@@ -85,3 +97,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint beside that of an edited copy and of its neighbour."""
     return weighted_samples.compare_with_edits(documents(spark, folder))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together best."""
+    return collocations.find_collocations(documents(spark, folder))
