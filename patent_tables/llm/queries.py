@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
+    byte_passages,
     collocations,
     language,
     lines,
@@ -102,3 +103,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together best."""
     return collocations.find_collocations(documents(spark, folder))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses to strings of 400 bytes found elsewhere as well."""
+    cut = byte_passages.remove_repeated_bytes(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
