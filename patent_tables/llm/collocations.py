@@ -70,19 +70,40 @@ def read_words(texts: pa.Array, seeds: np.ndarray) -> Occurrences:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | first[1:])) + 1
     rows = np.searchsorted(offsets, starts, "right") - 1
-    pieces = np.cumsum(stop)[starts] if len(starts) else starts
+    pieces = np.cumsum(stop, dtype=np.int32)[starts]
     joined = np.append((rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1]), False)[: len(starts)]
-    # A word's hash is a difference of two running sums, moved to the same power.
-    up = np.full(len(text) + 1, _BASE, np.uint64)
-    down = np.full(len(text) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    up, down = np.cumprod(up), np.cumprod(down)
-    letters = mix(np.arange(1, 257, dtype=np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[text] * down[:-1], dtype=np.uint64)])
-    ids = mix((sums[ends] - sums[starts]) * up[starts] + seeds[rows] * (ends - starts).astype(np.uint64))
+    sizes = ends - starts
+    ids = mix(_word_hashes(text, starts, ends) + seeds[rows] * sizes.astype(np.uint64))
     return Occurrences(ids, starts, ends, rows, joined, text)
 
 
+def _word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = 1 << 20) -> np.ndarray:
+    """A polynomial over the letters of each word, modulo 2^64, a block of text at a time.
+
+    The base is odd and so has an inverse: a word's value is a difference of two
+    running sums, moved to the same power.
+    """
+    letters = mix(np.arange(1, 257, dtype=np.uint64))
+    up = down = np.empty(0, np.uint64)
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(int(np.searchsorted(ends, begin + block, "right")), first + 1)
+        part = text[begin : ends[last - 1]]
+        if len(part) >= len(up):
+            up = np.full(len(part) + 1, _BASE, np.uint64)
+            down = np.full(len(part) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+            up[0] = down[0] = 1
+            up, down = np.cumprod(up), np.cumprod(down)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(letters[part] * down[: len(part)], out=sums[1:])
+        at = starts[first:last] - begin
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[at]) * up[at]
+        first = last
+    return hashes
+
+
 def _languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct languages of a batch, each row's number among them and its seed for word ids."""
     import xxhash
@@ -231,32 +252,23 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int):
         words, codes = np.unique(np.append(np.uint64(0), entries), return_inverse=True)
         return _build(words, codes[1:].reshape(-1, ORDER), np.concatenate([t.counts for t in tries]))
 
-    held: list[Trie] = []
-    size, room = 0, 2_000_000  # entries held before they are merged
+    held: dict[int, list[bytes]] = {}
     for batch in batches:
-        for run in batch.column(1):
-            held.append(Trie.unpack(run.as_py()))
-            size += len(held[-1].counts)
-            if size > room:
-                held = [merged(held)]
-                size = len(held[0].counts)
-                room = max(room, 2 * size)
-    if not held:
-        return
-    trie = merged(held)
-    entries = np.concatenate([np.repeat(trie.nodes, trie.sizes, axis=0), trie.below], axis=1)
-    for length in range(2, ORDER + 1):
-        longer = entries[:, length - 1] > 0
-        part, counts = entries[longer, :length], trie.counts[longer]
-        if not len(part):
-            continue
-        new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]).any(axis=1)))
-        n = np.add.reduceat(counts, new)
-        found = part[new[n >= least]]
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(found.view(np.int64).ravel()), length).cast(
-            pa.list_(pa.int64())
-        )
-        yield pa.RecordBatch.from_arrays([lists, pa.array(n[n >= least])], names=["words", "n"])
+        for bucket, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            held.setdefault(bucket, []).append(run)
+    for bucket in list(held):
+        trie = merged([Trie.unpack(run) for run in held.pop(bucket)])
+        entries = np.concatenate([np.repeat(trie.nodes, trie.sizes, axis=0), trie.below], axis=1)
+        for length in range(2, ORDER + 1):
+            longer = entries[:, length - 1] > 0
+            part, counts = entries[longer, :length], trie.counts[longer]
+            if not len(part):
+                continue
+            new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]).any(axis=1)))
+            n = np.add.reduceat(counts, new)
+            ids = pa.array(part[new[n >= least]].view(np.int64).ravel())
+            lists = pa.FixedSizeListArray.from_arrays(ids, length).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([lists, pa.array(n[n >= least])], names=["words", "n"])
 
 
 def count_phrases(docs: DataFrame, least: int = 30, filter_bits: int = 1 << 25) -> tuple[DataFrame, DataFrame]:
@@ -266,14 +278,15 @@ def count_phrases(docs: DataFrame, least: int = 30, filter_bits: int = 1 << 25)
     times, and a row without a word for all words of a language. The phrases
     have ``words`` (ids) and ``n``, one word included.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * partitions  # a task merges one bucket at a time
     counted = docs.mapInArrow(_word_counts, "id long, lang string, word string, n long")
     totals = counted.groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
     vocabulary = materialize(totals.where(F.col("word").isNull() | (F.col("n") >= least)), "vocabulary")
     single = vocabulary.where(F.col("word").isNotNull())
     frequent = _filter_of(single, filter_bits)
     runs = docs.mapInArrow(lambda it: _spill(it, frequent, buckets), "bucket int, run binary")
-    dealt = runs.repartitionById(buckets, F.col("bucket"))
+    dealt = runs.repartitionById(partitions, F.col("bucket") % partitions)
     phrases = dealt.mapInArrow(lambda it: _merge(it, least), "words array<long>, n long")
     return vocabulary, materialize(phrases.unionByName(single.select(F.array("id").alias("words"), "n")), "phrases")
 
