@@ -349,7 +349,8 @@ def remove_repeated_bytes(
         ),
         "anchors",
     )
-    again = anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written, so that the join can split a hash that very many anchors share.
+    again = materialize(anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
     wanted = (
         anchors.join(again, "hash")
         .groupBy("one", "two")

@@ -193,10 +193,12 @@ class Trie(NamedTuple):
         return Trie(self.nodes[first:last], self.sizes[first:last], self.below[below], self.counts[below])
 
 
-def _build(words: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> Trie:
-    """A trie of entries, given as numbers of ``words`` (sorted ids, 0 first)."""
-    upper = (entries[:, 0].astype(np.uint64) << np.uint64(32)) | entries[:, 1].astype(np.uint64)
-    lower = (entries[:, 2].astype(np.uint64) << np.uint64(32)) | entries[:, 3].astype(np.uint64)
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+
+def _build(words: np.ndarray, upper: np.ndarray, lower: np.ndarray, counts: np.ndarray) -> Trie:
+    """A trie of entries, given as two pairs each of numbers of ``words`` (sorted ids, 0 first)."""
     order = np.lexsort((lower, upper))
     upper, lower, counts = upper[order], lower[order], counts[order]
     node = np.append(True, upper[1:] != upper[:-1])[: len(upper)]
@@ -205,31 +207,31 @@ def _build(words: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> Trie:
     at = np.flatnonzero(node[new])
     sizes = np.diff(np.append(at, len(new)))
     split = lambda x: np.stack([words[x >> np.uint64(32)], words[x & np.uint64(0xFFFFFFFF)]], 1)
-    return Trie(split(upper[new][at]), sizes, split(lower[new]), counts)
+    return Trie(split(upper[new[at]]), sizes, split(lower[new]), counts)
 
 
 def _spill(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int):
     """``bucket, run``: the trie of each few MB of text, cut into the subtrees of each bucket."""
-    for batch in bounded_batches(batches, max_bytes=12 << 20):
+    for batch in bounded_batches(batches):
         words = read_words(batch.column("text"), _languages(batch)[2])
         common = np.flatnonzero(_passes(frequent, words.ids))
         ids, codes = np.unique(words.ids[common], return_inverse=True)
-        number = np.zeros(len(words.ids) + ORDER, np.uint32)
+        n = len(words.ids)
+        joined = np.append(words.joined, np.zeros(ORDER, bool))
+        del words
+        number = np.zeros(n + ORDER, np.uint32)
         number[common] = codes + 1
         # An entry goes on while words are common and their piece lasts.
-        n = len(words.ids)
-        entries = np.zeros((n, ORDER), np.uint32)
-        entries[:, 0] = number[:n]
-        goes_on = number[:n] > 0
-        joined = np.concatenate([words.joined, np.zeros(ORDER, bool)])
+        entry = [number[:n]]
         for k in range(1, ORDER):
-            goes_on = goes_on & joined[k - 1 : n + k - 1]
-            entries[:, k] = np.where(goes_on, number[k : n + k], 0)
-            goes_on = entries[:, k] > 0
-        entries = entries[entries[:, 1] > 0]
-        if not len(entries):
+            entry.append(np.where((entry[-1] > 0) & joined[k - 1 : n + k - 1], number[k : n + k], 0))
+        long = entry[1] > 0
+        upper, lower = (_pairs(entry[k][long], entry[k + 1][long]) for k in (0, 2))
+        del common, codes, joined, number, entry, long
+        if not len(upper):
             continue
-        trie = _build(np.append(np.uint64(0), ids), entries, np.ones(len(entries), np.int64))
+        trie = _build(np.append(np.uint64(0), ids), upper, lower, np.ones(len(upper), np.int32))
+        del upper, lower
         bucket = (mix(trie.nodes[:, 0] ^ mix(trie.nodes[:, 1])) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")  # within a bucket the nodes stay sorted
         firsts = np.concatenate([[0], np.cumsum(trie.sizes)])[order]
@@ -250,7 +252,9 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int):
         heads = [np.repeat(t.nodes, t.sizes, axis=0) for t in tries]
         entries = np.concatenate([np.concatenate(heads), np.concatenate([t.below for t in tries])], axis=1)
         words, codes = np.unique(np.append(np.uint64(0), entries), return_inverse=True)
-        return _build(words, codes[1:].reshape(-1, ORDER), np.concatenate([t.counts for t in tries]))
+        codes = codes[1:].reshape(-1, ORDER)
+        upper, lower = _pairs(codes[:, 0], codes[:, 1]), _pairs(codes[:, 2], codes[:, 3])
+        return _build(words, upper, lower, np.concatenate([t.counts for t in tries]))
 
     held: dict[int, list[bytes]] = {}
     for batch in batches:
