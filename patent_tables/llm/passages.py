@@ -61,11 +61,14 @@ def _send(batches, window: int, buckets: int):
         _, first, at, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         sent = np.zeros(len(hashes), bool)
         sent[first] = True
+        # Windows of a text that go to the same bucket follow each other.
+        places, together = np.unique(rows * buckets + bucket, return_counts=True)
         layout = {
             "ids": batch.column(0).to_pylist(),
             "marks": batch.column(1).to_pylist(),
             "sizes": np.bincount(rows, minlength=batch.num_rows),
-            "buckets": np.bincount(rows * buckets + bucket, minlength=batch.num_rows * buckets).astype(np.uint32),
+            "buckets": (places % buckets).astype(np.uint32),
+            "together": together.astype(np.uint32),
             "sent": np.packbits(sent),
             "again": np.packbits(times[at] > 1),
         }
@@ -107,7 +110,7 @@ def _collect(batches, buckets: int):
         sizes, n = layout["sizes"], int(layout["sizes"].sum())
         sent = np.unpackbits(layout["sent"], count=n).astype(bool)
         repeated = np.unpackbits(layout["again"], count=n).astype(bool)
-        bucket = np.repeat(np.tile(np.arange(buckets), len(sizes)), layout["buckets"])
+        bucket = np.repeat(layout["buckets"], layout["together"])
         order = np.flatnonzero(sent)
         order = order[np.argsort(bucket[order], kind="stable")]
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))

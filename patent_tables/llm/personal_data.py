@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,7 +63,8 @@ def find_plain(text: str) -> dict[str, list[Span]]:
     if "@" in text:
         found["email"] = list(_emails(text))
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found["ip"].append(m.span())
     for m in CARD.finditer(text):
         if len(m[0]) >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and _passes_luhn(d):
@@ -83,16 +84,19 @@ class Rewritten(NamedTuple):
 
     def sub(self, pattern: re.Pattern, write) -> Rewritten:
         """Replace each match by ``write(match)``, which stands for all of it."""
+        return self.replace((*m.span(), write(m)) for m in pattern.finditer(self.text))
+
+    def replace(self, changes: Iterable[tuple[int, int, str]]) -> Rewritten:
+        """Put a new text in place of each stretch, given in order; it stands for all of the stretch."""
         parts, at = [], 0
-        for m in pattern.finditer(self.text):
-            new = write(m)
-            if new == m[0]:
+        for first, last, new in changes:
+            if new == self.text[first:last]:
                 continue
             n = len(new)
-            begin, end = self.starts[m.start()], self.ends[m.end() - 1]
-            parts.append(self._slice(at, m.start()))
+            begin, end = self.starts[first], self.ends[last - 1]
+            parts.append(self._slice(at, first))
             parts.append(Rewritten(new, np.full(n, begin), np.full(n, end), np.ones(n, bool)))
-            at = m.end()
+            at = last
         if not parts:
             return self
         parts.append(self._slice(at, len(self.text)))
@@ -125,8 +129,8 @@ _RUN = rf"{_DIGIT}(?:[ ,-]+{_DIGIT})*"
 SPELLED = re.compile(
     rf"\bplus[ ,-]+{_RUN}\b|\b{_DIGIT}(?:[ ,-]+{_DIGIT}){{3,}}\b|(?<=[0-9][ -]){_RUN}(?=[ -][0-9])", re.IGNORECASE
 )
-# Four numbers with "dot" between them, each in digits or spelled.
-DOTTED = re.compile(rf"\b(?:{_RUN}|[0-9]+)(?:(?: dot |\.)(?:{_RUN}|[0-9]+)){{3}}\b", re.IGNORECASE)
+# A number in digits or spelled, as long as it goes on.
+NUMBER = re.compile(rf"\b(?:{_DIGIT}\b(?:[ ,-]++{_DIGIT}\b)*+|[0-9]++\b)", re.IGNORECASE)
 # (at), [dot] and the like, also around the sign itself.
 BRACKETED = re.compile(r"[ ]?[(\[{<][ ]?(at|dot|@|\.)[ ]?[)\]}>][ ]?", re.IGNORECASE)
 # name at host dot domain, without brackets; the ending tells it from prose:
@@ -176,9 +180,17 @@ def _spoken_digits(m: re.Match) -> str:
     return "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
 
 
-def _dotted_numbers(m: re.Match) -> str:
-    parts = re.split(r" dot |\.", m[0].lower())
-    return ".".join("".join(DIGIT_WORDS.get(w, w) for w in re.split(r"[ ,-]+", part)) for part in parts)
+def _dotted_numbers(text: str) -> Iterator[tuple[int, int, str]]:
+    """Stretches of four numbers with a dot, or "dot", between them, and how they look in digits."""
+    row: list[re.Match] = []
+    for m in NUMBER.finditer(text):
+        if row and text[row[-1].end() : m.start()].lower() not in (" dot ", "."):
+            row = []
+        row.append(m)
+        if len(row) == 4:
+            numbers = ("".join(DIGIT_WORDS.get(w, w) for w in re.split(r"[ ,-]+", x[0].lower())) for x in row)
+            yield row[0].start(), m.end(), ".".join(numbers)
+            row = []
 
 
 def _spoken_address(m: re.Match) -> str:
@@ -198,7 +210,7 @@ def find_disguised(text: str) -> list[tuple[str, int, int]]:
         plain = plain.sub(DISGUISED, lambda m: _plain_character(m[0]))
     plain = plain.sub(BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else ".")
     plain = plain.sub(SPOKEN, _spoken_address)
-    plain = plain.sub(DOTTED, _dotted_numbers)
+    plain = plain.replace(_dotted_numbers(plain.text))
     plain = plain.sub(SPELLED, _spoken_digits)
     return [
         (kind, int(plain.starts[a]), int(plain.ends[b - 1]))
@@ -234,7 +246,8 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
 
     ``n_email, n_ip, n_card, n_phone`` count the plain spans, ``base_sha256``
     is the hash of their list, and ``spans`` lists them with the disguised
-    ones. One row per input row; a null text has no spans.
+    ones. One row per input row; a null text has no spans, and very long texts
+    are read whole, in time that grows with their length.
     """
 
     def find(batches):

@@ -2,9 +2,12 @@
 
 A huge text is encoded in overlapping chunks, so that memory stays bounded.
 Two neighbouring chunks are spliced where both begin a token at the same
-character and the model provably cannot join the two sides: a space that
-follows another character, if no piece of the vocabulary holds such a pair.
-If the overlap has no such place, it is doubled, up to the whole chunk.
+character and the model provably cannot join the two sides: where no piece of
+the vocabulary holds the two characters side by side, since every merge makes
+a piece. This needs a model that leaves characters as they are and spells
+unknown ones in bytes; with others, only spaces are such places.
+If the overlap has no such place, it is doubled, up to the whole chunk, and
+then the chunk is.
 """
 
 from __future__ import annotations
@@ -32,11 +35,14 @@ class ChunkedCounter:
 
     def __init__(self, model: bytes, chunk_bytes: int = 1 << 19, overlap_bytes: int = 1 << 10):
         import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.chunk, self.overlap = chunk_bytes, overlap_bytes
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
-        self.joins_words = any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+        made = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.exact = made.normalizer_spec.name == "identity" and made.trainer_spec.byte_fallback
 
     def count(self, texts: list[str]) -> list[int]:
         sizes = [len(t.encode()) for t in texts]
@@ -53,8 +59,12 @@ class ChunkedCounter:
         return [begin + p.begin for p in found.pieces]
 
     def _stable(self, data: bytes, at: int) -> bool:
-        before = data[:at] if at < 3 else data[at - 3 : at]
-        return not self.joins_words and data[at] == 32 and not before.endswith((b" ", SPACE.encode()))
+        """Whether no token can cover both the character at ``at`` and the one before."""
+        end = at + 1
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        pair = data[_character(data, at - 1) : end].decode().replace(" ", SPACE)
+        return pair not in self.joined and (self.exact or pair[1] == SPACE)
 
     def _spliced(self, data: bytes) -> int:
         total, begin, end, counted = 0, 0, _character(data, self.chunk), 0
@@ -70,7 +80,7 @@ class ChunkedCounter:
                 place = max((p for p in common if first < p and self._stable(data, p)), default=None)
                 width *= 2
             if place is None:  # the overlap has grown to the whole chunk
-                end = _character(data, end + self.chunk)
+                end = _character(data, 2 * end - begin)
                 here = self._starts(data, begin, end)
                 continue
             total += sum(counted <= p < place for p in here)

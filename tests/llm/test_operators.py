@@ -283,3 +283,21 @@ def test_empty_tables_give_no_rows(docs):
         mixing.mix(none),
     ):
         assert result.count() == 0
+
+
+def test_plain_identifiers_with_many_zeros_and_long_runs_of_digit_words():
+    zeros = "0" * 5000
+    assert personal_data.find_all(f"x {zeros}7.1.1.1 y")[0]["ip"] == [(2, 5009)]
+    text = "one " * 50_000 + "dot two dot three dot four"
+    assert personal_data.find_all(text)[1]["ip"] == []  # the first number is too large
+    spoken = "host one nine two dot one six eight dot 1 dot one."
+    assert personal_data.find_all(spoken)[1]["ip"] == [(5, 49)]
+
+
+@needs_tokenizers
+def test_texts_without_spaces_are_spliced():
+    rng = random.Random(5)
+    text = "".join(chr(rng.choice([rng.randrange(0x4E00, 0x6000), rng.randrange(0x4E00, 0x4E40)])) for _ in range(9000))
+    model = token_counts.read_tokenizer("piece_bpe_32k.model")
+    for odd in (text, "a" * 5000, text[:50] + "▁ x" * 900):
+        assert token_counts.ChunkedCounter(model, 1000, 30).count([odd]) == token_counts.ChunkedCounter(model).count([odd])
