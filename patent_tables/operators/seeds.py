@@ -20,6 +20,7 @@ NA_TOKENS = (
     "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A", "#NA",
 )
 
+LONGEST_NUMBER = 1000
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -47,17 +48,39 @@ def drop_empty_keys(df: DataFrame, key: str) -> DataFrame:
 
 def parse_number(c: Column | str) -> Column:
     """Decimal text (sign, fraction, exponent; edge white space ignored)
-    truncated toward zero to a whole number; NULL if it does not parse."""
+    truncated toward zero to a whole number, as text of any length.
+
+    NULL if it does not parse or has over ``LONGEST_NUMBER`` digits.
+    """
     s = py_strip(_col(c))
-    exact = s.try_cast("decimal(38,18)").try_cast("bigint").cast("decimal(38,0)")
-    # Larger numbers leave fewer places for a fraction.
-    large = s.try_cast("decimal(38,4)")
-    whole = F.when(large < 0, F.ceil(large)).otherwise(F.floor(large)).cast("decimal(38,0)")
-    return F.when(s.rlike(_DECIMAL), F.coalesce(exact, whole))
+    part = lambda i: F.regexp_extract(s, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?", i)
+    power = F.when(part(4) == "", F.lit(0)).otherwise(
+        F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), -(10**9)).otherwise(10**9))
+    )
+    digits = F.concat(part(2), part(3))
+    significant = F.regexp_replace(digits, "^0+", "")
+    # Digits before the decimal point, once it has moved by the exponent.
+    whole = F.length(part(2)) - F.length(digits) + F.length(significant) + power.cast("long")
+    number = F.when((significant == "") | (whole <= 0), F.lit("0")).when(
+        whole <= LONGEST_NUMBER,
+        F.concat(F.when(part(1) == "-", "-").otherwise(""), F.rpad(significant, whole.cast("int"), "0")),
+    )
+    return F.when(s.rlike(_DECIMAL), number)
+
+
+def number_rank(number: Column) -> Column:
+    """Text that sorts as the whole numbers of ``parse_number`` do by value."""
+    digits = F.ltrim(number, F.lit("-"))
+    size = F.length(digits)
+    above = F.concat(F.lit("1"), F.lpad(size.cast("string"), 4, "0"), digits)
+    below = F.concat(
+        F.lit("0"), F.lpad((9999 - size).cast("string"), 4, "0"), F.translate(digits, "0123456789", "9876543210")
+    )
+    return F.when(number.startswith("-"), below).otherwise(above)
 
 
 def coerce_numeric_keys(df: DataFrame, key: str, name: str = "number") -> DataFrame:
-    """Parse ``key`` as a number, drop failures, keep the integer in ``name``."""
+    """Parse ``key`` as a number, drop failures, keep the integer's text in ``name``."""
     return df.withColumn(name, parse_number(key)).where(F.col(name).isNotNull())
 
 
@@ -79,7 +102,7 @@ def page_urls(df: DataFrame, base: str, key: str = "publication_number", name: s
 
 def newest_first_order(year: str = "year", line: str = "line_no") -> list:
     """Year descending with missing or unparseable years last, then file order."""
-    return [parse_number(year).desc_nulls_last(), F.col(line).asc()]
+    return [number_rank(parse_number(year)).desc_nulls_last(), F.col(line).asc()]
 
 
 def clean_us(us: DataFrame) -> DataFrame:
@@ -90,7 +113,7 @@ def clean_us(us: DataFrame) -> DataFrame:
     numeric = coerce_numeric_keys(kept, "patent_num")
     keyed = publication_keys(numeric, "US", "number")
     ordered = keyed.select(
-        "line_no", "publication_number", "original_number", parse_number("year").alias("_year")
+        "line_no", "publication_number", "original_number", number_rank(parse_number("year")).alias("_year")
     )
     positioned = with_position(
         ordered, [F.col("_year").desc_nulls_last(), F.col("line_no").asc()], "pos"
