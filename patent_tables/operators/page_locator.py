@@ -1,12 +1,13 @@
 """Locate the raw strings of captured patent pages in one Arrow pass.
 
-This is the only Python step of page extraction. For each page it builds a
-light element tree with the standard library's ``html.parser`` and returns
-the raw text of the handful of elements the extraction rules need; all
-cleaning (stripping, sanitising, counting, exploding citation rows) happens
-afterwards in Spark column expressions.
+This is the only Python step of page extraction. The standard library's
+``html.parser`` streams each page's tags past a set of selectors, which note
+only the elements that the extraction rules need, and text only while an
+element whose text is wanted is open. All cleaning (stripping, sanitising,
+counting, exploding citation rows) happens afterwards in Spark column
+expressions.
 
-Tree rules (those of a forgiving HTML tree builder):
+Rules (those of a forgiving HTML tree builder):
 
 * an end tag closes the nearest open element of that name, or is ignored;
   nothing is closed implicitly except void elements such as ``br``;
@@ -38,7 +39,7 @@ PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
 HIDDEN_TEXT = frozenset({"script", "style", "template", "rt", "rp"})
 _ASCII_SPACES = " \t\n\r\x0c"
 _SPECIAL = VOID_ELEMENTS | PRESERVE_WHITESPACE | HIDDEN_TEXT
-_NO_ATTRS: dict = {}
+_PIECES = ("nl_claim_pieces", "nl_description_pieces")
 
 ABSTRACT_CLASS = "abstract style-scope patent-text"
 STATUS_CLASS = "legal-status style-scope application-timeline"
@@ -46,117 +47,185 @@ STATUS_TITLE_CLASS = "title-text style-scope application-timeline"
 ENGLISH_CLASS = "notranslate style-scope patent-text"
 
 
+def _with_id(*ids):
+    return lambda attrs: attrs.get("id") in ids
+
+
+def _any(attrs):
+    return True
+
+
+def _words(attrs) -> list[str]:
+    return (attrs.get("class") or "").split()
+
+
+# Elements that some rule asks for, besides those of ENGLISH_CLASS: by name,
+# which of them, and the field that needs their text ("" for one always read,
+# None where only the element counts).
+_SELECTORS = {
+    "title": [(_any, "")],
+    "h1": [(_with_id("title"), "")],
+    "h3": [(_any, "")],
+    "a": [(lambda attrs: attrs.get("href") in ("#citedBy", "#patentCitations"), "")],
+    "section": [(_with_id("claims"), None)],
+    "claim": [(_any, None)],
+    "description": [(_any, None)],
+    "p": [(_any, None)],
+    "patent-text": [
+        (lambda attrs: attrs.get("name") == "claims", "us_claims"),
+        (lambda attrs: attrs.get("name") == "description", "us_description"),
+    ],
+    "span": [(lambda attrs: "td" in _words(attrs) or " ".join(_words(attrs)) == STATUS_TITLE_CLASS, "")],
+    "div": [
+        (lambda attrs: " ".join(_words(attrs)) == ABSTRACT_CLASS, "abstract_text"),
+        (lambda attrs: "tr" in _words(attrs) or " ".join(_words(attrs)) == STATUS_CLASS, ""),
+        (lambda attrs: "responsive-table" in _words(attrs), None),
+    ],
+}
+_BY_OTHER_ATTRIBUTES = frozenset({"h1", "a", "section", "patent-text"})
+# Texts that can be left out, as no page's outcome depends on them.
+OPTIONAL_TEXTS = ("abstract_text", "us_claims", "us_description", "nl_claim_pieces", "nl_description_pieces")
+
+
 class _Element:
-    __slots__ = ("name", "attrs", "classes", "order", "end", "tstart", "tend", "direct")
+    """A noted element: its attributes, and where its inner elements and texts end."""
+
+    __slots__ = ("name", "attrs", "classes", "order", "end", "tstart", "tend", "direct", "reads")
 
-    def __init__(self, name, attrs, order, tstart):
+    def __init__(self, name, attrs, classes, order, tstart, reads, direct):
         self.name = name
         self.attrs = attrs
-        cls = attrs.get("class")
-        self.classes = cls.split() if cls else ()
+        self.classes = classes
         self.order = order
         self.end = None
         self.tstart = tstart
         self.tend = None
-        self.direct = []
+        self.direct = direct
+        self.reads = reads
 
 
-class _PageTree(HTMLParser):
-    """Element list in document order plus the text nodes each one spans."""
+class _Selection(HTMLParser):
+    """The noted elements of a page in document order, and the texts within them."""
 
-    def __init__(self):
+    def __init__(self, texts: frozenset[str]):
         super().__init__(convert_charrefs=True)
+        self.wanted = texts
+        self.matches: dict = {}  # of elements told apart by name and class alone
         self.elements: list[_Element] = []
         self.texts: list[str] = []
-        self.stack: list[_Element] = []
+        self.names: list[str] = []  # of all open elements
+        self.open: list[_Element | None] = []  # the same, if noted
         self.data: list[str] = []
+        self.handle_data = self.data.append
+        self.has_footer = False
+        self.reading = 0  # open elements whose text is wanted
         self.hidden = 0
         self.preserve = 0
 
     def _flush(self, comment: bool = False) -> None:
-        if not self.data:
-            return
-        s = "".join(self.data)
-        self.data = []
-        if not s.strip(_ASCII_SPACES) and not self.preserve:
-            s = "\n" if "\n" in s else " "
-        if self.stack:
-            self.stack[-1].direct.append(s)
-        if not comment and not self.hidden:
-            self.texts.append(s)
-
-    def _open(self, tag, attrs, close_void=True):
+        top = self.open[-1] if self.open else None
+        direct = top is not None and top.direct is not None
+        if direct or self.reading:
+            s = "".join(self.data)
+            if not s.strip(_ASCII_SPACES) and not self.preserve:
+                s = "\n" if "\n" in s else " "
+            if direct:
+                top.direct.append(s)
+            if self.reading and not comment and not self.hidden:
+                self.texts.append(s)
+        self.data.clear()
+
+    def updatepos(self, i, j):
+        """No line numbers are needed."""
+        return j
+
+    def _match(self, tag: str, attrs: dict) -> tuple[bool, bool, bool, list[str]]:
+        """Whether a selector matches, whether its text is wanted, whether it is English, and the classes."""
+        classes = _words(attrs)
+        english = " ".join(classes) == ENGLISH_CLASS
+        fields = [field for matches, field in _SELECTORS.get(tag, ()) if matches(attrs)]
+        reads = any(field == "" or field in self.wanted for field in fields)
+        return bool(fields) or english, reads, english and not self.wanted.isdisjoint(_PIECES), classes
+
+    def _note(self, tag: str, attrs: dict) -> _Element | None:
+        """The element, if a selector matches it."""
+        if tag in _BY_OTHER_ATTRIBUTES:
+            found = self._match(tag, attrs)
+        else:
+            key = tag, attrs.get("class")
+            found = self.matches.get(key)
+            if found is None:
+                found = self.matches[key] = self._match(tag, attrs)
+        noted, reads, direct, classes = found
+        if classes and not self.has_footer:
+            self.has_footer = "footer" in classes
+        if not noted:
+            return None
+        self.reading += reads
+        element = _Element(tag, attrs, classes, len(self.elements), len(self.texts), reads, [] if direct else None)
+        self.elements.append(element)
+        return element
+
+    def handle_starttag(self, tag, attrs, close_void=True):
         if self.data:
             self._flush()
-        if attrs:
-            amap = dict(attrs)
-            if None in amap.values():
-                amap = {k: ("" if v is None else v) for k, v in amap.items()}
-        else:
-            amap = _NO_ATTRS
-        el = _Element(tag, amap, len(self.elements), len(self.texts))
-        self.elements.append(el)
-        self.stack.append(el)
+        self.names.append(tag)
+        self.open.append(self._note(tag, dict(attrs)) if attrs or tag in _SELECTORS else None)
         if tag in _SPECIAL:
-            if tag in HIDDEN_TEXT:
-                self.hidden += 1
-            if tag in PRESERVE_WHITESPACE:
-                self.preserve += 1
+            self.hidden += tag in HIDDEN_TEXT
+            self.preserve += tag in PRESERVE_WHITESPACE
             if close_void and tag in VOID_ELEMENTS:
-                self._close_from(len(self.stack) - 1)
+                self._close_from(len(self.names) - 1)
 
     def _close_from(self, i: int) -> None:
-        stack = self.stack
-        end, tend = len(self.elements), len(self.texts)
-        while len(stack) > i:
-            el = stack.pop()
-            el.end = end
-            el.tend = tend
-            if el.name in _SPECIAL:
-                if el.name in HIDDEN_TEXT:
-                    self.hidden -= 1
-                if el.name in PRESERVE_WHITESPACE:
-                    self.preserve -= 1
-
-    def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs)
+        while len(self.names) > i:
+            name, element = self.names.pop(), self.open.pop()
+            if element is not None:
+                element.end = len(self.elements)
+                element.tend = len(self.texts)
+                self.reading -= element.reads
+            if name in _SPECIAL:
+                self.hidden -= name in HIDDEN_TEXT
+                self.preserve -= name in PRESERVE_WHITESPACE
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, close_void=False)
+        self.handle_starttag(tag, attrs, close_void=False)
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if self.data:
             self._flush()
-        stack = self.stack
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i].name == tag:
+        for i in range(len(self.names) - 1, -1, -1):
+            if self.names[i] == tag:
                 self._close_from(i)
                 return
 
-    def handle_data(self, data):
-        self.data.append(data)
-
     def handle_comment(self, data):
-        self._flush()
-        self.data.append(data)
-        self._flush(comment=True)
+        if self.data:
+            self._flush()
+        if data:
+            self.data.append(data)
+            self._flush(comment=True)
 
     def unknown_decl(self, data):
-        self._flush()
-        if data.upper().startswith("CDATA["):
+        if self.data:
+            self._flush()
+        if data.upper().startswith("CDATA[") and len(data) > 6:
             self.data.append(data[len("CDATA["):])
             self._flush()
 
     def handle_decl(self, decl):
-        self._flush()
+        if self.data:
+            self._flush()
 
     def handle_pi(self, data):
-        self._flush()
+        if self.data:
+            self._flush()
 
     def finish(self) -> None:
         self.close()
-        self._flush()
+        if self.data:
+            self._flush()
         self._close_from(0)
 
     # queries -------------------------------------------------------------
@@ -176,7 +245,7 @@ class _PageTree(HTMLParser):
         return [d for d in self.elements[el.order + 1:el.end] if pred(d)]
 
     def direct_text(self, el: _Element) -> str:
-        return "".join(el.direct)
+        return "".join(el.direct or ())
 
 
 def _class_is(el: _Element, value: str) -> bool:
@@ -195,7 +264,7 @@ def _named(tag: str, **attrs):
     return pred
 
 
-def _table_rows(tree: _PageTree, heading_id: str):
+def _table_rows(tree: _Selection, heading_id: str):
     """(heading found, rows) for the first h3 with this id.
 
     rows is NULL when the heading has no table after it; each row is the
@@ -220,7 +289,7 @@ def _table_rows(tree: _PageTree, heading_id: str):
     return True, rows
 
 
-def _english_pieces(tree: _PageTree, containers) -> list:
+def _english_pieces(tree: _Selection, containers) -> list:
     """Direct text of each container's first English span; NULL without one."""
     pieces = []
     for c in containers:
@@ -229,14 +298,17 @@ def _english_pieces(tree: _PageTree, containers) -> list:
     return pieces
 
 
-def locate_page(html: str | None, country: str | None) -> dict:
-    """Raw strings of one page; every value is NULL when there is no page."""
+def locate_page(html: str | None, country: str | None, texts: frozenset[str] = frozenset(OPTIONAL_TEXTS)) -> dict:
+    """Raw strings of one page; every value is NULL when there is no page.
+
+    ``texts`` names the optional texts to read; the others are NULL.
+    """
     out = {k: None for k in RAW_FIELDS}
     out["has_footer"] = False
     out["parse_failed"] = False
     if html is None:
         return out
-    tree = _PageTree()
+    tree = _Selection(texts)
     try:
         tree.feed(html)
         tree.finish()
@@ -246,7 +318,7 @@ def locate_page(html: str | None, country: str | None) -> dict:
 
     title = tree.first(lambda e: e.name == "title")
     out["doc_title"] = None if title is None else tree.text(title)
-    out["has_footer"] = any("footer" in e.classes for e in tree.elements)
+    out["has_footer"] = tree.has_footer
 
     h1 = tree.first(_named("h1", id="title"))
     out["h1_title"] = None if h1 is None else tree.text(h1)
@@ -290,6 +362,9 @@ def locate_page(html: str | None, country: str | None) -> dict:
     out["forward_heading"], out["forward_rows"] = _table_rows(tree, "citedBy")
     out["npl_heading"], npl = _table_rows(tree, "nplCitations")
     out["npl_rows"] = None if npl is None else [r["text"] for r in npl]
+    for name in OPTIONAL_TEXTS:
+        if name not in texts:
+            out[name] = None
     return out
 
 
@@ -336,13 +411,13 @@ RAW_DDL = (
 
 
 def locate_batches(
-    batches: Iterator[pa.RecordBatch], passthrough: list[str]
+    batches: Iterator[pa.RecordBatch], passthrough: list[str], texts: frozenset[str]
 ) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: keep the pass-through columns, add the located fields."""
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         keys = batch.column("publication_number").to_pylist()
-        located = [locate_page(h, None if k is None else k[:2]) for h, k in zip(htmls, keys)]
+        located = [locate_page(h, None if k is None else k[:2], texts) for h, k in zip(htmls, keys)]
         arrays = [batch.column(name) for name in passthrough]
         names = list(passthrough)
         for name, typ in RAW_ARROW_FIELDS:

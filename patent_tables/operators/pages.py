@@ -11,6 +11,7 @@ times costs no more than others.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,28 @@ def dedupe_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def locate_pages(captures: DataFrame) -> DataFrame:
+def _spread(pages: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores; leave one that has splits enough where it is.
+
+    The parse takes far longer than the scan, and a small table may be stored
+    in a single row group, which is one task.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return pages.repartition(cores, "row_id") if int(str(size)) < cores * int(split) else pages
+
+
+def locate_pages(captures: DataFrame, texts: Iterable[str] = page_locator.OPTIONAL_TEXTS) -> DataFrame:
     """Raw located fields of every capture row (copies included), html dropped.
 
     ``row_id`` tells apart repeated deliveries of one capture, so that a
     chosen page can be joined back exactly once without deduplicating the
     text-heavy rows; it is stable once the located rows are written.
 
-    The pages are rebalanced before the parse, because it takes far longer
-    than moving them and a table may be stored in a few large row groups.
+    ``texts`` names those of ``page_locator.OPTIONAL_TEXTS`` to read; the others
+    are NULL.
     """
     src = captures.select(
         "capture_id",
@@ -69,8 +83,8 @@ def locate_pages(captures: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         "html",
     )
-    body = functools.partial(page_locator.locate_batches, passthrough=_PASSTHROUGH)
-    return src.hint("rebalance").mapInArrow(body, f"{_PASSTHROUGH_DDL}, {page_locator.RAW_DDL}")
+    body = functools.partial(page_locator.locate_batches, passthrough=_PASSTHROUGH, texts=frozenset(texts))
+    return _spread(src).mapInArrow(body, f"{_PASSTHROUGH_DDL}, {page_locator.RAW_DDL}")
 
 
 def country(key: Column | str = "publication_number") -> Column:

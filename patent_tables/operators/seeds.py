@@ -46,6 +46,11 @@ def drop_empty_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key) != F.lit(""))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def parse_number(c: Column | str) -> Column:
     """Decimal text (sign, fraction, exponent; edge white space ignored)
     truncated toward zero to a whole number, as text of any length.
@@ -54,29 +59,40 @@ def parse_number(c: Column | str) -> Column:
     """
     s = py_strip(_col(c))
     part = lambda i: F.regexp_extract(s, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?", i)
-    power = F.when(part(4) == "", F.lit(0)).otherwise(
-        F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), -(10**9)).otherwise(10**9))
-    )
-    digits = F.concat(part(2), part(3))
-    significant = F.regexp_replace(digits, "^0+", "")
-    # Digits before the decimal point, once it has moved by the exponent.
-    whole = F.length(part(2)) - F.length(digits) + F.length(significant) + power.cast("long")
-    number = F.when((significant == "") | (whole <= 0), F.lit("0")).when(
-        whole <= LONGEST_NUMBER,
-        F.concat(F.when(part(1) == "-", "-").otherwise(""), F.rpad(significant, whole.cast("int"), "0")),
-    )
-    return F.when(s.rlike(_DECIMAL), number)
+
+    def number(x: Column) -> Column:
+        power = F.when(x["power"] == "", F.lit(0)).otherwise(
+            F.coalesce(x["power"].try_cast("int"), F.when(x["power"].startswith("-"), -(10**9)).otherwise(10**9))
+        )
+        significant = F.ltrim(F.concat(x["whole"], x["fraction"]), F.lit("0"))
+        # Digits before the decimal point, once it has moved by the exponent.
+        size = F.length(significant) - F.length(x["fraction"]) + power.cast("long")
+        sign = F.when(x["sign"] == "-", "-").otherwise("")
+        return _let(
+            F.struct(significant.alias("digits"), size.alias("size")),
+            lambda y: F.when((y["digits"] == "") | (y["size"] <= 0), F.lit("0")).when(
+                y["size"] <= LONGEST_NUMBER, F.concat(sign, F.rpad(y["digits"], y["size"].cast("int"), "0"))
+            ),
+        )
+
+    names = ("sign", "whole", "fraction", "power")
+    parts = F.struct(*(part(i).alias(name) for i, name in enumerate(names, 1)))
+    return F.when(s.rlike(_DECIMAL), _let(parts, number))
 
 
 def number_rank(number: Column) -> Column:
     """Text that sorts as the whole numbers of ``parse_number`` do by value."""
-    digits = F.ltrim(number, F.lit("-"))
-    size = F.length(digits)
-    above = F.concat(F.lit("1"), F.lpad(size.cast("string"), 4, "0"), digits)
-    below = F.concat(
-        F.lit("0"), F.lpad((9999 - size).cast("string"), 4, "0"), F.translate(digits, "0123456789", "9876543210")
-    )
-    return F.when(number.startswith("-"), below).otherwise(above)
+
+    def rank(n: Column) -> Column:
+        digits = F.ltrim(n, F.lit("-"))
+        size = F.length(digits)
+        above = F.concat(F.lit("1"), F.lpad(size.cast("string"), 4, "0"), digits)
+        below = F.concat(
+            F.lit("0"), F.lpad((9999 - size).cast("string"), 4, "0"), F.translate(digits, "0123456789", "9876543210")
+        )
+        return F.when(n.startswith("-"), below).otherwise(above)
+
+    return _let(number, rank)
 
 
 def coerce_numeric_keys(df: DataFrame, key: str, name: str = "number") -> DataFrame:

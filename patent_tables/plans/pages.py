@@ -21,9 +21,11 @@ def located_captures(spark: SparkSession, folder: str, keep: list[str] | None =
     written to the work folder.
 
     ``keep`` names the located fields a job needs beyond the outcome; only
-    those are written, so a job reading titles does not write descriptions.
+    those are read and written, so a job reading titles never collects
+    descriptions.
     """
-    located = P.with_outcome(P.locate_pages(read_captures(spark, folder)))
+    captures = read_captures(spark, folder)
+    located = P.with_outcome(P.locate_pages(captures) if keep is None else P.locate_pages(captures, keep))
     if keep is not None:
         base = ["capture_id", "publication_number", "attempt", "fetched_at", "row_id", "country", "outcome"]
         located = located.select(*base, *[c for c in keep if c not in base])
@@ -41,7 +43,7 @@ def found_pages(
 
 def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
     """One outcome per distinct capture: fetch error, not found, not ready, parse error or ok."""
-    return P.classify_captures(P.locate_pages(read_captures(spark, folder)))
+    return P.classify_captures(P.locate_pages(read_captures(spark, folder), ()))
 
 
 def dedupe_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,17 +53,17 @@ def dedupe_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_not_found(spark: SparkSession, folder: str, marker: str = P.NOT_FOUND_MARKER) -> DataFrame:
     """Whether each delivered page's document title holds the not-found marker."""
-    return P.flag_not_found(P.locate_pages(read_captures(spark, folder)), marker)
+    return P.flag_not_found(P.locate_pages(read_captures(spark, folder), ()), marker)
 
 
 def flag_ready(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered page finished loading (an element with class token footer)."""
-    return P.flag_ready(P.locate_pages(read_captures(spark, folder)))
+    return P.flag_ready(P.locate_pages(read_captures(spark, folder), ()))
 
 
 def resolve_attempts(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
     """One outcome per fetched key from all its attempts, with the deciding capture."""
-    located = P.with_outcome(P.locate_pages(read_captures(spark, folder)))
+    located = P.with_outcome(P.locate_pages(read_captures(spark, folder), ()))
     return P.resolve_attempts(located, max_attempts).select(
         "publication_number", "outcome", "capture_id", "last_outcome"
     )
@@ -69,7 +71,7 @@ def resolve_attempts(spark: SparkSession, folder: str, max_attempts: int = 3) ->
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Captures and keys per outcome; repeated deliveries count once."""
-    return summarize_outcomes(P.classify_captures(P.locate_pages(read_captures(spark, folder))))
+    return summarize_outcomes(P.classify_captures(P.locate_pages(read_captures(spark, folder), ())))
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def quarantine_rejected_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Captures that failed to fetch, load or parse, with their outcome."""
-    outcomes = P.classify_captures(P.locate_pages(read_captures(spark, folder)))
+    outcomes = P.classify_captures(P.locate_pages(read_captures(spark, folder), ()))
     return rejected(outcomes)
 
 
