@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +124,33 @@ def ingest_current(
     return _written_keys(store, batch_id)
 
 
+def ingest_parallel(
+    keyed: DataFrame, captures: DataFrame, store: PatentStore, workers: int = 4, **options
+) -> DataFrame:
+    """The current ingest by several workers that write to one store at the same time.
+
+    The pending lines are listed and dealt out once, before any worker writes.
+    A key that stands on lines of several workers belongs to the first of them,
+    so each key is stored once and all workers together store what a single
+    ingest does. ``options`` are those of ``ingest_current``.
+
+    Returns the keys written with their ``kind``, the ``worker`` and the batch.
+    """
+    store.ensure()
+    lines = R.worklist(keyed, store.table("patent_datas"), "", workers)
+    owners = materialize(lines.groupBy(KEY).agg(F.min("shard").alias("worker")), "owners")
+
+    def work(worker: int) -> DataFrame:
+        mine = keyed.join(owners.where(F.col("worker") == worker), KEY, "left_semi")
+        own = PatentStore(store.spark, store.root, store.base)
+        batch_id = own.next_batch()
+        written = ingest_current(mine, captures, own, batch_id, **options)
+        return written.withColumn("worker", F.lit(worker)).withColumn("batch_id", F.lit(batch_id))
+
+    with ThreadPoolExecutor(workers) as pool:
+        return reduce(DataFrame.unionByName, pool.map(work, range(workers)))
+
+
 def ingest_listed(
     seeds: DataFrame,
     captures: DataFrame,
@@ -285,6 +313,26 @@ def batch_report(store: PatentStore, batch_id: int) -> DataFrame:
     return out
 
 
+def ingest_parallel_workers(spark: SparkSession, folder: str, workers: int = 4) -> DataFrame:
+    """Current ingest by several workers at once: each stored key with its worker and its new rows per table."""
+    store = PatentStore(spark, scratch_path(spark, "parallel-ingest"), base=folder)
+    keyed, captures = (read_table(spark, folder, name) for name in ("keyed_numbers", "captures"))
+    written = ingest_parallel(keyed, captures, store, workers)
+    names = {
+        "patent_datas": "patent_rows",
+        "patent_citations": "backward_rows",
+        "data_cited_by": "forward_rows",
+        "non_patent_citations": "literature_rows",
+    }
+    rows = [
+        store.read_written(name).join(store.committed(), "batch_id", "left_semi").select(KEY, F.lit(name).alias("table"))
+        for name in names
+    ]
+    counts = [F.count(F.when(F.col("table") == name, 1)).alias(column) for name, column in names.items()]
+    counted = reduce(DataFrame.unionByName, rows).groupBy(KEY).agg(*counts)
+    return written.drop("batch_id").join(counted, KEY).select(KEY, "kind", "worker", *names.values())
+
+
 def ingest_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the current ingest into a new store and report what the batch did."""
     store = _store(spark, folder)

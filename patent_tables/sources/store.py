@@ -3,6 +3,8 @@
 Layout under the store root::
 
     <table>/batch_id=<n>/part-*.parquet   rows appended by batch n
+    _claims/<n>                           batch n is taken by a run
+    _ids/<k>                              ids given out by the k-th reservation
     _commits/batch_id=<n>/...             one row per committed batch
 
 Batch 0 holds the empty declaration of a table, so a declared table has a
@@ -11,12 +13,25 @@ a batch replaces that batch's folder of each table, so a named replay replaces
 its own rows instead of adding more, also when it finds none, and a batch
 becomes visible to readers only once its commit row exists; a run that
 stops between tables leaves nothing half-visible, and the replay completes
-it. A store may also sit on top of an earlier store kept as flat files
+it.
+
+Several runs may write at the same time. Each claims its batch number and its
+ids by creating a file that must not exist yet, and tries the next one if
+another run was faster, so none overwrites another and no id is given out
+twice. A run that stops leaves its ids unused. This needs storage whose rename
+fails on an existing file, as local disks (through a link) and HDFS have.
+
+A store may also sit on top of an earlier store kept as flat files
 (``<base>/<table>.parquet``), which it reads and never writes.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,11 +98,42 @@ class PatentStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _file(self, path: str):
+        """The file system of a path, and the path in it."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
+
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        fs, found = self._file(path)
+        return fs.exists(found)
+
+    def _publish(self, path: str, text: str) -> bool:
+        """Create a file with ``text`` in one step; False if there is one already."""
+        fs, target = self._file(path)
+        _, draft = self._file(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if fs.getScheme() == "file":
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                done = True
+            except FileExistsError:
+                done = False
+            fs.delete(draft, False)
+            return done
+        if not fs.exists(target) and fs.rename(draft, target):
+            return True
+        fs.delete(draft, False)
+        return False
+
+    def _last(self, folder: str) -> int:
+        """The largest number that names a file of ``folder``, else 0."""
+        if not self._exists(self.path(folder)):
+            return 0
+        fs, found = self._file(self.path(folder))
+        names = (status.getPath().getName() for status in fs.listStatus(found))
+        return max((int(name) for name in names if name.isdigit()), default=0)
 
     def declared(self, name: str) -> bool:
         return self._exists(self.path(name))
@@ -96,8 +142,12 @@ class PatentStore:
         """Declare any of the four tables that is absent; touch nothing else."""
         for name in STORE_LAYOUT:
             if not self.declared(name):
-                empty = self.spark.createDataFrame([], table_schema(name))
-                empty.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id=0")
+                self._declare(name)
+
+    def _declare(self, name: str) -> None:
+        """Write the empty batch of a table, unless another run is doing so."""
+        if self._publish(self.path(f"_claims/{name}"), ""):
+            self.write_batch(name, self.spark.createDataFrame([], table_schema(name)), 0)
 
     def create(self) -> DataFrame:
         """Declare the four tables where absent; existing rows stay untouched.
@@ -113,8 +163,7 @@ class PatentStore:
             elif self.base and self._exists(below):
                 schemas[name] = self.spark.read.parquet(below).schema
             else:
-                empty = self.spark.createDataFrame([], table_schema(name))
-                empty.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id=0")
+                self._declare(name)
                 schemas[name] = table_schema(name)
         return layout_rows(self.spark, schemas)
 
@@ -125,8 +174,12 @@ class PatentStore:
         return self.spark.read.schema(schema).parquet(self.path("_commits")).select("batch_id").distinct()
 
     def next_batch(self) -> int:
-        """The number after the last committed batch; the first is 1."""
-        return (self.committed().agg(F.max("batch_id")).first()[0] or 0) + 1
+        """Claim the number after the last batch; the first is 1."""
+        last = self.committed().agg(F.max("batch_id")).first()[0] or 0
+        batch_id = max(last, self._last("_claims")) + 1
+        while not self._publish(self.path(f"_claims/{batch_id}"), ""):
+            batch_id += 1
+        return batch_id
 
     def visible(self, patents: DataFrame) -> DataFrame:
         """Own patent rows (with ``batch_id``) without tombstones that a later batch took back."""
@@ -152,7 +205,7 @@ class PatentStore:
         if self.base and name in STORE_LAYOUT and self._exists(f"{self.base}/{name}.parquet"):
             parts.append(self.spark.read.parquet(f"{self.base}/{name}.parquet").select(*cols))
         if self.declared(name):
-            own = self.spark.read.parquet(self.path(name))
+            own = self.read_written(name)
             own = own.join(self.committed(), "batch_id", "left_semi")
             if exclude_batch is not None:
                 own = own.where(F.col("batch_id") != F.lit(exclude_batch))
@@ -193,38 +246,32 @@ class PatentStore:
             return self.spark.read.parquet(f"{self.base}/{name}.parquet").select(*cols)
         return self.spark.createDataFrame([], table_schema(name))
 
-    def next_ids(self, names: list[str], exclude_batch: int | None = None) -> dict[str, int]:
-        """The next insertion id of each table.
+    def _base_tops(self) -> dict[str, int]:
+        """The largest id of each table of the base store, read once per store object."""
+        if not hasattr(self, "_tops"):
+            tops = [self.base_table(n).agg(F.max("id").alias("top")).select(F.lit(n).alias("name"), "top") for n in STORE_LAYOUT]
+            self._tops = {name: top or 0 for name, top in reduce(DataFrame.unionByName, tops).collect()}
+        return self._tops
 
-        Each batch records the largest id it wrote per table in the small
-        ``_ids`` table, so this reads one row per batch and table instead of
-        the tables; the base store's largest ids are read once per store object.
-        """
-        if not hasattr(self, "_base_max"):
-            self._base_max = {}
-        missing = [n for n in names if n not in self._base_max]
-        if missing:
-            # One job for all tables: the largest id of each base table.
-            tops = None
-            for n in missing:
-                part = self.base_table(n).agg(F.max("id").alias("m")).select(F.lit(n).alias("t"), "m")
-                tops = part if tops is None else tops.unionByName(part)
-            for row in tops.collect():
-                self._base_max[row["t"]] = row["m"] or 0
-        top = {name: self._base_max[name] for name in names}
-        if self._exists(self.path("_ids")):
-            schema = "max_id BIGINT, batch_id INT, table_name STRING"
-            ids = self.spark.read.schema(schema).parquet(self.path("_ids"))
-            ids = ids.join(self.committed(), "batch_id", "left_semi")
-            if exclude_batch is not None:
-                ids = ids.where(F.col("batch_id") != F.lit(exclude_batch))
-            for row in ids.groupBy("table_name").agg(F.max("max_id").alias("m")).collect():
-                if row["table_name"] in top and row["m"] is not None:
-                    top[row["table_name"]] = max(top[row["table_name"]], row["m"])
-        return {name: v + 1 for name, v in top.items()}
+    def reserve_ids(self, sizes: dict[str, int], batch_id: int) -> dict[str, int]:
+        """The first id of each table for ``sizes`` new rows, which no other run gets.
 
-    def next_id(self, name: str, exclude_batch: int | None = None) -> int:
-        return self.next_ids([name], exclude_batch)[name]
+        The last reservation tells the largest id of every table before and
+        after it. A replay right after its own reservation takes its place.
+        """
+        while True:
+            last = self._last("_ids")
+            tops = self._base_tops()
+            if last:
+                fs, path = self._file(self.path(f"_ids/{last}"))
+                stream = fs.open(path)
+                kept = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                stream.close()
+                tops = kept["before" if kept["batch_id"] == batch_id else "after"]
+            after = {name: top + sizes.get(name, 0) for name, top in tops.items()}
+            entry = json.dumps({"batch_id": batch_id, "before": tops, "after": after})
+            if self._publish(self.path(f"_ids/{last + 1}"), entry):
+                return {name: tops[name] + 1 for name in sizes}
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` of a table with ``df``, also if that has no rows."""
@@ -243,38 +290,21 @@ class PatentStore:
         """
         database = F.col("source_db") if source_db is None else F.lit(source_db)
         names = list(tables)
-        starts = self.next_ids(names, exclude_batch=batch_id)
         tagged = None
         for name in names:
             part = tables[name].withColumn("_table", F.lit(name))
             tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
         numbered = number_in_place(tagged, "_table", "_number")
-        sizes = dict(numbered.groupBy("_table").count().collect())
+        sizes = dict.fromkeys(names, 0) | dict(numbered.groupBy("_table").count().collect())
+        starts = self.reserve_ids(sizes, batch_id)
         for name in names:
             columns = [c for c in STORE_LAYOUT[name] if c != "id"]
             rows = numbered.where(F.col("_table") == F.lit(name)).select(
                 (F.col("_number") + F.lit(starts[name])).alias("id"), *columns, database.alias("source_db")
             )
             self.write_batch(name, rows, batch_id)
-        self._record_ids([(n, int(starts[n] + sizes.get(n, 0) - 1), batch_id) for n in names], batch_id)
-
-    def _record_ids(self, tops: list[tuple], batch_id: int) -> None:
-        """Record the largest id each table holds after batch ``batch_id``."""
-        marker = self.spark.createDataFrame(tops, "table_name STRING, max_id BIGINT, batch_id INT")
-        (
-            marker.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "table_name")
-            .parquet(self.path("_ids"))
-        )
 
     def commit(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id INT").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        (
-            marker.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("_commits"))
-        )
+        """Make a batch visible to readers."""
+        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        self.write_batch("_commits", marker, batch_id)
