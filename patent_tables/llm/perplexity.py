@@ -6,25 +6,28 @@ Spark counts the n-grams of all texts. Texts are split into two halves by a
 hash of their content and each half is scored by the model of the other, so
 no text, nor its exact copies, makes itself likely.
 
-The model is broadcast as sorted arrays of n-gram codes. Their size has a
-bound: an n-gram enters only if it makes up at least one in ``max_entries`` of
-the counts of its order, which at most ``max_entries`` n-grams can. The
-probability of rarer ones goes to the shorter n-grams, as for unseen ones.
+The model keeps every n-gram and grows with the input, so no task holds all of
+it: it is dealt out by a hash of the n-gram, as sorted arrays. A task reads a
+few MB of text, asks each part of the model for the distinct n-grams of its
+words, and the answers meet what the task noted about its texts.
 """
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from functools import reduce
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .words import Words, bounded_batches, split_words, word_grams
+from .words import Words, bounded_batches, mix, split_words, word_grams
 
 
 def _half(text: str = "text"):
@@ -65,8 +68,8 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def kneser_ney(counts: DataFrame, order: int, max_entries: int) -> DataFrame:
-    """``half, size, gram, p, rest`` of each n-gram of 1 to ``order`` bytes that enters the model.
+def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
+    """``half, size, gram, p, rest`` of each n-gram of 1 to ``order`` bytes.
 
     ``p`` is the discounted share of the n-gram among those with its context;
     ``rest`` is what the context's n-grams leave to the next shorter order. The
@@ -85,7 +88,7 @@ def kneser_ney(counts: DataFrame, order: int, max_entries: int) -> DataFrame:
     every = materialize(reduce(DataFrame.unionByName, levels), "gram-counts")
     group = ["half", "size"]
     times = [F.count(F.when(F.col("n") == k, 1)).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
-    totals = every.groupBy(group).agg(F.sum("n").alias("total"), *times)
+    totals = every.groupBy(group).agg(*times)
     # Discounts of n-grams seen once, twice and more often, between 0 and their count.
     y = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1.0))
 
@@ -93,14 +96,13 @@ def kneser_ney(counts: DataFrame, order: int, max_entries: int) -> DataFrame:
         ratio = F.col(f"n{k + 1}") / F.greatest(F.col(f"n{k}"), F.lit(1.0))
         return F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), k - (k + 1) * y * ratio))
 
-    totals = totals.select(*group, "total", *(discount(k).alias(f"d{k}") for k in (1, 2, 3)))
+    totals = totals.select(*group, *(discount(k).alias(f"d{k}") for k in (1, 2, 3)))
     context = F.shiftright("gram", 8)
     contexts = every.groupBy(*group, context.alias("context")).agg(F.sum("n").alias("of"))
     less = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     entries = (
         every.withColumn("context", context)
         .join(F.broadcast(totals), group)
-        .where(F.col("n") * F.lit(max_entries) >= F.col("total"))
         .join(contexts, [*group, "context"])
         .select(*group, "context", "gram", ((F.col("n") - less) / F.col("of")).alias("p"))
     )
@@ -108,45 +110,28 @@ def kneser_ney(counts: DataFrame, order: int, max_entries: int) -> DataFrame:
     return entries.join(rest, [*group, "context"]).select(*group, "gram", "p", "rest")
 
 
-class Level(NamedTuple):
-    """N-grams of one length, sorted, and their contexts, sorted."""
+def score_grams(model: DataFrame, order: int) -> DataFrame:
+    """``gram, log_p0, log_p1``: log-probability of the last byte of each longest n-gram under both halves' models.
 
-    grams: np.ndarray
-    p: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
-
-
-def sorted_levels(entries: DataFrame, order: int) -> list[list[Level]]:
-    """The model of each half as sorted arrays, shortest n-grams first."""
-    rows = entries.select("half", "size", "gram", F.col("p").cast("float"), F.col("rest").cast("float")).toPandas()
-    rows = rows.sort_values("gram")
-    out = []
-    for half in (0, 1):
-        out.append([])
-        for size in range(1, order + 1):
-            part = rows[(rows["half"] == half) & (rows["size"] == size)]
-            grams = part["gram"].to_numpy()
-            contexts, first = np.unique(grams >> 8, return_index=True)
-            out[-1].append(Level(grams, part["p"].to_numpy(), contexts, part["rest"].to_numpy()[first]))
-    return out
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
-def log_p(grams: np.ndarray, model: list[Level]) -> np.ndarray:
-    """Log-probability of the last byte of each n-gram, given those before it."""
-    distinct, at = np.unique(grams, return_inverse=True)
-    p = np.full(len(distinct), 1 / 256)
-    for size, level in enumerate(model, 1):
-        part = distinct & ((1 << 8 * size) - 1)
-        p = _lookup(level.grams, level.p, part, 0.0) + _lookup(level.contexts, level.rest, part >> 8, 1.0) * p
-    return np.log(np.maximum(p, 1e-9))[at]
+    An n-gram that a half has not seen gets what its context leaves to the
+    shorter one, built up from single bytes.
+    """
+    halves = (0, 1)
+    either = lambda name: [F.max(F.when(F.col("half") == h, F.col(name))).alias(f"{name}{h}") for h in halves]
+    shorter = None
+    for size in range(1, order + 1):
+        level = model.where(F.col("size") == size).withColumn("context", F.shiftright("gram", 8))
+        grams = level.groupBy("gram", "context").agg(*either("p"))
+        found = grams.join(level.groupBy("context").agg(*either("rest")), "context").drop("context")
+        if shorter is None:
+            below = [F.lit(1 / 256)] * 2
+        else:
+            ending = shorter.select(F.col("gram").alias("ending"), *(F.col(f"all{h}").alias(f"below{h}") for h in halves))
+            found = found.join(ending, F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)) == F.col("ending"))
+            below = [F.col(f"below{h}") for h in halves]
+        total = [F.coalesce(f"p{h}", F.lit(0.0)) + F.coalesce(f"rest{h}", F.lit(1.0)) * below[h] for h in halves]
+        shorter = found.select("gram", *(total[h].alias(f"all{h}") for h in halves))
+    return shorter.select("gram", *(F.log(F.greatest(f"all{h}", F.lit(1e-9))).alias(f"log_p{h}") for h in halves))
 
 
 def repeated_window_words(words: Words, size: int = 3) -> np.ndarray:
@@ -179,38 +164,128 @@ def repeated_lines(text: str) -> int:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure(docs: DataFrame, model: list[list[Level]], order: int) -> DataFrame:
-    """``id, lang``, the measures of each text and ``log_ppl``, its log-perplexity per byte."""
+_MODEL, _NOTES, _GRAMS = 0, 1, 2
+_SENT = "place int, chunk long, bucket int, kind int, data binary"
+
+
+def _sent(*rows: tuple) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_SENT.split()[::2])
+
+
+def _deal(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of ``grams`` by bucket, and where each bucket begins in it."""
+    bucket = (mix(grams.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
-    def score(batches):
-        for batch in bounded_batches(batches):
-            words = split_words(batch.column(2))
-            vocabulary = words.vocabulary
-            starts, grams = word_grams(vocabulary, order)
-            half = batch.column(3).to_numpy()
-            sums = []
-            for levels in model:
-                total = np.concatenate([[0], np.cumsum(log_p(grams, levels))])
-                sums.append(words.row_sums(total[starts[1:]] - total[starts[:-1]]))
-            n = words.row_sums(np.diff(starts))
-            mean = -np.where(half == 1, sums[0], sums[1]) / np.maximum(n, 1)
-            symbols = pc.count_substring_regex(vocabulary, r"[#*$%&|<>]").to_numpy(zero_copy_only=False)
-            counts = (
-                np.diff(words.starts),
-                words.row_sums(pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)),
-                words.row_sums(symbols.astype(np.int64)),
-                np.array([repeated_lines(t or "") for t in batch.column(2).to_pylist()], np.int64),
-                repeated_window_words(words),
-            )
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *map(pa.array, counts), pa.array(mean, mask=n == 0)],
-                names=["id", "lang", *MEASURES, "log_ppl"],
-            )
 
+def _deal_model(batches, buckets: int):
+    for batch in batches:
+        grams, *logs = (batch.column(i).to_numpy() for i in range(3))
+        order, cuts = _deal(grams, buckets)
+        for b in np.flatnonzero(np.diff(cuts)):
+            part = order[cuts[b] : cuts[b + 1]]
+            data = grams[part].tobytes() + np.stack([x[part] for x in logs], 1).astype(np.float32).tobytes()
+            yield _sent((b, -1, b, _MODEL, data))
+
+
+def _measures(words: Words, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    vocabulary = words.vocabulary
+    symbols = pc.count_substring_regex(vocabulary, r"[#*$%&|<>]").to_numpy(zero_copy_only=False)
+    return (
+        np.diff(words.starts),
+        words.row_sums(pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)),
+        words.row_sums(symbols.astype(np.int64)),
+        np.array([repeated_lines(t or "") for t in texts.to_pylist()], np.int64),
+        repeated_window_words(words),
+    )
+
+
+def _ask(batches, order: int, buckets: int):
+    """Notes on each few MB of text, and the distinct n-grams of its words by bucket."""
+    part = TaskContext.get().partitionId()
+    for n, batch in enumerate(bounded_batches(batches)):
+        chunk = (part << 32) + n
+        words = split_words(batch.column("text"))
+        ids, langs = batch.column("id"), batch.column("lang").to_pylist()
+        measures = _measures(words, batch.column("text"))
+        half = batch.column("half").to_numpy()
+        codes = words.codes.astype(np.uint32)
+        notes = pickle.dumps((ids.to_pylist(), ids.type, langs, half, measures, words.starts, codes, words.vocabulary.to_pylist()))
+        yield _sent((chunk % buckets, chunk, -1, _NOTES, zlib.compress(notes, 1)))
+        grams = np.unique(word_grams(words.vocabulary, order)[1])
+        dealt, cuts = _deal(grams, buckets)
+        for b in np.flatnonzero(np.diff(cuts)):
+            yield _sent((b, chunk, b, _GRAMS, grams[dealt[cuts[b] : cuts[b + 1]]].tobytes()))
+
+
+def _answer(batches):
+    """Two log-probabilities for each n-gram asked for, from the bucket's part of the model."""
+    model: dict[int, list[bytes]] = {}
+    asked: dict[int, list[tuple[int, bytes]]] = {}
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            _, chunk, bucket, kind, data = row
+            if kind == _NOTES:
+                yield _sent(row)
+            elif kind == _MODEL:
+                model.setdefault(bucket, []).append(data)
+            else:
+                asked.setdefault(bucket, []).append((chunk, data))
+    for bucket, questions in asked.items():
+        parts = model.pop(bucket)
+        grams = np.concatenate([np.frombuffer(d, np.int64, len(d) // 16) for d in parts])
+        logs = np.concatenate([np.frombuffer(d, np.float32, offset=len(d) // 2).reshape(-1, 2) for d in parts])
+        order = np.argsort(grams)
+        grams, logs = grams[order], logs[order]
+        for chunk, data in questions:
+            found = logs[np.searchsorted(grams, np.frombuffer(data, np.int64))]
+            yield _sent((bucket, chunk, bucket, _GRAMS, found.tobytes()))
+
+
+def _score(batches, order: int, buckets: int):
+    """The notes on each text with its log-perplexity."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(rows, key=lambda row: row[1]):
+        notes = next(group)[4]  # they come first
+        ids, kind, langs, half, measures, starts, codes, vocabulary = pickle.loads(zlib.decompress(notes))
+        words = Words(starts, codes, pa.array(vocabulary, pa.string()))
+        firsts, grams = word_grams(words.vocabulary, order)
+        distinct, at = np.unique(grams, return_inverse=True)
+        dealt, cuts = _deal(distinct, buckets)
+        logs = np.zeros((len(distinct), 2))
+        for _, _, b, _, data in group:
+            logs[dealt[cuts[b] : cuts[b + 1]]] = np.frombuffer(data, np.float32).reshape(-1, 2)
+        sums = []
+        for h in (0, 1):
+            total = np.concatenate([[0], np.cumsum(logs[at, h])])
+            sums.append(words.row_sums(total[firsts[1:]] - total[firsts[:-1]]))
+        n = words.row_sums(np.diff(firsts))
+        mean = -np.where(half == 1, sums[0], sums[1]) / np.maximum(n, 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, kind), pa.array(langs, pa.string()), *map(pa.array, measures), pa.array(mean, mask=n == 0)],
+            names=["id", "lang", *MEASURES, "log_ppl"],
+        )
+
+
+def measure(docs: DataFrame, scores: DataFrame, order: int) -> DataFrame:
+    """``id, lang``, the measures of each text and ``log_ppl``, its log-perplexity per byte.
+
+    Each text is scored by the model of the half it does not belong to.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["id"].dataType.simpleString()
     fields = ", ".join(f"{m} long" for m in MEASURES)
-    return docs.select("id", "lang", "text", _half().alias("half")).mapInArrow(
-        score, f"id {kind}, lang string, {fields}, log_ppl double"
+    asked = docs.select("id", "lang", "text", _half().alias("half")).mapInArrow(lambda it: _ask(it, order, buckets), _SENT)
+    model = scores.mapInArrow(lambda it: _deal_model(it, buckets), _SENT)
+    return (
+        asked.unionByName(model)
+        .repartitionById(buckets, F.col("place"))
+        .mapInArrow(_answer, _SENT)
+        .repartition(buckets, "chunk")
+        .sortWithinPartitions("chunk", "kind")
+        .mapInArrow(lambda it: _score(it, order, buckets), f"id {kind}, lang string, {fields}, log_ppl double")
     )
 
 
@@ -251,7 +326,6 @@ def judge_quality(
     text: str = "text",
     lang: str = "lang",
     order: int = 5,
-    max_entries: int = 1 << 20,
     spread: float = 3.0,
     margin: float = 0.05,
     least: int = 20,
@@ -270,8 +344,8 @@ def judge_quality(
     """
     rows = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     counts = materialize(count_grams(rows, order), "longest-grams")
-    model = sorted_levels(kneser_ney(counts, order, max_entries), order)
-    measured = materialize(measure(rows, model, order), "quality")
+    scores = score_grams(materialize(kneser_ney(counts, order), "gram-model"), order)
+    measured = materialize(measure(rows, scores, order), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1))))
