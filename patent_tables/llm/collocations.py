@@ -116,7 +116,7 @@ def _languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]
 
 def _word_counts(batches: Iterator[pa.RecordBatch]):
     """``id, lang, word, n``: distinct words of each few MB of text; without a word, all of a language."""
-    for batch in bounded_batches(batches, max_bytes=12 << 20):
+    for batch in bounded_batches(batches):
         languages, codes, seeds = _languages(batch)
         words = read_words(batch.column("text"), seeds)
         ids, at, n = np.unique(words.ids, return_index=True, return_counts=True)
@@ -212,7 +212,7 @@ def _build(words: np.ndarray, upper: np.ndarray, lower: np.ndarray, counts: np.n
 
 def _spill(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int):
     """``bucket, run``: the trie of each few MB of text, cut into the subtrees of each bucket."""
-    for batch in bounded_batches(batches):
+    for batch in bounded_batches(batches, max_bytes=5 << 20):
         words = read_words(batch.column("text"), _languages(batch)[2])
         common = np.flatnonzero(_passes(frequent, words.ids))
         ids, codes = np.unique(words.ids[common], return_inverse=True)

@@ -8,8 +8,9 @@ no text, nor its exact copies, makes itself likely.
 
 The model keeps every n-gram and grows with the input, so no task holds all of
 it: it is dealt out by a hash of the n-gram, as sorted arrays. A task reads a
-few MB of text, asks each part of the model for the distinct n-grams of its
-words, and the answers meet what the task noted about its texts.
+few MB of text, scores the words whose n-grams are all among the most frequent
+ones, which every task knows, and asks the parts of the model for the others.
+The answers meet what the task noted about its texts.
 """
 
 from __future__ import annotations
@@ -202,19 +203,52 @@ def _measures(words: Words, texts: pa.Array) -> tuple[np.ndarray, ...]:
     )
 
 
-def _ask(batches, order: int, buckets: int):
-    """Notes on each few MB of text, and the distinct n-grams of its words by bucket."""
+def common_scores(counts: DataFrame, scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """About the ``most`` most frequent n-grams, never more, sorted, with their two log-probabilities."""
+    times = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    share = max(0.0, 1 - most / max(times.count(), 1))
+    least = times.agg(F.percentile_approx("n", share, 10_000)).first()[0] or 0
+    chosen = times.where(F.col("n") > (least if share else 0)).limit(most).select("gram")
+    found = scores.join(chosen, "gram").toArrow().sort_by("gram")
+    logs = [found.column(f"log_p{h}").to_numpy().astype(np.float32) for h in (0, 1)]
+    return found.column("gram").to_numpy(), np.stack(logs, 1)
+
+
+def _sums_of_words(grams: np.ndarray, starts: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Sum of the log-probabilities of each word's n-grams, given those of the sorted distinct ``grams``."""
+    total = np.concatenate([np.zeros((1, 2)), np.cumsum(logs[grams], axis=0)])
+    return total[starts[1:]] - total[starts[:-1]]
+
+
+def _ask(batches, order: int, buckets: int, common: tuple[np.ndarray, np.ndarray]):
+    """Notes on each few MB of text, and the n-grams of its rarer words by bucket.
+
+    Words of common n-grams are scored at once; the others go into the notes.
+    """
+    known, known_logs = common
     part = TaskContext.get().partitionId()
     for n, batch in enumerate(bounded_batches(batches)):
         chunk = (part << 32) + n
         words = split_words(batch.column("text"))
-        ids, langs = batch.column("id"), batch.column("lang").to_pylist()
         measures = _measures(words, batch.column("text"))
-        half = batch.column("half").to_numpy()
-        codes = words.codes.astype(np.uint32)
-        notes = pickle.dumps((ids.to_pylist(), ids.type, langs, half, measures, words.starts, codes, words.vocabulary.to_pylist()))
-        yield _sent((chunk % buckets, chunk, -1, _NOTES, zlib.compress(notes, 1)))
-        grams = np.unique(word_grams(words.vocabulary, order)[1])
+        starts, grams = word_grams(words.vocabulary, order)
+        size = words.row_sums(np.diff(starts))
+        distinct, at = np.unique(grams, return_inverse=True)
+        place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+        found = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
+        logs = np.where(found[:, None], known_logs[place], 0) if len(known) else np.zeros((len(distinct), 2))
+        missing = np.concatenate([[0], np.cumsum(~found[at])])
+        rare = missing[starts[1:]] > missing[starts[:-1]]
+        sums = np.where(rare[:, None], 0, _sums_of_words(at, starts, logs))
+        scored = [words.row_sums(sums[:, h]) for h in (0, 1)]
+        left = rare[words.codes]
+        codes = (np.cumsum(rare) - 1)[words.codes[left]].astype(np.uint32)
+        vocabulary = words.vocabulary.filter(pa.array(rare))
+        begins = np.concatenate([[0], np.cumsum(left)])[words.starts]
+        ids, langs, half = batch.column("id"), batch.column("lang").to_pylist(), batch.column("half").to_numpy()
+        notes = (ids.to_pylist(), ids.type, langs, half, measures, size, scored, begins, codes, vocabulary.to_pylist())
+        yield _sent((chunk % buckets, chunk, -1, _NOTES, zlib.compress(pickle.dumps(notes), 1)))
+        grams = np.unique(word_grams(vocabulary, order)[1])
         dealt, cuts = _deal(grams, buckets)
         for b in np.flatnonzero(np.diff(cuts)):
             yield _sent((b, chunk, b, _GRAMS, grams[dealt[cuts[b] : cuts[b + 1]]].tobytes()))
@@ -248,8 +282,8 @@ def _score(batches, order: int, buckets: int):
     """The notes on each text with its log-perplexity."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for _, group in groupby(rows, key=lambda row: row[1]):
-        notes = next(group)[4]  # they come first
-        ids, kind, langs, half, measures, starts, codes, vocabulary = pickle.loads(zlib.decompress(notes))
+        notes = pickle.loads(zlib.decompress(next(group)[4]))  # they come first
+        ids, kind, langs, half, measures, size, scored, starts, codes, vocabulary = notes
         words = Words(starts, codes, pa.array(vocabulary, pa.string()))
         firsts, grams = word_grams(words.vocabulary, order)
         distinct, at = np.unique(grams, return_inverse=True)
@@ -257,27 +291,27 @@ def _score(batches, order: int, buckets: int):
         logs = np.zeros((len(distinct), 2))
         for _, _, b, _, data in group:
             logs[dealt[cuts[b] : cuts[b + 1]]] = np.frombuffer(data, np.float32).reshape(-1, 2)
-        sums = []
-        for h in (0, 1):
-            total = np.concatenate([[0], np.cumsum(logs[at, h])])
-            sums.append(words.row_sums(total[firsts[1:]] - total[firsts[:-1]]))
-        n = words.row_sums(np.diff(firsts))
-        mean = -np.where(half == 1, sums[0], sums[1]) / np.maximum(n, 1)
+        sums = _sums_of_words(at, firsts, logs)
+        sums = [scored[h] + words.row_sums(sums[:, h]) for h in (0, 1)]
+        mean = -np.where(half == 1, sums[0], sums[1]) / np.maximum(size, 1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, kind), pa.array(langs, pa.string()), *map(pa.array, measures), pa.array(mean, mask=n == 0)],
+            [pa.array(ids, kind), pa.array(langs, pa.string()), *map(pa.array, measures), pa.array(mean, mask=size == 0)],
             names=["id", "lang", *MEASURES, "log_ppl"],
         )
 
 
-def measure(docs: DataFrame, scores: DataFrame, order: int) -> DataFrame:
+def measure(
+    docs: DataFrame, scores: DataFrame, order: int, common: tuple[np.ndarray, np.ndarray]
+) -> DataFrame:
     """``id, lang``, the measures of each text and ``log_ppl``, its log-perplexity per byte.
 
     Each text is scored by the model of the half it does not belong to.
+    ``common`` holds n-grams that every task knows, so that it asks for fewer.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["id"].dataType.simpleString()
     fields = ", ".join(f"{m} long" for m in MEASURES)
-    asked = docs.select("id", "lang", "text", _half().alias("half")).mapInArrow(lambda it: _ask(it, order, buckets), _SENT)
+    asked = docs.select("id", "lang", "text", _half().alias("half")).mapInArrow(lambda it: _ask(it, order, buckets, common), _SENT)
     model = scores.mapInArrow(lambda it: _deal_model(it, buckets), _SENT)
     return (
         asked.unionByName(model)
@@ -326,6 +360,7 @@ def judge_quality(
     text: str = "text",
     lang: str = "lang",
     order: int = 5,
+    common: int = 1 << 19,
     spread: float = 3.0,
     margin: float = 0.05,
     least: int = 20,
@@ -340,12 +375,14 @@ def judge_quality(
     below those more monotonous than it. Short texts vary more, so each
     doubling of the length has its own band; where fewer than ``least`` texts
     would set it, similar ones join them. Texts with a null language share
-    theirs. One row per input row; null texts have no words and fail.
+    theirs. One row per input row; null texts have no words and fail, long ones
+    are read whole. Every task gets the ``common`` most frequent n-grams and
+    asks for the others, so that number changes no result.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     counts = materialize(count_grams(rows, order), "longest-grams")
-    scores = score_grams(materialize(kneser_ney(counts, order), "gram-model"), order)
-    measured = materialize(measure(rows, scores, order), "quality")
+    scores = materialize(score_grams(materialize(kneser_ney(counts, order), "gram-model"), order), "gram-scores")
+    measured = materialize(measure(rows, scores, order, common_scores(counts, scores, common)), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1))))

@@ -53,12 +53,13 @@ def made_up_texts():
     return [*texts, texts[0], f"{texts[1]}\n{texts[1]}\n \n \n", "# a|b <c> $1 & %\n# a|b <c> $1 & %", "zzz qqq", "", None]
 
 
-def test_perplexity_equals_a_plain_model(spark):
+@pytest.mark.parametrize("common", [1 << 19, 200, 0])
+def test_perplexity_equals_a_plain_model(spark, common):
     texts = made_up_texts()
     docs = spark.createDataFrame([(f"d{i}", t, "en") for i, t in enumerate(texts)], "doc_id string, text string, lang string")
     halves = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
     models = [plain_model([(t or "").encode() for i, t in enumerate(texts) if halves[f"d{i}"] == h]) for h in (0, 1)]
-    got = {r.doc_id: r for r in perplexity.judge_quality(docs.repartition(3), order=ORDER).collect()}
+    got = {r.doc_id: r for r in perplexity.judge_quality(docs.repartition(3), order=ORDER, common=common).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         row, model = got[f"d{i}"], models[1 - halves[f"d{i}"]]
