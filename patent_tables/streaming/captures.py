@@ -8,7 +8,7 @@ checkpoint, so a stop and restart neither loses nor repeats a micro-batch:
   each micro-batch exactly once. No watermark is set because a capture may
   arrive weeks late; the state holds one id per capture (use the RocksDB
   state store provider on a cluster).
-* ``summary_stream`` and ``ingest_stream`` run a batch job per micro-batch
+* ``summary_stream`` and ``ingest_stream`` run batch jobs per micro-batch
   (``foreachBatch``) and write its output as partition ``batch_id`` of their
   tables with dynamic overwrite, so a replayed micro-batch replaces its own
   rows instead of adding more.
@@ -16,16 +16,21 @@ checkpoint, so a stop and restart neither loses nor repeats a micro-batch:
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import frontier as R
 from ..operators import pages as P
 from ..operators import records as C
 from ..plans.ingest import append_new_rows
-from ..plans.pages import summarize_outcomes
-from ..sources.store import RETRACTED, PatentStore
+from ..plans.pages import rejected, summarize_outcomes
+from ..sources.store import QUARANTINE, RETRACTED, SUMMARY, PatentStore
+from . import decisions
 
 KEY = R.KEY
 CAPTURE_SCHEMA = T.StructType(
@@ -39,8 +44,12 @@ CAPTURE_SCHEMA = T.StructType(
     ]
 )
 
-
-DECISION_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("kind", T.StringType())])
+DECISION_SCHEMA = T.StructType(
+    [T.StructField(KEY, T.StringType()), T.StructField("kind", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in decisions.PAGE]
+)
+# The function runs on executors that may lack this package.
+cloudpickle.register_pickle_by_value(decisions)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -143,12 +152,13 @@ def ingest_stream(
 ) -> DataFrame:
     """Keep the store current as captures arrive.
 
-    Each micro-batch appends its located captures to the ``extracted`` table,
-    re-resolves the keys it touched over all their captures so far (attempts
-    of one key may arrive in different micro-batches, late ones included),
-    and records a decision per key whose stored form changes: ``patent``
-    (with its rows), ``tombstone``, or ``retract`` for a tombstone that later
-    captures turned back into pending. A found key stays found. The store's
+    A first stream parses the captures of pending keys into the ``extracted``
+    table. A second one reads only the outcomes in it and keeps, in the state
+    store, what decides each key (attempts of one key may arrive in different
+    micro-batches, late ones included). It emits the keys whose stored form
+    changes: ``patent`` (with its rows), ``tombstone``, or ``retract`` for a
+    tombstone that later captures turned back into pending. A found key stays
+    found. Neither stream reads rows of earlier micro-batches. The store's
     base rows decide what is already held, exactly as in the batch ingest.
 
     Returns the keys the stream has stored, with their current kind.
@@ -156,66 +166,70 @@ def ingest_stream(
     store.ensure()
     patents = store.base_table("patent_datas")
     extracted_path = store.path("extracted")
-    decisions_path = store.path("decisions")
-
     pending = R.pending_lines(keyed, patents).select(KEY).distinct()
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        batch_id = epoch + 1
+    def parse(batch: DataFrame, epoch: int) -> None:
         # Only captures of pending keys are parsed; the filter must come first.
         located = P.with_outcome(P.locate_pages(batch.join(pending, KEY, "left_semi")))
-        _overwrite_batch(located, extracted_path, batch_id)
-        extracted = _read_batches(spark, extracted_path, located.schema)
-        everything = extracted.where(F.col("batch_id") <= F.lit(batch_id))
-        this_batch = extracted.where(F.col("batch_id") == F.lit(batch_id))
-        touched = this_batch.select(KEY).distinct()
-        mine = everything.join(touched, KEY, "left_semi")
-        resolved = P.resolve_attempts(mine, max_attempts)
-        wanted = R.new_rows_only(resolved, patents)
-        if _is_dir(spark, decisions_path):
-            prior = (
-                _read_batches(spark, decisions_path, DECISION_SCHEMA)
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .join(touched, KEY, "left_semi")
-                .groupBy(KEY)
-                .agg(F.max(F.struct("batch_id", "kind")).alias("_d"))
-                .select(KEY, F.col("_d.kind").alias("current"))
-            )
-        else:
-            prior = spark.createDataFrame([], f"{KEY} STRING, current STRING")
-        plan = touched.join(wanted, KEY, "left").join(prior, KEY, "left")
-        kind, current = F.col("kind"), F.col("current")
-        change = (
-            F.when(current == F.lit("patent"), F.lit(None))
-            .when(kind == F.lit("patent"), F.lit("patent"))
-            .when((kind == F.lit("tombstone")) & ~F.coalesce(current == F.lit("tombstone"), F.lit(False)), F.lit("tombstone"))
-            .when(kind.isNull() & (current == F.lit("tombstone")), F.lit("retract"))
-        )
-        decisions = plan.select(KEY, change.alias("kind")).where(F.col("kind").isNotNull())
-        _overwrite_batch(decisions, decisions_path, batch_id)
-        written = (
-            _read_batches(spark, decisions_path, DECISION_SCHEMA)
-            .where(F.col("batch_id") == F.lit(batch_id))
-            .drop("batch_id")
+        _overwrite_batch(located, extracted_path, epoch)
+
+    deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])
+    _run(deduped.writeStream.foreachBatch(parse).option("checkpointLocation", f"{checkpoint}/parse"))
+    if not _is_dir(spark, extracted_path):
+        return stream_keys(store)
+    parsed_schema = P.with_outcome(P.locate_pages(spark.createDataFrame([], CAPTURE_SCHEMA))).schema
+
+    def write(changes: DataFrame, epoch: int) -> None:
+        batch_id = epoch + 1
+        _overwrite_batch(changes, store.path("decisions"), batch_id)
+        decided = _read_batches(spark, store.path("decisions"), DECISION_SCHEMA)
+        decided = decided.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        first, last = decided.agg(F.min("first_batch"), F.max("last_batch")).first()
+        if first is None:
+            return
+        parsed = _read_batches(spark, extracted_path, parsed_schema).where(F.col("batch_id").between(first, last))
+        found = decided.where(F.col("kind") == F.lit("patent"))
+        # Tombstones of the base store are neither repeated nor taken back.
+        missing = decided.where(F.col("kind") != F.lit("patent")).join(R.not_found_keys(patents), KEY, "left_anti")
+        new = found.select(KEY, "kind").unionByName(
+            missing.where(F.col("kind") == F.lit("tombstone")).select(KEY, "kind")
         )
-        new = written.where(F.col("kind").isin("patent", "tombstone"))
         originals = C.original_numbers(keyed)
-        found = new.where(F.col("kind") == F.lit("patent")).select(KEY)
-        chosen = resolved.join(found, KEY, "left_semi")
-        pages = P.chosen_pages(everything, chosen, "ok")
+        chosen = found.select("capture_id", "row_id", F.col("parsed_in").alias("batch_id"), F.lit("ok").alias("outcome"))
+        pages = P.chosen_pages(parsed, chosen, "ok")
         rows = C.patent_rows(pages, new, originals).unionByName(C.tombstone_rows(new, originals))
         append_new_rows(store, batch_id, "patent_data.db", rows, P.compat_citation_rows(pages))
-        # Both read the parsed rows already written for this micro-batch.
-        rejected = this_batch.where(F.col("outcome").isin(*P.REJECTED)).select(
-            "capture_id", KEY, "attempt", "outcome"
-        )
-        store.write_batch("quarantine", rejected, batch_id)
-        store.write_batch("run_summary", summarize_outcomes(this_batch), batch_id)
-        store.write_batch(RETRACTED, written.where(F.col("kind") == F.lit("retract")).select(KEY), batch_id)
+        store.write_batch(QUARANTINE, rejected(parsed), batch_id)
+        store.write_batch(SUMMARY, summarize_outcomes(parsed), batch_id)
+        store.write_batch(RETRACTED, missing.where(F.col("kind") == F.lit("retract")).select(KEY), batch_id)
         store.commit(batch_id)
 
-    deduped = read_capture_stream(spark, source, files_per_trigger).dropDuplicates(["capture_id"])
-    _run(deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    outcomes = (
+        spark.readStream.schema(T.StructType(parsed_schema.fields + [T.StructField("batch_id", T.LongType())]))
+        .parquet(extracted_path)
+        .select(
+            KEY,
+            # Missing values come first in every order, and keep the columns whole numbers.
+            F.coalesce(F.unix_micros("fetched_at"), F.lit(decisions.LEAST)).alias("fetched_at"),
+            F.coalesce("capture_id", F.lit(decisions.LEAST)).alias("capture_id"),
+            F.coalesce(F.col("attempt").cast("long"), F.lit(decisions.LEAST)).alias("attempt"),
+            "outcome",
+            "batch_id",
+            "row_id",
+        )
+    )
+    changes = outcomes.groupBy(KEY).applyInPandasWithState(
+        functools.partial(decisions.decide, max_attempts=max_attempts),
+        DECISION_SCHEMA,
+        "fetched_at BIGINT, capture_id BIGINT, attempt BIGINT, outcome STRING, stored STRING",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    _run(
+        changes.writeStream.foreachBatch(write)
+        .outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/decide")
+    )
     return stream_keys(store)
 
 
