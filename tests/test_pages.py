@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from patent_tables.operators import page_locator
 from patent_tables.operators import pages as P
 from patent_tables.operators import records as C
 
@@ -171,3 +173,15 @@ def test_older_not_found_marker_flags_numbers_with_404(spark):
     assert P.flag_not_found(located).first()["not_found"] is False
     assert P.flag_not_found(located, "404").first()["not_found"] is True
     assert P.classify_captures(located, "404").first()["outcome"] == "not_found"
+
+
+def test_large_batches_are_handed_on_in_parts():
+    pages = [US.replace("First", "First" + " word" * 200_000)] * 12
+    batch = pa.RecordBatch.from_pydict(
+        {"capture_id": range(12), "publication_number": ["US1000404"] * 11 + [None], "html": [*pages[:-1], None]}
+    )
+    parts = list(page_locator.locate_batches(iter([batch]), ["capture_id"], frozenset()))
+    assert max(part.num_rows for part in parts) <= 5
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [row["capture_id"] for row in rows] == list(range(12))
+    assert [row["doc_title"] for row in rows] == [page_locator.locate_page(html, "US")["doc_title"] for html in batch.to_pydict()["html"]]
