@@ -91,6 +91,23 @@ def _mixture(odds: np.ndarray, rows: np.ndarray, starts: np.ndarray, share: np.n
     return share, np.add.reduceat(fit, starts)
 
 
+def _word_odds(letters: pa.Array, profiles: Profiles, at_once: int = 10_000) -> np.ndarray:
+    """How likely each word is in each language, compared with its likeliest one.
+
+    A value for each n-gram and language takes far more room than the words, so
+    only ``at_once`` words have them at a time.
+    """
+    parts = []
+    for begin in range(0, len(letters), at_once):
+        starts, grams = word_grams(letters.slice(begin, at_once), profiles.order)
+        at = np.minimum(np.searchsorted(profiles.grams, grams), len(profiles.grams) - 1)
+        log_p = np.where((profiles.grams[at] == grams)[:, None], profiles.log_p[at], profiles.unseen)
+        per_word = np.add.reduceat(log_p, starts[:-1])
+        # Only the ratios between languages matter; the floor keeps them finite.
+        parts.append(np.exp(np.maximum(per_word - per_word.max(axis=1, keepdims=True), -60)).astype(np.float32))
+    return np.concatenate(parts)
+
+
 def identify(words: Words, profiles: Profiles, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Language number (-1: none) and proportion of the main language of each row."""
     n_rows = len(words.starts) - 1
@@ -101,12 +118,7 @@ def identify(words: Words, profiles: Profiles, rounds: int = 8) -> tuple[np.ndar
     rows, codes = words.rows()[keep], words.codes[keep]
     if not len(rows) or not profiles.languages:
         return best, score
-    starts, grams = word_grams(letters, profiles.order)
-    at = np.minimum(np.searchsorted(profiles.grams, grams), len(profiles.grams) - 1)
-    log_p = np.where((profiles.grams[at] == grams)[:, None], profiles.log_p[at], profiles.unseen)
-    per_word = np.add.reduceat(log_p, starts[:-1])
-    # Only the ratios between languages matter; the floor keeps them finite.
-    odds = np.exp(np.maximum(per_word - per_word.max(axis=1, keepdims=True), -60)).astype(np.float32)[codes]
+    odds = _word_odds(letters, profiles)[codes]
 
     at, begins = np.unique(rows, return_index=True)
     sizes = np.diff(np.append(begins, len(rows)))
@@ -150,7 +162,7 @@ def predict_language(
     if no language was learned, is ``und`` with score 0. Only the text is used.
     """
     names = np.array([*profiles.languages, UNKNOWN], object)
-    max_bytes = (16 << 20) // max(4, len(profiles.languages))
+    max_bytes = (8 << 20) // max(4, len(profiles.languages))
     carried = [c for c in keep if c != text]
     places = {c: i for i, c in enumerate(carried, 2)} | {text: 1}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -25,7 +26,7 @@ from patent_tables.llm import (
     weighted_samples,
     word_bpe,
 )
-from patent_tables.llm.words import split_words
+from patent_tables.llm.words import Words, split_words, word_grams
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, mark int"
@@ -301,3 +302,18 @@ def test_texts_without_spaces_are_spliced():
     model = token_counts.read_tokenizer("piece_bpe_32k.model")
     for odd in (text, "a" * 5000, text[:50] + "▁ x" * 900):
         assert token_counts.ChunkedCounter(model, 1000, 30).count([odd]) == token_counts.ChunkedCounter(model).count([odd])
+
+
+def test_language_scores_take_little_more_room_than_the_words():
+    letters = pa.array([f"{'abcdefgh'[i % 8]}{i:x}word" for i in range(200_000)])
+    _, grams = word_grams(letters, 4)
+    known = np.unique(grams)
+    log_p = np.log(np.random.default_rng(0).uniform(0.1, 1, (len(known), 4))).astype(np.float32)
+    profiles = language.Profiles(list("abcd"), 4, known, log_p, np.full(4, -9.0))
+    words = Words(np.array([0, len(letters)]), np.arange(len(letters)), letters)
+    tracemalloc.start()
+    best, _ = language.identify(words, profiles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best[0] >= 0
+    assert peak < 60e6
