@@ -91,7 +91,7 @@ def token_pieces(
     def encode(batches):
         encoder = WordEncoder(tokenizer)
         end = np.array([end_id], np.uint32)
-        for batch in bounded_batches(batches, max_bytes=4 << 20):
+        for batch in bounded_batches(batches, max_bytes=3 << 20):
             starts, ids = encoder.encode_rows(split_words(batch.column(1)))
             rows, begins, sizes, parts = [], [], [], []
             for row in range(batch.num_rows):

@@ -26,7 +26,7 @@ from patent_tables.llm import (
     weighted_samples,
     word_bpe,
 )
-from patent_tables.llm.words import Words, split_words, word_grams
+from patent_tables.llm.words import Words, bounded_batches, split_words, word_grams
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, mark int"
@@ -317,3 +317,19 @@ def test_language_scores_take_little_more_room_than_the_words():
     tracemalloc.stop()
     assert best[0] >= 0
     assert peak < 60e6
+
+
+def test_memory_of_each_batch_is_given_back(monkeypatch):
+    given_back = []
+
+    class Pool:
+        def release_unused(self):
+            given_back.append(len(seen))
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    seen = []
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 10] * 6})
+    for part in bounded_batches(iter([batch]), max_bytes=20):
+        seen.append(part.num_rows)
+    assert seen == [2, 2, 2]
+    assert given_back == [1, 2, 3]
