@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
 from patent_tables.functions import text as T
@@ -49,7 +47,7 @@ def test_numbers(spark):
         "3,050": None, "": None, "1e": None, "9223372036854775808": 2**63, "123456789012345678901234": 123456789012345678901234,
     }
     got = spark.createDataFrame([(s,) for s in numbers], "s STRING").select("s", parse_number("s").alias("n")).collect()
-    assert {r["s"]: r["n"] for r in got} == {s: n if n is None else Decimal(n) for s, n in numbers.items()}
+    assert {r["s"]: r["n"] for r in got} == {s: n if n is None else str(n) for s, n in numbers.items()}
 
 
 def test_whole_numbers_end_with_a_digit(spark):
